@@ -164,7 +164,7 @@ def metric_expirations(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     return ev.expirations(events(spark, data_dir).filter(~ev.is_notification()), as_of)
 
 
-def _expirations_sql(where: str, as_of: str) -> str:
+def expirations_sql(where: str, as_of: str) -> str:
     return f"""
 WITH c AS (
   SELECT host, service, time, struct_pack(state := state, metric := metric, description := description, tags := tags,
@@ -182,14 +182,14 @@ FROM n WHERE (nxt IS NOT NULL AND nxt > due) OR (nxt IS NULL AND {as_of} > due)
 """
 
 
-METRIC_EXPIRATIONS_SQL = _expirations_sql(f"NOT {_NOTIF}", "TIMESTAMP '2026-03-09 00:00:00'")
+METRIC_EXPIRATIONS_SQL = expirations_sql(f"NOT {_NOTIF}", "TIMESTAMP '2026-03-09 00:00:00'")
 
 
 def metric_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.state_changes(events(spark, data_dir))
 
 
-def _state_changes_sql(where: str) -> str:
+def state_changes_sql(where: str) -> str:
     return f"""
 WITH d AS (SELECT DISTINCT time, host, service, state, metric, tags, description, ttl
            FROM metric_events WHERE {where}),
@@ -201,7 +201,7 @@ WHERE state IS DISTINCT FROM (CASE WHEN prev IS NULL THEN 'ok' ELSE prev.s END)
 """
 
 
-METRIC_STATE_CHANGES_SQL = _state_changes_sql("true")
+METRIC_STATE_CHANGES_SQL = state_changes_sql("true")
 
 
 # ---------------------------------------------------------------- windows and alerts

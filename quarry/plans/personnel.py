@@ -32,6 +32,11 @@ def tenure_status(df: DataFrame, end: str, as_of: dt.date, alias: str = "status"
 
 # ---------------------------------------------------------------- database reads
 
+def _q(identifier: str) -> str:
+    """A quoted SQL identifier: columns written by Spark keep their lower-case names."""
+    return '"' + identifier.replace('"', '""') + '"'
+
+
 def employees_table_read(spark: SparkSession, url: str, table: str = "employees",
                          partitions: int = 8, show_schema: bool = True) -> DataFrame:
     """The whole employees table over JDBC, split into ranges of emp_no."""
@@ -47,7 +52,8 @@ def top_salaries(spark: SparkSession, url: str, out_dir: str, k: int = 10000,
                  source: str = "salaries", target: str = "aces") -> DataFrame:
     """The k highest salary rows: the database sorts and limits, Spark writes the
     rows back to table ``target`` (replacing it) and to snappy-compressed CSV."""
-    query = f"SELECT emp_no, salary, from_date, to_date FROM {source} ORDER BY salary DESC FETCH FIRST {int(k)} ROWS ONLY"
+    cols = ", ".join(_q(c) for c in ("emp_no", "salary", "from_date", "to_date"))
+    query = f"SELECT {cols} FROM {source} ORDER BY {_q('salary')} DESC FETCH FIRST {int(k)} ROWS ONLY"
     rows = jdbc.read_jdbc(spark, url, query=query).select(
         F.col("emp_no").cast("bigint").alias("emp_no"), F.col("salary").cast("bigint").alias("salary"),
         F.col("from_date").cast("date").alias("from_date"), F.col("to_date").cast("date").alias("to_date"))
@@ -66,18 +72,15 @@ def senior_engineer_status(spark: SparkSession, url: str, as_of: dt.date = dt.da
                            title: str = "Senior Engineer", table: str = "titles") -> DataFrame:
     """Senior Engineer rows labelled current or left; the database applies the title filter."""
     escaped = title.replace("'", "''")
-    rows = jdbc.read_jdbc(spark, url, query=f"SELECT emp_no, title, from_date, to_date FROM {table} WHERE title = '{escaped}'")
+    cols = ", ".join(_q(c) for c in ("emp_no", "title", "from_date", "to_date"))
+    # Spark's own filters stay in Spark (pushDownPredicate off): the exact check below
+    # must not be handed back to the database.
+    rows = jdbc.read_jdbc(spark, url, query=f"SELECT {cols} FROM {table} WHERE {_q('title')} = '{escaped}'",
+                          properties={"pushDownPredicate": "false"})
     rows = rows.select(F.col("emp_no").cast("bigint").alias("emp_no"), "title",
                        F.col("from_date").cast("date").alias("from_date"), F.col("to_date").cast("date").alias("to_date"))
-    return tenure_status(rows, "to_date", as_of)
-
-
-SENIOR_ENGINEER_STATUS_SQL = """
-SELECT emp_no, title, from_date, to_date,
-       CASE WHEN to_date = DATE '9999-01-01' THEN 'current'
-            WHEN to_date < DATE '2000-01-01' THEN 'left' END AS status
-FROM titles WHERE title = 'Senior Engineer'
-"""
+    # SQL text comparison ignores trailing spaces, so the exact text is checked again.
+    return tenure_status(rows.filter(F.col("title") == F.lit(title)), "to_date", as_of)
 
 
 # ---------------------------------------------------------------- metadata
