@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -83,3 +84,25 @@ def convert(df: DataFrame, targets: Mapping[str, Mapping[str, object]]) -> dict[
         return {path: write(df, path, **dict(spec)) for path, spec in targets.items()}
     finally:
         df.unpersist()
+
+
+def list_objects(spark: SparkSession, root: str, base_url: str) -> DataFrame:
+    """List the files under ``root`` as stored objects: object_key (path below
+    ``root``), url (``base_url`` + key, unencoded), size_bytes and last_modified.
+
+    Only file metadata is read: the ``binaryFile`` source skips the content
+    column when it is not selected.
+    """
+    files_df = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+                .select("path", "length", "modificationTime"))
+    root_uri = files_df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(root).toUri().getPath().rstrip("/")
+    key = F.regexp_replace(F.col("path"), r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?" + _regex_quote(root_uri) + "/", "")
+    return files_df.select(key.alias("object_key"), F.concat(F.lit(base_url), key).alias("url"),
+                           F.col("length").alias("size_bytes"),
+                           F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"))
+
+
+def _regex_quote(text: str) -> str:
+    import re
+
+    return re.escape(text)
