@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quarry.functions.parsing import bucket_index, bucket_start, epoch_micros, from_epoch_micros
+from quarry.operators.ranking import values_at_ranks
 from quarry.operators.series import DEFAULT_BUCKET_SECONDS, next_time_in_series, previous_in_series
 
 EVENT_COLUMNS = ["time", "host", "service", "state", "metric", "tags", "description", "ttl"]
@@ -165,21 +166,17 @@ def _rank_for(p: str, n: Column) -> Column:
 def window_points(events: DataFrame, window_seconds: int, points: Sequence[str],
                   label_prefix: str) -> DataFrame:
     """Per tumbling window, for each point p the smallest observed value v with at
-    least p*n values <= v (n non-null values, repeats counted).
-
-    Ranks come from a window partitioned by the time window, so a partition holds
-    one window's values, never the whole series."""
-    vals = (events.filter(F.col("metric").isNotNull())
-            .withColumn("window_start", bucket_start("time", window_seconds)))
-    by_window = Window.partitionBy("window_start")
-    ranked = (vals.withColumn("_rn", F.row_number().over(by_window.orderBy("metric")))
-              .withColumn("_n", F.count(F.lit(1)).over(by_window)))
-    wanted = F.array(*[F.struct(F.lit(f"{label_prefix} {p}").alias("label"), _rank_for(p, F.col("_n")).alias("r"))
-                       for p in points])
-    hits = ranked.select("window_start", "metric", "_rn", F.explode(wanted).alias("_p")).filter(
-        F.col("_rn") == F.col("_p.r"))
+    least p*n values <= v (n non-null values, repeats counted), i.e. the value at
+    rank ceil(p*n).
+
+    Exact and distributed: a window's values are range-partitioned and the ranks
+    are located through per-partition offsets, so one busy window is spread over
+    many tasks instead of forming one window partition."""
+    vals = events.select(bucket_start("time", window_seconds).alias("window_start"), "metric")
+    ranks = [(f"{label_prefix} {p}", _rank_for(p, F.col("_n"))) for p in points]
+    picked = values_at_ranks(vals, ["window_start"], "metric", ranks)
     end = from_epoch_micros(epoch_micros("window_start") + F.lit(window_seconds * 1_000_000))
-    return hits.select("window_start", end.alias("window_end"), F.col("_p.label").alias("service"), "metric")
+    return picked.select("window_start", end.alias("window_end"), F.col("label").alias("service"), "metric")
 
 
 def window_points_approx(events: DataFrame, window_seconds: int, points: Sequence[str], label_prefix: str,

@@ -77,3 +77,39 @@ def dense_order_rank(df: DataFrame, value: str, alias: str = "rank", descending:
     firsts = numbered.groupBy(value).agg(F.min("_pos").alias("_first"))
     joined = numbered.join(firsts, numbered[value].eqNullSafe(firsts[value])).drop(firsts[value])
     return joined.withColumn(alias, F.col("_first").cast("int")).drop("_pos", "_first")
+
+
+def values_at_ranks(df: DataFrame, groups: Sequence[str], value: str, ranks: Sequence[tuple[str, Column]],
+                    partitions: int | None = None) -> DataFrame:
+    """Exact order statistics per group without putting a group in one task.
+
+    ``ranks`` pairs a label with an expression of ``_n`` (the group's row count)
+    giving a 1-based rank; the result has one row (groups..., label, value) per
+    group and label, holding the value at that rank in ascending order.
+
+    Rows are range-partitioned on (groups, value), so a large group spans many
+    partitions, and sorted within them.  A table of one row per (group,
+    partition) gives each partition's offset within its group; the wanted ranks
+    become (partition, position) pairs, and only those rows are picked out.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*groups, value]
+    ordered = (df.select(*keys).where(F.col(value).isNotNull())
+               .repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
+               .checkpoint(eager=True))
+    tagged = (ordered.withColumn("_pid", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id()
+                          - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
+    cells = tagged.groupBy(*groups, "_pid").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
+    by_group = Window.partitionBy(*groups)
+    cells = (cells.withColumn("_off", F.coalesce(F.sum("_cnt").over(
+                 by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+             .withColumn("_n", F.sum("_cnt").over(by_group)))
+    wanted = F.array(*[F.struct(F.lit(label).alias("label"), rank.cast("bigint").alias("r")) for label, rank in ranks])
+    targets = (cells.select(*groups, "_pid", "_first", "_off", "_cnt", F.explode(wanted).alias("_w"))
+               .where((F.col("_w.r") > F.col("_off")) & (F.col("_w.r") <= F.col("_off") + F.col("_cnt")))
+               .select(*groups, "_pid", (F.col("_first") + F.col("_w.r") - F.col("_off") - 1).alias("_pos"),
+                       F.col("_w.label").alias("label")))
+    picked = tagged.join(targets, [*groups, "_pid", "_pos"])
+    return picked.select(*groups, "label", value)

@@ -17,7 +17,9 @@ from pyspark.sql.window import Window
 
 from quarry.functions.parsing import bucket_index
 
-DEFAULT_BUCKET_SECONDS = 3600
+# At ~1e12 events a week, one hot series holds ~3e9; 600 s keeps its bucket near
+# 5e6 events (a few hundred MB) per window task, and a week is 1008 buckets per series.
+DEFAULT_BUCKET_SECONDS = 600
 
 
 def previous_in_series(df: DataFrame, keys: Sequence[str], time: str, order: Sequence[str],

@@ -477,7 +477,7 @@ def critical_alerts(events_df: DataFrame) -> DataFrame:
     return events_df.filter(F.col("state") == F.lit("critical"))
 
 
-def with_host_context(alerts: DataFrame, readings: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def with_host_context(alerts: DataFrame, readings: DataFrame, bucket_seconds: int = 600) -> DataFrame:
     """Each alert with the host's latest CPU, memory and disk readings at or before
     its time (an as-of lookup per context service, then one pivot per alert instant)."""
     probes = alerts.select("host", "time").distinct()
@@ -492,7 +492,7 @@ def with_host_context(alerts: DataFrame, readings: DataFrame, bucket_seconds: in
         F.col(MEMORY_USED).alias("memory_pct"), F.col(DISK_PERCENT).alias("disk_pct"))
 
 
-def alert_host_context(spark: SparkSession, data_dir: str, bucket_seconds: int = 3600) -> DataFrame:
+def alert_host_context(spark: SparkSession, data_dir: str, bucket_seconds: int = 600) -> DataFrame:
     all_events = events(spark, data_dir)
     return with_host_context(critical_alerts(all_events), all_events, bucket_seconds)
 
