@@ -53,11 +53,17 @@ _COLLECTD = "coalesce(list_contains(tags, 'collectd'), false)"
 
 def read_events_json(spark: SparkSession, path: str, report_dir: str | None = None) -> DataFrame:
     """Events from JSON lines under the declared schema.  A line that does not
-    parse gives a row of nulls; such lines are written to ``report_dir``."""
-    raw = files.read_json(spark, path, EVENT_SCHEMA, corrupt_column="_corrupt_record").persist()
-    bad = raw.filter(F.col("_corrupt_record").isNotNull()).select("_corrupt_record")
-    files.write(bad, report_dir or work_dir(spark, "unparsed_events"), "text")
-    return raw.drop("_corrupt_record")
+    parse gives a row of nulls; such lines are also written, as they are, to
+    ``report_dir``.  Lines are read as text and parsed with ``from_json``, so the
+    report and the rows come from the same parse without caching the input."""
+    corrupt = "_corrupt_record"
+    parsed = (spark.read.text(path)
+              .select(F.from_json("value", f"{EVENT_SCHEMA}, {corrupt} string",
+                                  {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt}).alias("r"))
+              .select("r.*"))
+    files.write(parsed.filter(F.col(corrupt).isNotNull()).select(corrupt),
+                report_dir or work_dir(spark, "unparsed_events"), "text")
+    return parsed.drop(corrupt)
 
 
 # ---------------------------------------------------------------- stateless

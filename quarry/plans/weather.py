@@ -150,7 +150,7 @@ def weather_station_quality(spark: SparkSession, data_dir: str, out_dir: str | N
     parsed = parse_lines(lines, keep=["line"])
     bad = ((F.length("line") < RECORD_LENGTH) | F.col("ObservationDate").isNull()
            | F.col("AirTemperature").isNull())
-    flagged = parsed.withColumn("_bad", bad).persist()
+    flagged = parsed.withColumn("_bad", bad)
     files.write(flagged.filter("_bad").select("line"), out_dir or work_dir(spark, "weather_quarantine"), "text")
     report = flagged.groupBy("WeatherStation").agg(
         F.count(F.lit(1)).alias("lines"),
