@@ -8,6 +8,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quarry.functions.parsing import epoch_micros
 from quarry.functions.services import PROCESS_COUNT, PROCESS_COUNT_PROCESSES, process_name, rewrite, series_path
@@ -537,3 +538,38 @@ def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("-- sent by the monitoring router"))
     return alerts.select("time", "host", "service", subject.alias("subject"), tags_text.alias("tags_text"),
                          metric_text.alias("metric_text"), body.alias("body"))
+
+
+# Resource groups whose readings are parts of one whole: CPU states, memory and
+# swap use, and root-disk bytes.
+RESOURCE_GROUP = r"^(cpu|memory|swap)/percent-|^(df-root)/df_complex-"
+
+
+def host_resource_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's latest reading of every part of a resource (CPU states, memory,
+    swap, root disk) as a percentage of the resource's total over its latest
+    non-null parts.  A null reading, or a total that is not positive, gives a null
+    percentage.  The window runs over one host's latest readings of one resource."""
+    parts = events(spark, data_dir).filter(F.col("service").rlike(RESOURCE_GROUP))
+    latest = ev.latest_reading(parts).withColumn(
+        "resource", F.coalesce(F.nullif(F.regexp_extract("service", RESOURCE_GROUP, 1), F.lit("")),
+                               F.regexp_extract("service", RESOURCE_GROUP, 2)))
+    total = F.sum("metric").over(Window.partitionBy("host", "resource"))
+    return latest.withColumn("_total", total).select(
+        "host", "resource", "service", "metric",
+        F.when(F.col("_total") > 0, F.col("metric") / F.col("_total") * 100).alias("percent"))
+
+
+HOST_RESOURCE_SHARES_SQL = """
+WITH l AS (
+  SELECT host, service,
+         arg_max_null(metric, struct_pack(t := time, k := metric IS NOT NULL, m := metric)) AS metric
+  FROM metric_events WHERE regexp_matches(service, '^(cpu|memory|swap)/percent-|^(df-root)/df_complex-')
+  GROUP BY host, service),
+r AS (SELECT *, CASE WHEN regexp_matches(service, '^(cpu|memory|swap)/percent-')
+                     THEN regexp_extract(service, '^(cpu|memory|swap)/percent-', 1) ELSE 'df-root' END AS resource FROM l)
+SELECT host, resource, service, metric,
+       CASE WHEN sum(metric) OVER (PARTITION BY host, resource) > 0
+            THEN metric / sum(metric) OVER (PARTITION BY host, resource) * 100 END AS percent
+FROM r
+"""

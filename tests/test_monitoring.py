@@ -27,6 +27,7 @@ CASES = [
     (m.disk_share_of_host, m.DISK_SHARE_OF_HOST_SQL),
     (m.host_context_report, m.HOST_CONTEXT_REPORT_SQL),
     (m.alert_host_context, m.ALERT_HOST_CONTEXT_SQL),
+    (m.host_resource_shares, m.HOST_RESOURCE_SHARES_SQL),
 ]
 
 
