@@ -242,3 +242,100 @@ def job_completion_stream(spark: SparkSession, jobs: DataFrame, source_dir: str,
 
     return _run(lambda: messages.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir),
                 available_now)
+
+
+# ---------------------------------------------------------------- alert throttling and roll-up
+
+_ALERT_ORDER = ["time", "metric", "state", "description", "ttl", "tags"]
+
+
+def _alert_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    from quarry.plans.monitoring import RIEMANN
+
+    stream = read_event_stream(spark, source_dir)
+    alerts = (F.col("state") == F.lit("expired")) & ev.service_matches(RIEMANN)
+    return stream.filter(alerts | is_heartbeat())
+
+
+def throttle_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
+                    interval_seconds: int = 600, available_now: bool = True):
+    """Pass the first alert of each series' epoch-aligned interval, in (time,
+    metric) order, once the watermark has closed the interval.  The state per
+    (series, interval) is one row: the smallest alert so far."""
+    alerts = _alert_stream(spark, source_dir)
+    # Heartbeats reach the aggregation (to move the watermark) but add no value;
+    # their groups are dropped by a test on the aggregate, which stays above it.
+    first = F.min(F.when(~is_heartbeat(), F.struct(*[F.col(c) for c in _ALERT_ORDER]))).alias("_first")
+    passed = (alerts.groupBy("host", "service", F.window("time", f"{interval_seconds} seconds"))
+              .agg(first)
+              .filter(F.col("_first").isNotNull())
+              .select(F.col("_first.time").cast("timestamp_ntz").alias("time"), "host", "service",
+                      "_first.state", "_first.metric", "_first.tags", "_first.description", "_first.ttl"))
+    return _run(lambda: passed.writeStream.format("parquet").outputMode("append").option("path", out_dir)
+                .option("checkpointLocation", checkpoint_dir), available_now)
+
+
+def rollup_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, n: int = 5,
+                  interval_seconds: int = 3600, available_now: bool = True):
+    """Per series and closed interval: the first ``n`` alerts one by one (kind
+    ``event``) and the rest as one ``digest`` row with their count and times.
+    The state per (series, interval) holds that interval's alerts."""
+    alerts = _alert_stream(spark, source_dir)
+    # Heartbeats add nothing to the list (collect_list skips nulls).
+    ordered = F.sort_array(F.collect_list(F.when(~is_heartbeat(), F.struct(*[F.col(c) for c in _ALERT_ORDER]))))
+    buckets = (alerts.groupBy("host", "service", F.window("time", f"{interval_seconds} seconds"))
+               .agg(ordered.alias("_a"))
+               .select("host", "service", F.col("window.start").cast("timestamp_ntz").alias("bucket_start"),
+                       F.transform("_a", lambda a: a["time"].cast("timestamp_ntz")).alias("_times")))
+    events_part = buckets.select(
+        "host", "service", "bucket_start",
+        F.explode(F.slice("_times", 1, n)).alias("_t")).select(
+        "host", "service", "bucket_start", F.lit("event").alias("kind"), F.lit(1).cast("bigint").alias("n_events"),
+        F.array("_t").alias("times"))
+    digest = buckets.filter(F.size("_times") > n).select(
+        "host", "service", "bucket_start", F.lit("digest").alias("kind"),
+        (F.size("_times") - n).cast("bigint").alias("n_events"),
+        F.slice("_times", n + 1, F.size("_times") - n).alias("times"))
+    both = events_part.unionByName(digest)
+    return _run(lambda: both.writeStream.format("parquet").outputMode("append").option("path", out_dir)
+                .option("checkpointLocation", checkpoint_dir), available_now)
+
+
+# ---------------------------------------------------------------- downsampling
+
+def downsample_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
+                      tiers: list[tuple[int, int]], available_now: bool = True):
+    """Append each tier's closed buckets (sum, count and mean of non-null metric
+    per series) to ``out_dir``, partitioned by tier.  The tiers are independent
+    windowed aggregations of the raw values, unioned into one query with one
+    checkpoint.  Retention applies when reading: see ``read_downsampled``."""
+    # Heartbeats pass with no metric, so their buckets count nothing and are dropped.
+    stream = (read_event_stream(spark, source_dir)
+              .filter(F.col("metric").isNotNull() | is_heartbeat())
+              .withColumn("metric", F.when(~is_heartbeat(), F.col("metric"))))
+    parts = []
+    for precision, _ in tiers:
+        parts.append(stream.groupBy("host", "service", F.window("time", f"{precision} seconds"))
+                     .agg(F.sum("metric").alias("sum"), F.count("metric").alias("n"))
+                     .filter(F.col("n") > 0)
+                     .select("host", "service", F.lit(precision).cast("bigint").alias("precision_s"),
+                             F.col("window.start").cast("timestamp_ntz").alias("bucket_start"),
+                             (F.col("sum") / F.col("n")).alias("metric"), "sum", "n"))
+    tiers_df = parts[0]
+    for part in parts[1:]:
+        tiers_df = tiers_df.unionByName(part)
+    return _run(lambda: tiers_df.writeStream.format("parquet").outputMode("append").partitionBy("precision_s")
+                .option("path", out_dir).option("checkpointLocation", checkpoint_dir), available_now)
+
+
+def read_downsampled(spark: SparkSession, out_dir: str, tiers: list[tuple[int, int]], as_of) -> DataFrame:
+    """The stored tiers, each keeping buckets that start within its retention of ``as_of``."""
+    from quarry.functions.parsing import epoch_micros, from_epoch_micros
+
+    stored = spark.read.parquet(out_dir)
+    keep = F.lit(False)
+    as_of_ts = F.lit(as_of).cast("timestamp_ntz")
+    for precision, retention in tiers:
+        oldest = from_epoch_micros(epoch_micros(as_of_ts) - F.lit(retention * 1_000_000))
+        keep = keep | ((F.col("precision_s") == precision) & (F.col("bucket_start") >= oldest))
+    return stored.filter(keep).select("host", "service", "precision_s", "bucket_start", "metric", "sum", "n")
