@@ -130,11 +130,21 @@ SELECT * FROM m WHERE Year = (SELECT min(Year) FROM m)
 """
 
 
+def monthly_spread(parsed: DataFrame, of: str = "readings") -> DataFrame:
+    """Sample standard deviation per calendar month across years: of the readings
+    themselves (``of="readings"``), or of each year's monthly mean (``of="means"``)."""
+    dated = parsed.filter(F.col("ObservationDate").isNotNull())
+    if of == "means":
+        dated = monthly_mean(dated).select(F.col("Month"), F.col("AverageTemperature").alias("AirTemperature"))
+    else:
+        dated = dated.select(F.month("ObservationDate").alias("Month"), "AirTemperature")
+    return dated.groupBy("Month").agg(F.stddev_samp("AirTemperature").alias("stddev"),
+                                      F.count(F.lit(1)).alias("n"))
+
+
 def weather_monthly_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sample standard deviation per calendar month, pooling every year."""
-    valid = valid_readings(observations(spark, data_dir)).filter(F.col("ObservationDate").isNotNull())
-    return (valid.groupBy(F.month("ObservationDate").alias("Month"))
-            .agg(F.stddev_samp("AirTemperature").alias("stddev"), F.count(F.lit(1)).alias("n")))
+    """Sample standard deviation of valid readings per calendar month, pooling every year."""
+    return monthly_spread(valid_readings(observations(spark, data_dir)))
 
 
 WEATHER_MONTHLY_STDDEV_SQL = f"""

@@ -31,11 +31,12 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that write intermediate tables or sink copies put them here, never in a
-    machine-local temporary folder.
+    machine-local temporary folder.  Without that setting the session's warehouse
+    location is used, which is shared storage as well.
     """
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_quarry"
     return path.rstrip("/")
 
 

@@ -41,6 +41,10 @@ def drop_table(spark: SparkSession, database: str, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
 
 
+def drop_database(spark: SparkSession, name: str, cascade: bool = False) -> None:
+    spark.sql(f"DROP DATABASE IF EXISTS `{name}`{' CASCADE' if cascade else ''}")
+
+
 def list_tables(spark: SparkSession, database: str) -> DataFrame:
     """The catalog tables of ``database`` (temporary views left out)."""
     return (spark.sql(f"SHOW TABLES IN `{database}`")

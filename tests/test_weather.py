@@ -73,3 +73,16 @@ def test_short_and_signed_fields(spark):
     assert rows[0].WeatherStation is None and rows[0].ObservationDate is None
     assert rows[1].WeatherStation == "123456" and rows[1].WBAN is None
     assert rows[2].WBAN == "789AB" and rows[2].ObservationHour is None
+
+
+def test_spread_of_monthly_means(spark, sf_dir):
+    from oracle import assert_same_rows
+
+    parsed = w.valid_readings(w.observations(spark, sf_dir))
+    sql = f"""
+    SELECT Month, stddev_samp(AverageTemperature) AS stddev, count(*) AS n FROM (
+      SELECT CAST(year(ObservationDate) AS INTEGER) AS Year, CAST(month(ObservationDate) AS INTEGER) AS Month,
+             avg(AirTemperature) AS AverageTemperature
+      FROM ({w.WEATHER_ROWS_SQL}) WHERE AirTemperature BETWEEN -90 AND 60 AND ObservationDate IS NOT NULL GROUP BY 1, 2)
+    GROUP BY Month"""
+    assert_same_rows(w.monthly_spread(parsed, of="means"), sql, sf_dir)
