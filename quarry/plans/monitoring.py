@@ -310,7 +310,9 @@ def downsample_tiers(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS
     tiers = ev.downsample(events(spark, data_dir), DOWNSAMPLE_TIERS, as_of)
     path = files.write(tiers.withColumn("day", F.to_date("bucket_start")), out_dir or work_dir(spark, "downsampled"),
                        partition_by=["precision_s", "day"])
-    return spark.read.parquet(path).select("host", "service", "precision_s", "bucket_start", "metric", "sum", "n")
+    # Partition values read back as the narrowest type; the tier is a bigint.
+    return spark.read.parquet(path).select("host", "service", F.col("precision_s").cast("bigint").alias("precision_s"),
+                                           "bucket_start", "metric", "sum", "n")
 
 
 DOWNSAMPLE_TIERS_SQL = """

@@ -338,4 +338,5 @@ def read_downsampled(spark: SparkSession, out_dir: str, tiers: list[tuple[int, i
     for precision, retention in tiers:
         oldest = from_epoch_micros(epoch_micros(as_of_ts) - F.lit(retention * 1_000_000))
         keep = keep | ((F.col("precision_s") == precision) & (F.col("bucket_start") >= oldest))
-    return stored.filter(keep).select("host", "service", "precision_s", "bucket_start", "metric", "sum", "n")
+    return stored.filter(keep).select("host", "service", F.col("precision_s").cast("bigint").alias("precision_s"),
+                                      "bucket_start", "metric", "sum", "n")
