@@ -63,14 +63,32 @@ def integer_id(text: Column | str, strip_chars: str = " \n") -> Column:
     return F.when(stripped.rlike(SIGNED_INTEGER_TEXT), stripped.try_cast("bigint"))
 
 
+_DAY_US = 86_400_000_000
+
+
 def epoch_micros(ts: Column | str) -> Column:
-    """Microseconds since 1970-01-01 of a zone-less timestamp (UTC wall clock)."""
-    return F.unix_micros(_col(ts).cast("timestamp"))
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp.
+
+    Built from the date and the time of day, which read a ``timestamp_ntz``
+    without any time zone, so the session's zone (and its daylight-saving gaps)
+    never shifts the result."""
+    ts = _col(ts)
+    return (F.unix_date(F.to_date(ts)).cast("bigint") * F.lit(_DAY_US)
+            + F.hour(ts).cast("bigint") * F.lit(3_600_000_000)
+            + F.minute(ts).cast("bigint") * F.lit(60_000_000)
+            + (F.extract(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("bigint"))
 
 
 def from_epoch_micros(micros: Column) -> Column:
-    """Zone-less timestamp from microseconds since 1970-01-01."""
-    return F.timestamp_micros(micros).cast("timestamp_ntz")
+    """Zone-less timestamp from microseconds since 1970-01-01 00:00 (the inverse
+    of :func:`epoch_micros`)."""
+    days = F.floor(micros / F.lit(_DAY_US))
+    rest = micros - days * F.lit(_DAY_US)
+    date = F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int"))
+    seconds = ((rest % F.lit(60_000_000)).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date),
+                                (rest / F.lit(3_600_000_000)).cast("int"),
+                                ((rest / F.lit(60_000_000)).cast("bigint") % 60).cast("int"), seconds)
 
 
 def bucket_start(ts: Column | str, seconds: int) -> Column:

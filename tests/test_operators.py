@@ -155,3 +155,23 @@ def test_throttle_and_rollup(spark):
     digests = [r for r in out if r.kind == "digest"]
     assert len([r for r in out if r.kind == "event"]) == 10
     assert len(digests) == 1 and digests[0].n_events == 3 and digests[0].times == sorted(digests[0].times)
+
+
+def test_epoch_helpers_ignore_session_zone(spark):
+    from quarry.functions.parsing import bucket_start, epoch_micros, from_epoch_micros
+
+    stamps = [dt.datetime(2026, 3, 8, 2, 30, 0, 123456), dt.datetime(1969, 12, 31, 23, 59, 59, 999999),
+              dt.datetime(2026, 11, 1, 1, 30), dt.datetime(2026, 3, 2, 0, 0)]
+    df = spark.createDataFrame([(t,) for t in stamps], "t timestamp_ntz")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        rows = df.select("t", epoch_micros("t").alias("us"), from_epoch_micros(epoch_micros("t")).alias("back"),
+                         bucket_start("t", 600).alias("b")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    epoch = dt.datetime(1970, 1, 1)
+    for r in rows:
+        us = (r.t - epoch) // dt.timedelta(microseconds=1)
+        assert r.us == us and r.back == r.t
+        assert r.b == epoch + dt.timedelta(microseconds=us - us % 600_000_000)
