@@ -64,15 +64,27 @@ def integer_id(text: Column | str, strip_chars: str = " \n") -> Column:
 
 
 _DAY_US = 86_400_000_000
+_UTC_ZONES = {"UTC", "ETC/UTC", "GMT", "ETC/GMT", "Z", "+00:00", "Z+00:00", "UTC+00:00", "ETC/UCT", "UCT"}
+
+
+def _session_is_utc() -> bool:
+    from pyspark.sql import SparkSession
+
+    session = SparkSession.getActiveSession()
+    zone = session.conf.get("spark.sql.session.timeZone") if session else "UTC"
+    return zone.upper() in _UTC_ZONES
 
 
 def epoch_micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00 of a zone-less timestamp.
 
-    Built from the date and the time of day, which read a ``timestamp_ntz``
-    without any time zone, so the session's zone (and its daylight-saving gaps)
-    never shifts the result."""
+    In a UTC session the wall clock is the instant, so ``unix_micros`` is exact.
+    In any other session the value is built from the date and the time of day,
+    which read a ``timestamp_ntz`` without a zone, so daylight-saving gaps never
+    shift it."""
     ts = _col(ts)
+    if _session_is_utc():
+        return F.unix_micros(ts.cast("timestamp"))
     return (F.unix_date(F.to_date(ts)).cast("bigint") * F.lit(_DAY_US)
             + F.hour(ts).cast("bigint") * F.lit(3_600_000_000)
             + F.minute(ts).cast("bigint") * F.lit(60_000_000)
@@ -81,7 +93,9 @@ def epoch_micros(ts: Column | str) -> Column:
 
 def from_epoch_micros(micros: Column) -> Column:
     """Zone-less timestamp from microseconds since 1970-01-01 00:00 (the inverse
-    of :func:`epoch_micros`)."""
+    of :func:`epoch_micros`, with the same choice of path)."""
+    if _session_is_utc():
+        return F.timestamp_micros(micros).cast("timestamp_ntz")
     days = F.floor(micros / F.lit(_DAY_US))
     rest = micros - days * F.lit(_DAY_US)
     date = F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int"))
