@@ -340,3 +340,30 @@ def read_downsampled(spark: SparkSession, out_dir: str, tiers: list[tuple[int, i
         keep = keep | ((F.col("precision_s") == precision) & (F.col("bucket_start") >= oldest))
     return stored.filter(keep).select("host", "service", F.col("precision_s").cast("bigint").alias("precision_s"),
                                       "bucket_start", "metric", "sum", "n")
+
+
+# ---------------------------------------------------------------- window percentiles
+
+def window_percentiles_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
+                              service: str = "load/load/shortterm", window_seconds: int = 3600,
+                              points: tuple[str, ...] = ("0.5", "0.95", "0.99", "1"), accuracy: int = 1000,
+                              available_now: bool = True):
+    """Append each closed window's points of one service, all hosts together, from
+    a mergeable quantile sketch (rank error at most n/accuracy; the point 1 is the
+    exact maximum).  The state per window is the sketch, not the values."""
+    stream = (read_event_stream(spark, source_dir)
+              .filter((F.col("service") == F.lit(service)) | is_heartbeat())
+              .withColumn("metric", F.when(~is_heartbeat(), F.col("metric"))))
+    inner = [p for p in points if float(p) < 1.0]
+    folded = (stream.groupBy(F.window("time", f"{window_seconds} seconds"))
+              .agg(F.percentile_approx("metric", [float(p) for p in inner], accuracy).alias("_q"),
+                   F.max("metric").alias("_max"), F.count("metric").alias("_n"))
+              .filter(F.col("_n") > 0))
+    cells = F.array(*[F.struct(F.lit(f"{service} {p}").alias("service"),
+                               (F.col("_max") if float(p) >= 1.0 else F.col("_q")[inner.index(p)]).alias("metric"))
+                      for p in points])
+    out = folded.select(F.col("window.start").cast("timestamp_ntz").alias("window_start"),
+                        F.col("window.end").cast("timestamp_ntz").alias("window_end"),
+                        F.explode(cells).alias("_c")).select("window_start", "window_end", "_c.service", "_c.metric")
+    return _run(lambda: out.writeStream.format("parquet").outputMode("append").option("path", out_dir)
+                .option("checkpointLocation", checkpoint_dir), available_now)
