@@ -226,18 +226,19 @@ def rollup(events: DataFrame, n: int, interval_seconds: int, keys: Sequence[str]
     return passed.unionByName(digest)
 
 
-def assign_retention(series: DataFrame, policies: Sequence[tuple[str, Sequence[tuple[int, int]]]],
+def assign_retention(series: DataFrame, policies: Sequence[tuple[str, str, Sequence[tuple[int, int]]]],
                      col: str = "service") -> DataFrame:
-    """Each series gets the (precision, retention) tiers of the first policy
-    pattern it matches: one row per (series, tier)."""
-    def tiers(pattern, pairs):
-        return F.array(*[F.struct(F.lit(pattern).alias("policy"), F.lit(p).cast("bigint").alias("precision_s"),
+    """Each series gets the (precision, retention) tiers of the first policy whose
+    pattern it matches; ``policies`` are (name, pattern, tiers) in order.  One row
+    per (series, tier) with the policy's name."""
+    def tiers(name, pairs):
+        return F.array(*[F.struct(F.lit(name).alias("policy"), F.lit(p).cast("bigint").alias("precision_s"),
                                   F.lit(r).cast("bigint").alias("retention_s")) for p, r in pairs])
 
     chosen = None
-    for pattern, pairs in policies:
+    for name, pattern, pairs in policies:
         cond = F.col(col).rlike(pattern)
-        chosen = F.when(cond, tiers(pattern, pairs)) if chosen is None else chosen.when(cond, tiers(pattern, pairs))
+        chosen = F.when(cond, tiers(name, pairs)) if chosen is None else chosen.when(cond, tiers(name, pairs))
     return series.select(F.col(col).alias("series"), F.explode(chosen).alias("_t")).select(
         "series", "_t.policy", "_t.precision_s", "_t.retention_s")
 

@@ -33,11 +33,11 @@ DISK_PERCENT = "df-root/percent_bytes-used"
 DISK_USED, DISK_FREE, DISK_RESERVED = "df-root/df_complex-used", "df-root/df_complex-free", "df-root/df_complex-reserved"
 GIB = 1024.0 ** 3
 
-# Storage retention policies in order: (pattern, [(precision_s, retention_s), ...]).
+# Storage retention policies in order: (name, pattern, [(precision_s, retention_s), ...]).
 DAY, YEAR = 86400, 365 * 86400
 RETENTION_POLICIES = [
-    (r"^carbon\.", [(60, 90 * DAY)]),
-    (r".*", [(1, DAY), (10, 7 * DAY), (60, 30 * DAY), (600, 2 * YEAR)]),
+    ("carbon", r"^carbon\.", [(60, 90 * DAY)]),
+    ("default", r".*", [(1, DAY), (10, 7 * DAY), (60, 30 * DAY), (600, 2 * YEAR)]),
 ]
 DOWNSAMPLE_TIERS = [(1, DAY), (10, 7 * DAY), (60, 30 * DAY), (600, 730 * DAY)]
 
@@ -296,10 +296,10 @@ def retention_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RETENTION_TIERS_SQL = """
 WITH s AS (SELECT DISTINCT service FROM metric_events)
-SELECT service AS series, '^carbon\\.' AS policy, CAST(60 AS BIGINT) AS precision_s, CAST(7776000 AS BIGINT) AS retention_s
+SELECT service AS series, 'carbon' AS policy, CAST(60 AS BIGINT) AS precision_s, CAST(7776000 AS BIGINT) AS retention_s
 FROM s WHERE regexp_matches(service, '^carbon\\.')
 UNION ALL
-SELECT service, '.*', t.p, t.r FROM s, (VALUES (1, 86400), (10, 604800), (60, 2592000), (600, 63072000)) t(p, r)
+SELECT service, 'default', t.p, t.r FROM s, (VALUES (1, 86400), (10, 604800), (60, 2592000), (600, 63072000)) t(p, r)
 WHERE NOT regexp_matches(service, '^carbon\\.')
 """
 
