@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from quarry.session import ensure_checkpoint_dir
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, where: Column | None = None) -> DataFrame:
     """The first ``k`` rows in ``order``.  Planned as TakeOrderedAndProject: each
@@ -48,6 +50,7 @@ def with_row_index(df: DataFrame, alias: str = "row_index", start: int = 1) -> D
     offset table has one row per partition and is broadcast.  The input is
     checkpointed first so both passes see the same partitioning.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     stable = df.checkpoint(eager=True)
     tagged = (stable.withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
@@ -95,6 +98,7 @@ def values_at_ranks(df: DataFrame, groups: Sequence[str], value: str, ranks: Seq
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*groups, value]
+    ensure_checkpoint_dir(spark)
     ordered = (df.select(*keys).where(F.col(value).isNotNull())
                .repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
                .checkpoint(eager=True))

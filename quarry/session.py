@@ -43,3 +43,13 @@ def shared_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/quarry-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; when none is set, one under the shared
+    folder (see :func:`shared_dir`) is used."""
+    current = spark.sparkContext.getCheckpointDir()
+    if not current:
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
+        current = spark.sparkContext.getCheckpointDir()
+    return current
