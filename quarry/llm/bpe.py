@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from quarry.tables import load
 
@@ -174,7 +175,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None, text_column: str = "t
     if ids_column in docs.columns:
         raise ValueError(f"the input already has a column {ids_column}")
     names = [*docs.columns, ids_column]
-    return docs.mapInArrow(run, docs.schema.simpleString()[7:-1] + f",{ids_column}:array<int>")
+    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(ids_column, T.ArrayType(T.IntegerType()))]))
 
 
 def _running(sizes: Iterator[int]) -> Iterator[int]:

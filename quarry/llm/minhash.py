@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.blocks import in_blocks
 from quarry.llm.components import components, spread
 from quarry.llm.runs import runs
 from quarry.llm.sizes import measured
@@ -113,18 +114,6 @@ def signatures(docs: DataFrame, words: int, similarity: float, id_column: str =
         run, "id long, n_shingles long, set_high long, set_low long, bands array<long>, signature binary")
 
 
-def _in_blocks(rows: DataFrame, key: str, weight: str, limit: int) -> DataFrame:
-    """``rows`` with a column ``task``.  A key whose weights exceed ``limit`` is cut into
-    blocks; each pair of blocks is one task, and a row goes to all tasks of its block."""
-    large = rows.groupBy(key).agg(F.sum(weight).alias("_sum")).where(F.col("_sum") > limit).select(
-        key, F.ceil(F.col("_sum") * 2 / limit).cast("int").alias("_blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("_blocks")).cast("int")
-    tasks = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1),
-                        lambda other: F.least(own, other) * F.col("_blocks") + F.greatest(own, other))
-    return (rows.join(measured(large), key, "left")
-            .withColumn("task", F.explode(F.when(F.col("_blocks").isNull(), F.array(F.lit(0))).otherwise(tasks))).drop("_blocks"))
-
-
 def _links_in_groups(rows: DataFrame, key: str, value: str, close: Callable) -> DataFrame:
     """Links (a, b) found by ``close`` among the rows of each (key, task).
 
@@ -189,7 +178,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
                .agg(F.min(F.struct("id", "bands", "signature")).alias("first")).select(*same, "first.*").checkpoint())
 
     buckets = classes.select("id", "signature", F.explode("bands").alias("bucket"), F.lit(1).alias("one"))
-    near = _links_in_groups(_in_blocks(buckets, "bucket", "one", BUCKET_ROWS), "bucket", "signature",
+    near = _links_in_groups(in_blocks(buckets, "bucket", "one", BUCKET_ROWS), "bucket", "signature",
                             _near_signatures(lowest_estimate(similarity)))
     families = measured(components(near))
 
@@ -204,7 +193,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
                 ["id", "family", "size", "shingles"])
 
     whole = members.mapInArrow(sets, "id long, family long, size long, shingles binary").checkpoint()
-    confirmed = components(_links_in_groups(_in_blocks(whole, "family", "size", FAMILY_SHINGLES), "family", "shingles", _linked_sets(percent)))
+    confirmed = components(_links_in_groups(in_blocks(whole, "family", "size", FAMILY_SHINGLES), "family", "shingles", _linked_sets(percent)))
 
     named = classes.select(*same, F.col("id").alias("node")).join(measured(confirmed), "node", "left").select(
         *same, F.coalesce("component", "node").alias("component_id"))

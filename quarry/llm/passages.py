@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -250,9 +251,9 @@ def remove_passages(docs: DataFrame) -> DataFrame:
     A document that consists of such passages keeps an empty text.
     """
     @F.pandas_udf("string")
-    def cut(texts, found):
-        return texts.combine(found, lambda text, spans: text if spans is None else without_spans(
-            text.encode(), [(s["start"], s["stop"]) for s in spans]).decode())
+    def cut(texts: pd.Series, found: pd.Series) -> pd.Series:
+        return pd.Series([without_spans(text.encode(), [(p["start"], p["stop"]) for p in passages]).decode()
+                          for text, passages in zip(texts, found, strict=True)])
 
     found = find_passages(docs).checkpoint()
     changed = docs.join(measured(found.select("doc_id")), "doc_id").join(found, "doc_id").withColumn("text", cut("text", F.col("passages")))

@@ -82,12 +82,12 @@ def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(texts), np.uint8), np.concatenate([[0], ends[:-1]]), ends
 
 
-def train(texts: list[bytes], labels: list[int], epochs: int = 16, batch: int = 64, rate: float = 0.004,
+def train(texts: list[bytes], labels: list[int], steps: int = 1500, batch: int = 64, rate: float = 0.004,
           seed: int = 7) -> ByteConvNet:
-    """Fit the network by stochastic gradient descent (Adam) on one random chunk per
-    document and epoch; a quarter of them is cut short, so that short texts are learned
-    too.  Classes are weighted to count alike, then the output bias is moved back to
-    the labels' own odds."""
+    """Fit the network by stochastic gradient descent (Adam) on random chunks of
+    random documents; a quarter of them is cut short, so that short texts are learned too.
+    Classes are weighted to count alike, then the output bias is moved back to the labels'
+    own odds."""
     rng = np.random.default_rng(seed)
     net = ByteConvNet(
         rng.normal(0, 0.3, (WIDTH, 256, FILTERS)).astype(np.float32), np.zeros(FILTERS, np.float32),
@@ -100,21 +100,16 @@ def train(texts: list[bytes], labels: list[int], epochs: int = 16, batch: int =
     first = np.searchsorted(owner, np.arange(len(texts)))
     count = np.bincount(owner, minlength=len(texts))
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in net.parameters()]
-    step = 0
-    for epoch in range(epochs):
-        order = rng.permutation(len(texts))
-        pace = rate * (1 - epoch / epochs)
-        for begin in range(0, len(order), batch):
-            docs = order[begin:begin + batch]
-            picked = chunks[first[docs] + rng.integers(0, count[docs])]
-            visible = np.where(rng.random(len(docs)) < 0.25, rng.integers(24, CHUNK, len(docs)), CHUNK)
-            picked = np.where(np.arange(CHUNK) < visible[:, None], picked, np.uint8(0))
-            gradients = _gradients(net, picked, target[docs], weight[docs])
-            step += 1
-            for value, slope, (mean, square) in zip(net.parameters(), gradients, moments, strict=True):
-                mean += 0.1 * (slope - mean)
-                square += 0.001 * (slope * slope - square)
-                value -= pace * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-7)
+    for step in range(1, steps + 1):
+        docs = rng.integers(0, len(texts), batch)
+        picked = chunks[first[docs] + rng.integers(0, count[docs])]
+        visible = np.where(rng.random(batch) < 0.25, rng.integers(24, CHUNK, batch), CHUNK)
+        picked = np.where(np.arange(CHUNK) < visible[:, None], picked, np.uint8(0))
+        pace = rate * (1 - step / (steps + 1))
+        for value, slope, (mean, square) in zip(net.parameters(), _gradients(net, picked, target[docs], weight[docs]), moments, strict=True):
+            mean += 0.1 * (slope - mean)
+            square += 0.001 * (slope * slope - square)
+            value -= pace * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-7)
     net.out_bias += np.float32(np.log(share / (1 - share)))
     return net
 
@@ -176,6 +171,21 @@ def score(docs: DataFrame, net: ByteConvNet, id_column: str = "doc_id", text_col
     return docs.select(id_column, text_column).mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id_column)
 
 
+def keep_good(docs: DataFrame, net: ByteConvNet, threshold: float = 0.3, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` with a score of ``threshold`` or more, all columns as they are."""
+    model = docs.sparkSession.sparkContext.broadcast(net)
+    place = docs.columns.index(text_column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [t or b"" for t in batch.column(place).cast(pa.binary()).to_pylist()]
+            scores = [probabilities(model.value, group) for group in _groups(texts)]
+            if scores:
+                yield batch.filter(pa.array(np.concatenate(scores) >= threshold))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", max_documents: int = 6000) -> ByteConvNet:
     """Train on at most ``max_documents`` labelled documents that are not held out."""
     texts, values = labelled_sample(docs, labels, label, max_documents)
