@@ -31,11 +31,13 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that write intermediate tables or sink copies put them here, never in a
-    machine-local temporary folder.  Without that setting the session's warehouse
-    location is used, which is shared storage as well.
+    machine-local temporary folder.  A cluster has to name one.  In local mode, where
+    one machine does everything, the warehouse folder stands in for it.
     """
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_quarry"
     return path.rstrip("/")
 
