@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.blocks import in_blocks
-from quarry.llm.runs import runs
+from quarry.llm.runs import pieces, runs
 from quarry.llm.sizes import measured
 from quarry.llm.words import BYTE_CODES
 from quarry.session import ensure_checkpoint_dir
@@ -192,7 +192,7 @@ def repeated_ranges(docs: DataFrame, length: int = 200) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             columns: list[list] = [[], [], [], [], []]
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), strict=True):
                 anchors, starts, stops = segments(text or b"", length)
@@ -224,7 +224,7 @@ def repeated_ranges(docs: DataFrame, length: int = 200) -> DataFrame:
             yield indexed(held)
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             for text, wanted in zip(batch.column(0).cast(pa.binary()).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([w["anchor"] for w in wanted], pa.int64()), pa.array([w["digest"] for w in wanted], pa.int64()),
@@ -237,9 +237,9 @@ def repeated_ranges(docs: DataFrame, length: int = 200) -> DataFrame:
     kinds = met.groupBy("anchor", "digest").agg(F.count(F.lit(1)).alias("n"), F.first("mixed").alias("mixed"), F.min(F.struct("id", "start", "size")).alias("at"))
     wanted = (kinds.where("mixed").groupBy("at.id")
               .agg(F.collect_list(F.struct("anchor", "digest", F.col("at.start").alias("start"), F.col("at.size").alias("size"))).alias("wanted"))).checkpoint()
-    pieces = (docs.select("id", "text").join(measured(wanted.select("id")), "id").join(wanted, "id").select("text", "wanted")
+    sliced = (docs.select("id", "text").join(measured(wanted.select("id")), "id").join(wanted, "id").select("text", "wanted")
               .mapInArrow(texts, "anchor long, digest long, segment binary").withColumn("bytes", F.octet_length("segment")))
-    tasks = in_blocks(pieces, "anchor", "bytes", INDEXED, "digest")
+    tasks = in_blocks(sliced, "anchor", "bytes", INDEXED, "digest")
     matched = (tasks.select("anchor", "task", "digest", "segment").repartition("anchor", "task").sortWithinPartitions("anchor", "task", "digest")
                .mapInArrow(index, "anchor long, digest long, ranges array<struct<start:int,stop:int>>").where(F.size("ranges") > 0))
     twice = kinds.where(F.col("n") > 1).select("anchor", "digest", F.array(F.struct(F.lit(0).alias("start"), F.col("at.size").alias("stop"))).alias("ranges"))
@@ -271,7 +271,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, id_column: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(id_column, pa.int64()), ("kept", pa.binary()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))])
-        for batch in batches:
+        for batch in pieces(batches):
             kept, spans = [], []
             for text, ranges in zip(batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 removed, parts, at = merged(ranges), [], 0
