@@ -30,7 +30,7 @@ def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
 def append_rows(table: DataFrame, rows: DataFrame, id_col: str,
                 defaults: Mapping[str, Any] | None = None) -> DataFrame:
     """Append ``rows`` to ``table``: fill null columns from ``defaults`` and give
-    rows whose id is null or 0 the ids max(existing)+1, +2, ... gap-free."""
+    rows whose id is null or 0 the ids max(in use)+1, +2, ... gap-free.  Ids that new rows bring count as in use."""
     defaults = defaults or {}
     rows = rows.select(*table.columns)
     if defaults:
@@ -40,8 +40,8 @@ def append_rows(table: DataFrame, rows: DataFrame, id_col: str,
     needs_id = F.col(id_col).isNull() | (F.col(id_col) == 0)
     keep = rows.filter(~needs_id)
     fresh = rows.filter(needs_id)
-    # The current maximum is a single number, fetched once.
-    top = table.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
+    # The largest id in use, by old rows and by new rows that bring their own: one number, fetched once.
+    top = table.select(id_col).unionByName(keep.select(id_col)).agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
     numbered = with_row_index(fresh, "_seq")
     numbered = (numbered.withColumn(id_col, (F.lit(top) + F.col("_seq")).cast(table.schema[id_col].dataType))
                 .drop("_seq"))

@@ -248,29 +248,19 @@ def downsample(events: DataFrame, tiers: Sequence[tuple[int, int]], as_of: dt.da
     """Sum, count and mean of non-null metric per (series, tier, bucket) for every
     (precision_s, retention_s) tier, keeping buckets that start within the retention.
 
-    Events are shuffled once, by (series, coarsest bucket); every tier's buckets
-    nest inside it, so all tiers aggregate from raw values in that one partitioning
-    and no tier is a mean of means.
+    Each event is copied into the tiers that still keep it, and one ``groupBy`` sums
+    raw values for all of them: one scan, one shuffle of partial sums, and no tier is
+    a mean of means.
     """
-    coarsest = max(p for p, _ in tiers)
-    oldest = max(r for _, r in tiers)
     as_of_ts = F.lit(as_of).cast("timestamp_ntz")
-    vals = (events.filter(F.col("metric").isNotNull())
-            .filter(F.col("time") >= F.lit(as_of - dt.timedelta(seconds=oldest + coarsest)).cast("timestamp_ntz"))
-            .select(*keys, "time", "metric")
-            .withColumn("_coarse", bucket_index("time", coarsest))
-            .repartition(*[F.col(k) for k in keys], F.col("_coarse")))
-    parts = []
-    for precision, retention in tiers:
-        start = bucket_start("time", precision)
-        tier = (vals.groupBy(*keys, "_coarse", start.alias("bucket_start"))
-                .agg(F.sum("metric").alias("sum"), F.count(F.lit(1)).alias("n"))
-                .filter(F.col("bucket_start") >= from_epoch_micros(
-                    epoch_micros(as_of_ts) - F.lit(retention * 1_000_000)))
-                .select(*keys, F.lit(precision).cast("bigint").alias("precision_s"), "bucket_start",
-                        (F.col("sum") / F.col("n")).alias("metric"), "sum", "n"))
-        parts.append(tier)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    oldest = max(retention + precision for precision, retention in tiers)
+    kept = F.array(*[F.struct(
+        F.lit(precision).cast("bigint").alias("precision_s"), bucket_start("time", precision).alias("bucket_start"),
+        from_epoch_micros(epoch_micros(as_of_ts) - F.lit(retention * 1_000_000)).alias("oldest")) for precision, retention in tiers])
+    return (events.filter(F.col("metric").isNotNull())
+            .filter(F.col("time") >= F.lit(as_of - dt.timedelta(seconds=oldest)).cast("timestamp_ntz"))
+            .select(*keys, "metric", F.explode(kept).alias("_t"))
+            .filter(F.col("_t.bucket_start") >= F.col("_t.oldest"))
+            .groupBy(*keys, F.col("_t.precision_s").alias("precision_s"), F.col("_t.bucket_start").alias("bucket_start"))
+            .agg(F.sum("metric").alias("sum"), F.count(F.lit(1)).alias("n"))
+            .select(*keys, "precision_s", "bucket_start", (F.col("sum") / F.col("n")).alias("metric"), "sum", "n"))

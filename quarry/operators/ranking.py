@@ -32,7 +32,11 @@ def max_rows_per_group(df: DataFrame, keys: Sequence[str], value: str) -> DataFr
     join by its value instead of landing in one window partition.
     """
     maxima = df.groupBy(*keys).agg(F.max(value).alias(value))
-    return df.join(maxima, on=[*keys, value], how="inner")
+    largest = maxima.select(*[F.col(c).alias(f"_max_{c}") for c in [*keys, value]])
+    same = F.col(value) == F.col(f"_max_{value}")
+    for key in keys:  # a null key is a group of its own
+        same = same & F.col(key).eqNullSafe(F.col(f"_max_{key}"))
+    return df.join(largest, same).select(*df.columns)
 
 
 def largest_groups(df: DataFrame, key: str, alias: str = "n") -> DataFrame:

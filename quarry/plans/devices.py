@@ -23,7 +23,14 @@ def read_device_json(spark: SparkSession, path: str) -> DataFrame:
     bigint and fractions as double, and a field absent from a line is null.
     """
     df = files.read_json(spark, path)
-    return df.select(*[c for c in DEVICE_COLUMNS if c in df.columns])
+    # Inference cannot see a field that no line has.
+    return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(_type_of(c)).alias(c) for c in DEVICE_COLUMNS])
+
+
+def _type_of(column: str) -> str:
+    if column in ("latitude", "longitude"):
+        return "double"
+    return "bigint" if column in ("device_id", "temp", "humidity", "battery_level", "c02_level", "timestamp") else "string"
 
 
 def failing_devices(spark: SparkSession, data_dir: str, limit: int = 6) -> DataFrame:

@@ -56,15 +56,15 @@ def read_events_json(spark: SparkSession, path: str, report_dir: str | None = No
     """Events from JSON lines under the declared schema.  A line that does not
     parse gives a row of nulls; such lines are also written, as they are, to
     ``report_dir``.  Lines are read as text and parsed with ``from_json``, so the
-    report and the rows come from the same parse without caching the input."""
+    report and the rows follow the same rules without caching the input; the text is
+    read once for each."""
     corrupt = "_corrupt_record"
-    parsed = (spark.read.text(path)
-              .select(F.from_json("value", f"{EVENT_SCHEMA}, {corrupt} string",
-                                  {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt}).alias("r"))
-              .select("r.*"))
-    files.write(parsed.filter(F.col(corrupt).isNotNull()).select(corrupt),
-                report_dir or work_dir(spark, "unparsed_events"), "text")
-    return parsed.drop(corrupt)
+    parsed = spark.read.text(path).select("value", F.from_json(
+        "value", f"{EVENT_SCHEMA}, {corrupt} string", {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt}).alias("r"))
+    bad = F.col("r").isNull() | F.col(f"r.{corrupt}").isNotNull() | (F.trim("value") == "")
+    files.write(parsed.filter(bad).select("value"), report_dir or work_dir(spark, "unparsed_events"), "text")
+    # A line that breaks off half-way gives no values at all.
+    return parsed.select(F.when(~bad, F.col("r")).alias("r")).select("r.*").drop(corrupt)
 
 
 # ---------------------------------------------------------------- stateless
@@ -140,14 +140,14 @@ FROM metric_events WHERE contains(service, 'percent')
 
 
 def process_count_check(spark: SparkSession, data_dir: str, warning: float = 2, failure: float = 1) -> DataFrame:
-    counts = events(spark, data_dir).filter(ev.service_matches(PROCESS_COUNT_PROCESSES))
+    counts = events(spark, data_dir).filter(ev.service_matches(r"^processes-.+/ps_count/processes$"))
     return ev.classify_min(counts, warning, failure).select(*ev.EVENT_COLUMNS)
 
 
 PROCESS_COUNT_CHECK_SQL = """
 SELECT time, host, service, CASE WHEN metric < 1 THEN 'failure' WHEN metric < 2 THEN 'warning'
        WHEN metric IS NOT NULL THEN 'ok' END AS state, metric, tags, description, ttl
-FROM metric_events WHERE regexp_matches(service, '^processes-(.*)/ps_count/processes$')
+FROM metric_events WHERE regexp_matches(service, '^processes-.+/ps_count/processes$')
 """
 
 
@@ -520,10 +520,15 @@ FROM metric_events a WHERE a.state = 'critical'
 
 
 def _decimal_text(c):
-    """A double as plain decimal text (no exponent), empty when null."""
-    text = c.try_cast("decimal(38,12)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-    return F.coalesce(trimmed, F.when(c.isNotNull(), c.cast("string")), F.lit(""))
+    """A double as plain decimal text with all its digits and no exponent, empty when null."""
+    text = c.cast("string")
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)E", 1), r"\.0$|\.", "")
+    point = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int") + 1     # digits before the decimal point
+    moved = (F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+             .when(point >= F.length(digits), F.rpad(digits, point, "0"))
+             .otherwise(F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + 1))))
+    return F.coalesce(F.when(text.rlike("[0-9]E"), F.concat(sign, moved)).otherwise(F.regexp_replace(text, r"\.0$", "")), F.lit(""))
 
 
 def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:

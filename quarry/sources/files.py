@@ -60,6 +60,8 @@ def write(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite
         writer = writer.option("header", str(header).lower())
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if fmt == "csv":  # text keeps its leading and trailing spaces
+        options = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", **options}
     writer.options(**options).save(path)
     return path
 

@@ -19,14 +19,12 @@ from quarry.plans.uploads import complete_jobs
 from quarry.streaming.tables import read_latest, write_version
 
 LATENESS = "7 hours"
-# Tag of heartbeat events.  Filters are pushed below the watermark when they do
-# not touch event time, so every stream filter lets heartbeats through, and they
-# contribute no values and no state.
-HEARTBEAT = "heartbeat"
 
 
-def is_heartbeat():
-    return ev.has_tag(HEARTBEAT)
+def where(stream: DataFrame, condition) -> DataFrame:
+    """Rows that meet ``condition``.  The test also looks at event time, so the optimizer
+    leaves it above the watermark: rows it drops still move the watermark forward."""
+    return stream.filter(F.when(condition, F.col("time")).isNotNull())
 
 
 def read_event_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -37,7 +35,7 @@ def read_event_stream(spark: SparkSession, source_dir: str, files_per_batch: int
     return stream.withColumn("time", F.col("time").cast("timestamp")).withWatermark("time", LATENESS)
 
 
-def _run(make_writer, available_now: bool = True):
+def _run(make_writer, available_now: bool = True, files_per_batch: int = 1):
     """Start the query; with ``available_now`` process everything present and stop."""
     if not available_now:
         return make_writer().start()
@@ -49,12 +47,12 @@ def _run(make_writer, available_now: bool = True):
 # ---------------------------------------------------------------- latest state index
 
 def latest_state_stream(spark: SparkSession, source_dir: str, index_dir: str, checkpoint_dir: str,
-                        available_now: bool = True):
+                        available_now: bool = True, files_per_batch: int = 1):
     """Keep ``index_dir`` equal to the latest non-notification event per (host,
     service) of everything read so far.  Each micro-batch folds its own latest
     events into the previous index version (one row per series) and commits a
     new version; a replayed batch rewrites the same version."""
-    stream = read_event_stream(spark, source_dir).filter(~ev.is_notification() & ~is_heartbeat())
+    stream = where(read_event_stream(spark, source_dir, files_per_batch), ~ev.is_notification())
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("time", F.col("time").cast("timestamp_ntz"))
@@ -78,12 +76,10 @@ def read_index(spark: SparkSession, index_dir: str) -> DataFrame:
 
 def window_threshold_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                             service: str = "cpu/percent-user", window_seconds: int = 3600,
-                            warning: float = 40, critical: float = 60, available_now: bool = True):
+                            warning: float = 40, critical: float = 60, available_now: bool = True, files_per_batch: int = 1):
     """Append each (host, hour) window whose mean is above ``warning`` once the
     watermark has passed its end, so every window is written exactly once."""
-    stream = (read_event_stream(spark, source_dir)
-              .filter((F.col("service") == F.lit(service)) | is_heartbeat())
-              .withColumn("metric", F.when(~is_heartbeat(), F.col("metric"))))
+    stream = where(read_event_stream(spark, source_dir, files_per_batch), F.col("service") == F.lit(service))
     checked = ev.check_threshold(stream, window_seconds, warning, critical).select(
         "host", F.col("window_start").cast("timestamp_ntz").alias("window_start"),
         F.col("window_end").cast("timestamp_ntz").alias("window_end"), "metric", "state")
@@ -123,11 +119,6 @@ def router_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
       when the watermark passes it with no such event.
     """
     kind, host, service = key
-    if kind == HEARTBEAT:
-        if state.exists:
-            state.remove()
-        yield pd.DataFrame(columns=["kind", "time", "host", "service", "state", "metric", "description"])
-        return
     watermark_us = max(state.getCurrentWatermarkMs(), 0) * 1000
     saved = json.loads(state.get[0]) if state.exists else {"pending": [], "prev": "ok", "last": None, "fired": True}
     pending = saved["pending"]
@@ -179,10 +170,9 @@ def router_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
 def router_input(stream: DataFrame) -> DataFrame:
     """Rows the router watches, labelled by kind: collectd notifications for state
     changes, process-count readings for expiry.  The default ttl is applied first."""
-    kind = (F.when(is_heartbeat(), F.lit(HEARTBEAT))
-            .when(ev.has_tag("collectd") & ev.is_notification(), F.lit("change"))
+    kind = (F.when(ev.has_tag("collectd") & ev.is_notification(), F.lit("change"))
             .when(~ev.is_notification() & ev.service_matches(PROCESS_SERIES), F.lit("expiry")))
-    return ev.with_default_ttl(stream).withColumn("kind", kind).filter(F.col("kind").isNotNull())
+    return where(ev.with_default_ttl(stream).withColumn("kind", kind), F.col("kind").isNotNull())
 
 
 def rename_alert_services(alerts: DataFrame) -> DataFrame:
@@ -191,10 +181,10 @@ def rename_alert_services(alerts: DataFrame) -> DataFrame:
 
 
 def process_alert_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                         available_now: bool = True):
+                         available_now: bool = True, files_per_batch: int = 1):
     """The router's alert job: notification state changes and silent process
     counts, renamed, appended to ``out_dir`` (a file sink, exactly once)."""
-    watched = router_input(read_event_stream(spark, source_dir)).select(
+    watched = router_input(read_event_stream(spark, source_dir, files_per_batch)).select(
         "kind", "host", "service", "time", "state", "metric", "description", "tags", "ttl")
     alerts = watched.groupBy("kind", "host", "service").applyInPandasWithState(
         router_state, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
@@ -207,7 +197,7 @@ def alerts_batch(events_df: DataFrame, as_of) -> DataFrame:
     """The router's alerts over a finished event log (what the stream converges to):
     changes of collectd notifications, and expiries of process counts up to the
     largest event time."""
-    watched = router_input(events_df.filter(~is_heartbeat()))
+    watched = router_input(events_df)
     changes = ev.state_changes(watched.filter(F.col("kind") == "change").select(*ev.EVENT_COLUMNS))
     last_time = events_df.agg(F.max("time").alias("_end"))
     expired = (ev.expirations(watched.filter(F.col("kind") == "expiry").select(*ev.EVENT_COLUMNS), as_of)
@@ -221,7 +211,7 @@ def alerts_batch(events_df: DataFrame, as_of) -> DataFrame:
 # ---------------------------------------------------------------- job completion
 
 def job_completion_stream(spark: SparkSession, jobs: DataFrame, source_dir: str, table_dir: str,
-                          ack_dir: str, checkpoint_dir: str, message_schema: str, available_now: bool = True):
+                          ack_dir: str, checkpoint_dir: str, message_schema: str, available_now: bool = True, files_per_batch: int = 1):
     """Apply queue messages to the job table batch by batch.
 
     Each micro-batch reads the newest committed table version (the initial
@@ -229,7 +219,7 @@ def job_completion_stream(spark: SparkSession, jobs: DataFrame, source_dir: str,
     ``v=<batch id>``; only then are the batch's applied message ids written to
     ``ack_dir``.  A batch replayed after a stop rewrites the same version, and the
     update is idempotent, so no message is applied twice."""
-    messages = spark.readStream.schema(message_schema).option("maxFilesPerTrigger", 1).parquet(source_dir)
+    messages = spark.readStream.schema(message_schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         current = read_latest(spark, table_dir, below=batch_id)
@@ -249,26 +239,23 @@ def job_completion_stream(spark: SparkSession, jobs: DataFrame, source_dir: str,
 _ALERT_ORDER = ["time", "metric", "state", "description", "ttl", "tags"]
 
 
-def _alert_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def _alert_stream(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
     from quarry.plans.monitoring import RIEMANN
 
-    stream = read_event_stream(spark, source_dir)
+    stream = read_event_stream(spark, source_dir, files_per_batch)
     alerts = (F.col("state") == F.lit("expired")) & ev.service_matches(RIEMANN)
-    return stream.filter(alerts | is_heartbeat())
+    return where(stream, alerts)
 
 
 def throttle_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                    interval_seconds: int = 600, available_now: bool = True):
+                    interval_seconds: int = 600, available_now: bool = True, files_per_batch: int = 1):
     """Pass the first alert of each series' epoch-aligned interval, in (time,
     metric) order, once the watermark has closed the interval.  The state per
     (series, interval) is one row: the smallest alert so far."""
-    alerts = _alert_stream(spark, source_dir)
-    # Heartbeats reach the aggregation (to move the watermark) but add no value;
-    # their groups are dropped by a test on the aggregate, which stays above it.
-    first = F.min(F.when(~is_heartbeat(), F.struct(*[F.col(c) for c in _ALERT_ORDER]))).alias("_first")
+    alerts = _alert_stream(spark, source_dir, files_per_batch)
+    first = F.min(F.struct(*[F.col(c) for c in _ALERT_ORDER])).alias("_first")
     passed = (alerts.groupBy("host", "service", F.window("time", f"{interval_seconds} seconds"))
               .agg(first)
-              .filter(F.col("_first").isNotNull())
               .select(F.col("_first.time").cast("timestamp_ntz").alias("time"), "host", "service",
                       "_first.state", "_first.metric", "_first.tags", "_first.description", "_first.ttl"))
     return _run(lambda: passed.writeStream.format("parquet").outputMode("append").option("path", out_dir)
@@ -276,13 +263,12 @@ def throttle_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoi
 
 
 def rollup_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, n: int = 5,
-                  interval_seconds: int = 3600, available_now: bool = True):
+                  interval_seconds: int = 3600, available_now: bool = True, files_per_batch: int = 1):
     """Per series and closed interval: the first ``n`` alerts one by one (kind
     ``event``) and the rest as one ``digest`` row with their count and times.
     The state per (series, interval) holds that interval's alerts."""
-    alerts = _alert_stream(spark, source_dir)
-    # Heartbeats add nothing to the list (collect_list skips nulls).
-    ordered = F.sort_array(F.collect_list(F.when(~is_heartbeat(), F.struct(*[F.col(c) for c in _ALERT_ORDER]))))
+    alerts = _alert_stream(spark, source_dir, files_per_batch)
+    ordered = F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in _ALERT_ORDER])))
     buckets = (alerts.groupBy("host", "service", F.window("time", f"{interval_seconds} seconds"))
                .agg(ordered.alias("_a"))
                .select("host", "service", F.col("window.start").cast("timestamp_ntz").alias("bucket_start"),
@@ -304,15 +290,12 @@ def rollup_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint
 # ---------------------------------------------------------------- downsampling
 
 def downsample_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                      tiers: list[tuple[int, int]], available_now: bool = True):
+                      tiers: list[tuple[int, int]], available_now: bool = True, files_per_batch: int = 1):
     """Append each tier's closed buckets (sum, count and mean of non-null metric
     per series) to ``out_dir``, partitioned by tier.  The tiers are independent
     windowed aggregations of the raw values, unioned into one query with one
     checkpoint.  Retention applies when reading: see ``read_downsampled``."""
-    # Heartbeats pass with no metric, so their buckets count nothing and are dropped.
-    stream = (read_event_stream(spark, source_dir)
-              .filter(F.col("metric").isNotNull() | is_heartbeat())
-              .withColumn("metric", F.when(~is_heartbeat(), F.col("metric"))))
+    stream = where(read_event_stream(spark, source_dir, files_per_batch), F.col("metric").isNotNull())
     parts = []
     for precision, _ in tiers:
         parts.append(stream.groupBy("host", "service", F.window("time", f"{precision} seconds"))
@@ -347,13 +330,11 @@ def read_downsampled(spark: SparkSession, out_dir: str, tiers: list[tuple[int, i
 def window_percentiles_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                               service: str = "load/load/shortterm", window_seconds: int = 3600,
                               points: tuple[str, ...] = ("0.5", "0.95", "0.99", "1"), accuracy: int = 1000,
-                              available_now: bool = True):
+                              available_now: bool = True, files_per_batch: int = 1):
     """Append each closed window's points of one service, all hosts together, from
     a mergeable quantile sketch (rank error at most n/accuracy; the point 1 is the
     exact maximum).  The state per window is the sketch, not the values."""
-    stream = (read_event_stream(spark, source_dir)
-              .filter((F.col("service") == F.lit(service)) | is_heartbeat())
-              .withColumn("metric", F.when(~is_heartbeat(), F.col("metric"))))
+    stream = where(read_event_stream(spark, source_dir, files_per_batch), F.col("service") == F.lit(service))
     inner = [p for p in points if float(p) < 1.0]
     folded = (stream.groupBy(F.window("time", f"{window_seconds} seconds"))
               .agg(F.percentile_approx("metric", [float(p) for p in inner], accuracy).alias("_q"),
