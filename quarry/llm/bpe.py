@@ -28,12 +28,13 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from quarry.llm.runs import pieces
 from quarry.tables import load
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # The split pattern published with the vocabulary: contractions, words, numbers, signs, spaces.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_WORDS = 400_000    # encoded words a task remembers between batches
+KNOWN_WORDS = 250_000    # encoded words a task remembers between batches
 
 
 class MergeReplay:
@@ -146,7 +147,7 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def _text_groups(texts: list[str], limit: int = 8_000_000) -> Iterator[tuple[int, list[str]]]:
+def _text_groups(texts: list[str], limit: int = 4_000_000) -> Iterator[tuple[int, list[str]]]:
     """Runs of neighbouring texts of about ``limit`` characters, with the place of their first."""
     first, size = 0, 0
     for at, text in enumerate(texts):
@@ -164,7 +165,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None, text_column: str = "t
     place = docs.columns.index(text_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, 1024):
             for first, texts in _text_groups([t or "" for t in batch.column(place).to_pylist()]):
                 ids = merge_replay(path).encode(texts)
                 offsets = pa.array([0, *_running(len(i) // 4 for i in ids)], pa.int32())
@@ -190,7 +191,7 @@ def round_trip(docs: DataFrame, vocabulary: str | None = None, id_column: str =
     path = vocabulary or default_vocabulary()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, 1024):
             for first, texts in _text_groups([t or "" for t in batch.column(1).to_pylist()]):
                 replay = merge_replay(path)
                 ids = replay.encode(texts)

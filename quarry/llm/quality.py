@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.llm.labelled import held_out, labelled_sample
+from quarry.llm.runs import pieces
 from quarry.tables import load
 
 CHUNK = 384          # bytes seen at once
@@ -143,7 +144,7 @@ def probabilities(net: ByteConvNet, texts: list[bytes]) -> np.ndarray:
     return 1 / (1 + np.exp(-mean))
 
 
-def _groups(texts: list[bytes], limit: int = 4_000_000) -> Iterator[list[bytes]]:
+def _groups(texts: list[bytes], limit: int = 1_000_000) -> Iterator[list[bytes]]:
     """Runs of neighbouring documents of about ``limit`` bytes; a longer one stands alone."""
     run, size = [], 0
     for text in texts:
@@ -161,7 +162,7 @@ def score(docs: DataFrame, net: ByteConvNet, id_column: str = "doc_id", text_col
     model = docs.sparkSession.sparkContext.broadcast(net)  # a few hundred kilobytes, whatever the corpus
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             texts = [t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()]
             scores = [probabilities(model.value, group) for group in _groups(texts)]
             yield pa.RecordBatch.from_arrays(
@@ -177,7 +178,7 @@ def keep_good(docs: DataFrame, net: ByteConvNet, threshold: float = 0.3, text_co
     place = docs.columns.index(text_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             texts = [t or b"" for t in batch.column(place).cast(pa.binary()).to_pylist()]
             scores = [probabilities(model.value, group) for group in _groups(texts)]
             if scores:

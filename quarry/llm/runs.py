@@ -1,4 +1,4 @@
-"""Groups in a stream of Arrow batches that is sorted by its leading integer columns."""
+"""Walking through streams of Arrow batches: in small pieces, or group by group."""
 
 from __future__ import annotations
 
@@ -8,10 +8,17 @@ import numpy as np
 import pyarrow as pa
 
 
+def pieces(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, none empty, so that few texts are unpacked at once."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def runs(batches: Iterable[pa.RecordBatch], keys: int, least: int = 1) -> Iterator[pa.Table]:
     """Each group of rows that agree in the first ``keys`` columns, if it has ``least`` rows or more.
 
-    A group may span batches; only one group is held at a time.
+    The stream is sorted by these integer columns.  A group may span batches; only one group is held at a time.
     """
     held: list[pa.RecordBatch] = []
     group: tuple | None = None

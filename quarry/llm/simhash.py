@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.runs import pieces
 from quarry.llm.words import START, mixed, word_hashes
 
 BITS = 128
@@ -55,7 +56,7 @@ def fingerprints(docs: DataFrame, text_columns: Sequence[str] = ("text",), suffi
     names = [*kept, *(f"{name}{suffix}" for name in text_columns)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             made = [pa.array([fingerprint(t or b"").hex() for t in column.cast(pa.binary()).to_pylist()])
                     for column in batch.columns[len(kept):]]
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], *made], names)

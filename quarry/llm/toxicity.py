@@ -29,6 +29,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.llm.labelled import held_out, labelled_sample
+from quarry.llm.runs import pieces
 from quarry.tables import load
 
 WINDOW = 64            # bytes compressed at a time
@@ -159,7 +160,7 @@ def score(docs: DataFrame, model: CompressionClassifier, id_column: str = "doc_i
     shared = docs.sparkSession.sparkContext.broadcast(model)  # two dictionaries: under 100 kilobytes
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             found = [shared.value.features(t or b"") for t in batch.column(1).cast(pa.binary()).to_pylist()]
             scores = shared.value.probabilities(np.array(found, float).reshape(len(found), -1)) if found else np.zeros(0)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["id", "score"])
