@@ -153,6 +153,21 @@ FROM ({WEATHER_ROWS_SQL}) WHERE AirTemperature BETWEEN -90 AND 60 AND Observatio
 """
 
 
+def weather_monthly_mean_spread(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How much each calendar month's mean temperature varies between years; stored as
+    Parquet, and as headed CSV with the month and its deviation."""
+    folder = out_dir or work_dir(spark, "weather_mean_spread")
+    files.write(monthly_spread(valid_readings(observations(spark, data_dir)), of="means"), f"{folder}/parquet")
+    rows = spark.read.parquet(f"{folder}/parquet")
+    files.write(rows.select("Month", "stddev"), f"{folder}/csv", "csv", header=True)
+    return rows
+
+
+WEATHER_MONTHLY_MEAN_SPREAD_SQL = f"""
+SELECT Month, stddev_samp(AverageTemperature) AS stddev, count(*) AS n FROM ({WEATHER_MONTHLY_MEAN_VALID_SQL}) GROUP BY Month
+"""
+
+
 def weather_station_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lines, bad lines and missing-temperature lines per station; bad lines are
     written to a quarantine folder as the original text."""

@@ -12,6 +12,7 @@ CASES = [
     (w.weather_monthly_mean_valid, w.WEATHER_MONTHLY_MEAN_VALID_SQL),
     (w.weather_first_year_months, w.WEATHER_FIRST_YEAR_MONTHS_SQL),
     (w.weather_monthly_stddev, w.WEATHER_MONTHLY_STDDEV_SQL),
+    (w.weather_monthly_mean_spread, w.WEATHER_MONTHLY_MEAN_SPREAD_SQL),
     (w.weather_station_quality, w.WEATHER_STATION_QUALITY_SQL),
 ]
 
