@@ -109,6 +109,39 @@ def classify_min(events: DataFrame, warning: float, failure: float) -> DataFrame
     return events.withColumn("state", state)
 
 
+BAD_STATES = ["warning", "critical", "failure", "expired"]
+HEALTHY_STATES = ["ok", "okay"]
+
+
+def incidents(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """One row per incident of a series: from its first bad moment to the next healthy one.
+
+    A moment is a time at which the series has events; it is bad when any of them is.
+    All moments after one healthy moment, up to and including the next, form a group: its
+    bad moments are one incident and its healthy moment is the recovery.  The healthy moment
+    before comes from the moment's own time bucket or is carried over from earlier
+    buckets, so no window holds a whole series."""
+    state = F.lower("state")
+    bad = state.isin(BAD_STATES)
+    moments = (events.filter(state.isin(BAD_STATES + HEALTHY_STATES)).groupBy(*SERIES, "time")
+               .agg(F.max(bad).alias("_bad"), F.collect_set(F.when(bad, state)).alias("_states"))
+               .withColumn("_b", bucket_index("time", bucket_seconds))
+               .withColumn("_healthy", F.when(~F.col("_bad"), F.col("time"))))
+    in_bucket = Window.partitionBy(*SERIES, "_b").orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*SERIES).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (moments.groupBy(*SERIES, "_b").agg(F.max("_healthy").alias("_healthy"))
+               .select(*SERIES, "_b", F.max("_healthy").over(earlier).alias("_before")))
+    since = F.coalesce(F.max("_healthy").over(in_bucket), "_before")
+    return (moments.join(carried, [*SERIES, "_b"]).withColumn("_since", since)
+            .groupBy(*SERIES, "_since")
+            .agg(F.min(F.when(F.col("_bad"), F.col("time"))).alias("started_at"), F.max("_healthy").alias("ended_at"),
+                 F.count_if("_bad").alias("bad_moments"), F.collect_set("_states").alias("_states"))
+            .filter(F.col("started_at").isNotNull())
+            .select(*SERIES, "started_at", "ended_at",
+                    ((epoch_micros("ended_at") - epoch_micros("started_at")) / F.lit(1_000_000)).alias("duration_s"),
+                    "bad_moments", F.array_sort(F.array_distinct(F.flatten("_states"))).alias("states")))
+
+
 def state_changes(events: DataFrame, initial: str = "ok",
                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Events whose state differs from the previous event of the series (the first

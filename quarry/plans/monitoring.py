@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -211,6 +211,30 @@ WHERE state IS DISTINCT FROM (CASE WHEN prev IS NULL THEN 'ok' ELSE prev.s END)
 METRIC_STATE_CHANGES_SQL = state_changes_sql("true")
 
 
+def service_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every incident of every service, with its start, its recovery and the seconds between them."""
+    return ev.incidents(events(spark, data_dir))
+
+
+SERVICE_INCIDENTS_SQL = """
+WITH m AS (
+  SELECT host, service, time, bool_or(lower(state) NOT IN ('ok', 'okay')) AS bad,
+         list(lower(state)) FILTER (WHERE lower(state) NOT IN ('ok', 'okay')) AS names
+  FROM metric_events WHERE lower(state) IN ('warning', 'critical', 'failure', 'expired', 'ok', 'okay')
+  GROUP BY host, service, time),
+s AS (SELECT *, (SELECT min(h.time) FROM m h WHERE h.host = f.host AND h.service = f.service AND NOT h.bad
+                 AND h.time > f.time) AS ended_at
+      FROM (SELECT *, lag(bad) OVER (PARTITION BY host, service ORDER BY time) AS before FROM m) f
+      WHERE bad AND before IS DISTINCT FROM true)
+SELECT s.host, s.service, s.time AS started_at, s.ended_at,
+       (epoch_us(s.ended_at) - epoch_us(s.time)) / 1000000.0 AS duration_s, count(*) AS bad_moments,
+       list_sort(list_distinct(flatten(list(b.names)))) AS states
+FROM s JOIN m b ON b.host = s.host AND b.service = s.service AND b.bad AND b.time >= s.time
+  AND (s.ended_at IS NULL OR b.time < s.ended_at)
+GROUP BY s.host, s.service, s.time, s.ended_at
+"""
+
+
 # ---------------------------------------------------------------- windows and alerts
 
 def window_threshold_alerts(spark: SparkSession, data_dir: str, service: str = CPU_USER, window_seconds: int = 3600,
@@ -486,17 +510,21 @@ def critical_alerts(events_df: DataFrame) -> DataFrame:
     return events_df.filter(F.col("state") == F.lit("critical"))
 
 
-def with_host_context(alerts: DataFrame, readings: DataFrame, bucket_seconds: int = 600) -> DataFrame:
-    """Each alert with the host's latest CPU, memory and disk readings at or before
-    its time (an as-of lookup per context service, then one pivot per alert instant)."""
-    probes = alerts.select("host", "time").distinct()
-    expanded = probes.select("host", "time", F.explode(F.array(*[F.lit(s) for s in CONTEXT])).alias("service"))
-    found = asof_latest(expanded, readings.filter(F.col("service").isin(CONTEXT)), ["host", "service"],
+def readings_at(instants: DataFrame, readings: DataFrame, services: list[str], bucket_seconds: int = 600) -> DataFrame:
+    """One row per distinct (host, time) of ``instants`` with each service's latest metric at
+    or before that time (an as-of lookup per service, then one pivot per instant)."""
+    probes = instants.select("host", "time").distinct()
+    expanded = probes.select("host", "time", F.explode(F.array(*[F.lit(s) for s in services])).alias("service"))
+    found = asof_latest(expanded, readings.filter(F.col("service").isin(services)), ["host", "service"],
                         "time", "time", "metric", bucket_seconds)
-    pivot = found.groupBy("host", "time").agg(*[
+    return found.groupBy("host", "time").agg(*[
         F.max(F.when(F.col("service") == s, F.struct(F.lit(1).alias("k"), F.col("metric").alias("m"))))
-        .getField("m").alias(s) for s in CONTEXT])
-    return alerts.join(pivot, ["host", "time"], "left").select(
+        .getField("m").alias(s) for s in services])
+
+
+def with_host_context(alerts: DataFrame, readings: DataFrame, bucket_seconds: int = 600) -> DataFrame:
+    """Each alert with the host's latest CPU, memory and disk readings at or before its time."""
+    return alerts.join(readings_at(alerts, readings, CONTEXT, bucket_seconds), ["host", "time"], "left").select(
         "time", "host", "service", "metric", (F.col(CPU_SYSTEM) + F.col(CPU_USER)).alias("cpu_pct"),
         F.col(MEMORY_USED).alias("memory_pct"), F.col(DISK_PERCENT).alias("disk_pct"))
 
@@ -506,20 +534,20 @@ def alert_host_context(spark: SparkSession, data_dir: str, bucket_seconds: int =
     return with_host_context(critical_alerts(all_events), all_events, bucket_seconds)
 
 
-def _asof_sql(service: str) -> str:
+def asof_sql(service: str, probe: str = "a") -> str:
     return (f"(SELECT arg_max_null(r.metric, struct_pack(t := r.time, k := r.metric IS NOT NULL, m := r.metric)) FROM metric_events r "
-            f"WHERE r.host = a.host AND r.service = '{service}' AND r.time <= a.time)")
+            f"WHERE r.host = {probe}.host AND r.service = '{service}' AND r.time <= {probe}.time)")
 
 
 ALERT_HOST_CONTEXT_SQL = f"""
 SELECT a.time, a.host, a.service, a.metric,
-       {_asof_sql('cpu/percent-system')} + {_asof_sql('cpu/percent-user')} AS cpu_pct,
-       {_asof_sql('memory/percent-used')} AS memory_pct, {_asof_sql('df-root/percent_bytes-used')} AS disk_pct
+       {asof_sql('cpu/percent-system')} + {asof_sql('cpu/percent-user')} AS cpu_pct,
+       {asof_sql('memory/percent-used')} AS memory_pct, {asof_sql('df-root/percent_bytes-used')} AS disk_pct
 FROM metric_events a WHERE a.state = 'critical'
 """
 
 
-def _decimal_text(c):
+def decimal_text(c):
     """A double as plain decimal text with all its digits and no exponent, empty when null."""
     text = c.cast("string")
     sign = F.when(text.startswith("-"), "-").otherwise("")
@@ -536,7 +564,7 @@ def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = critical_alerts(events(spark, data_dir))
     tags_text = F.concat(F.lit("["), F.array_join(F.coalesce("tags", F.array().cast("array<string>")), ", "), F.lit("]"))
     subject = F.format_string("Service %s is in state %s on host %s", "service", "state", "host")
-    metric_text = _decimal_text(F.col("metric"))
+    metric_text = decimal_text(F.col("metric"))
     body = F.concat_ws(
         "\n", F.lit("Monitoring notification"), F.concat(F.lit("Time: "), F.col("time").cast("string")),
         F.concat(F.lit("Host: "), "host"), F.concat(F.lit("Service: "), "service"),
@@ -580,3 +608,32 @@ SELECT host, resource, service, metric,
             THEN metric / sum(metric) OVER (PARTITION BY host, resource) * 100 END AS percent
 FROM r
 """
+
+
+def percent_of_total(latest: DataFrame) -> DataFrame:
+    """``latest`` (one row per host and service) with each reading as a percentage of its
+    resource's total on the host.  Null for the whole resource when a reading is null, the
+    total is not positive, or one of the three root-disk readings is missing."""
+    disk = F.col("service").isin(DISK_USED, DISK_FREE, DISK_RESERVED)
+    resource = F.when(disk, "disk").otherwise(F.split_part("service", F.lit("/"), F.lit(1)))
+    whole = Window.partitionBy("host", resource)
+    total = F.sum("metric").over(whole)
+    complete = (F.count("metric").over(whole) == F.count("*").over(whole)) & (~disk | (F.count("*").over(whole) == 3))
+    return latest.withColumn("percent", F.when(complete & (total > 0), F.col("metric") / total * 100))
+
+
+def is_resource_part() -> Column:
+    """True for readings that are parts of one whole: CPU states, memory, swap and root-disk bytes."""
+    return F.col("service").rlike(r"^(cpu|memory|swap)/percent-") | F.col("service").isin(DISK_USED, DISK_FREE, DISK_RESERVED)
+
+
+PERCENT_OF_TOTAL_SQL = """
+WITH l AS (
+  SELECT host, service, time, metric, CASE WHEN service LIKE 'df-%' THEN 'disk' ELSE split_part(service, '/', 1) END AS resource
+  FROM (SELECT *, row_number() OVER (PARTITION BY host, service ORDER BY time DESC, metric DESC NULLS LAST) AS k
+        FROM metric_events WHERE regexp_matches(service, '^(cpu|memory|swap)/percent-')
+           OR service IN ('df-root/df_complex-used', 'df-root/df_complex-free', 'df-root/df_complex-reserved')) WHERE k = 1),
+t AS (SELECT host, resource, sum(metric) AS total FROM l GROUP BY host, resource
+      HAVING count(metric) = count(*) AND sum(metric) > 0 AND (resource <> 'disk' OR count(*) = 3))
+SELECT l.host, l.service, l.time, l.metric, l.metric / t.total * 100 AS percent FROM l LEFT JOIN t USING (host, resource)
+"""

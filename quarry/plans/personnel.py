@@ -63,7 +63,7 @@ def top_salaries(spark: SparkSession, url: str, out_dir: str, k: int = 10000,
     return rows
 
 
-def create_top_table(spark: SparkSession, url: str, rows: DataFrame, target: str = "aces") -> None:
+def create_table(url: str, rows: DataFrame, target: str) -> None:
     """Create ``target`` from ``rows``; fails when the table already exists."""
     jdbc.write_jdbc(rows, url, target, mode="errorifexists")
 
@@ -83,6 +83,18 @@ def senior_engineer_status(spark: SparkSession, url: str, as_of: dt.date = dt.da
     return tenure_status(rows.filter(F.col("title") == F.lit(title)), "to_date", as_of)
 
 
+def departed_senior_engineers(spark: SparkSession, url: str, as_of: dt.date = dt.date(2000, 1, 1),
+                              title: str = "Senior Engineer", source: str = "titles", target: str = "left_table",
+                              view: str = "left_tempview") -> DataFrame:
+    """Save the Senior Engineers who left before ``as_of`` as database table ``target``
+    (replacing it) and offer the stored rows to SQL as ``view``."""
+    left = senior_engineer_status(spark, url, as_of, title, source).filter(F.col("status") == "left")
+    jdbc.write_jdbc(left, url, target, mode="overwrite")
+    stored = jdbc.read_jdbc(spark, url, table=target).select(*left.columns)
+    stored.createOrReplaceTempView(view)
+    return stored
+
+
 # ---------------------------------------------------------------- metadata
 
 def employees_describe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from quarry.functions.services import rewrite
 from quarry.operators import events as ev
-from quarry.plans.monitoring import EVENT_SCHEMA, PROCESS_SERIES
+from quarry.plans.monitoring import EVENT_SCHEMA, PROCESS_SERIES, is_resource_part, percent_of_total
 from quarry.plans.uploads import complete_jobs
 from quarry.streaming.tables import read_latest, write_version
 
@@ -72,6 +72,35 @@ def read_index(spark: SparkSession, index_dir: str) -> DataFrame:
     return latest.select(*ev.EVENT_COLUMNS)
 
 
+# ---------------------------------------------------------------- resource shares
+
+SHARE_SCHEMA = "host string, service string, time timestamp_ntz, metric double, percent double"
+
+
+def resource_share_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
+                          available_now: bool = True, files_per_batch: int = 1):
+    """Keep ``table_dir`` equal to each host's latest CPU, memory, swap and root-disk readings
+    with their percentage of the resource's total.  There is no watermark: a late reading
+    counts like any other.  The table has one row per series; a replayed batch rewrites
+    the same version."""
+    stream = (spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+              .parquet(source_dir).filter(is_resource_part()).select("host", "service", "time", "metric"))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        previous = read_latest(spark, table_dir, below=batch_id)
+        known = batch if previous is None else batch.unionByName(previous.drop("percent"))
+        latest = known.groupBy("host", "service").agg(F.max(F.struct("time", "metric")).alias("_r"))
+        write_version(percent_of_total(latest.select("host", "service", "_r.*")), table_dir, batch_id)
+
+    return _run(lambda: stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir),
+                available_now)
+
+
+def read_shares(spark: SparkSession, table_dir: str) -> DataFrame:
+    latest = read_latest(spark, table_dir)
+    return spark.createDataFrame([], SHARE_SCHEMA) if latest is None else latest
+
+
 # ---------------------------------------------------------------- hourly CPU check
 
 def window_threshold_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,

@@ -1,9 +1,11 @@
 """Expected values written by hand for rows that once came out wrong.  All rows are made up."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
-from quarry.operators import changes, joins, ranking
-from quarry.plans import monitoring
+from quarry.operators import changes, events, joins, ranking
+from quarry.plans import monitoring, notifications
 from quarry.sources import files
 
 
@@ -29,7 +31,7 @@ def test_metric_text_has_all_digits(spark):
     values = {0.12345678901234566: "0.12345678901234566", 1e30: "1" + "0" * 30, 1e-13: "0.0000000000001", -2.5e-7: "-0.00000025",
               12345678.9: "12345678.9", 5.0: "5"}
     rows = spark.createDataFrame([(v,) for v in values], "v double")
-    assert {r.v: r.t for r in rows.select("v", monitoring._decimal_text(F.col("v")).alias("t")).collect()} == values
+    assert {r.v: r.t for r in rows.select("v", monitoring.decimal_text(F.col("v")).alias("t")).collect()} == values
 
 
 def test_csv_keeps_padded_text(spark, scratch):
@@ -43,3 +45,27 @@ def test_broken_json_lines_give_nulls_and_are_reported(spark, scratch):
     rows = monitoring.read_events_json(spark, f"{scratch}/lines", f"{scratch}/reported").collect()
     assert sorted((r.host or "", r.metric or 0) for r in rows) == [("", 0), ("", 0), ("a", 1.5)]
     assert sorted(r.value for r in spark.read.text(f"{scratch}/reported").collect()) == ["", lines[1]]
+
+
+def test_incidents_cross_time_buckets(spark):
+    day = dt.datetime(2026, 3, 2)
+    states = [(0, "OK"), (5, "warning"), (900, "Critical"), (900, "ok"), (1000, "other"), (1900, "okay"), (1901, "ok"), (5000, "expired")]
+    rows = [(day + dt.timedelta(seconds=s), "h", "s", state, None, None, None, None) for s, state in states * 2]
+    table = spark.createDataFrame(rows, monitoring.EVENT_SCHEMA)
+    for seconds in (10, 600, 86400):
+        got = sorted((r.started_at, r.ended_at, r.duration_s, r.bad_moments, r.states) for r in events.incidents(table, seconds).collect())
+        assert got == [(day + dt.timedelta(seconds=5), day + dt.timedelta(seconds=1900), 1895.0, 2, ["critical", "warning"]),
+                       (day + dt.timedelta(seconds=5000), None, None, 1, ["expired"])]
+
+
+def test_many_alerts_end_in_one_message(spark):
+    hour = dt.datetime(2026, 3, 2, 10)
+    alerts = [("change", hour + dt.timedelta(minutes=i), "h", f"s{i}", None if i == 6 else "failure", 1.0, None) for i in range(7)]
+    readings = [(hour + dt.timedelta(minutes=m), "h", "memory/percent-used", None, v, None, None, None) for m, v in [(-5, 10.0), (3, 20.0), (60, 30.0)]]
+    got = notifications.notifications(
+        spark.createDataFrame(alerts, "kind string, time timestamp_ntz, host string, service string, state string, metric double, description string"),
+        spark.createDataFrame(readings, monitoring.EVENT_SCHEMA)).orderBy("number").collect()
+    assert [(r.number, r.n_events, r.memory_pct) for r in got] == [(1, 1, 10), (2, 1, 10), (3, 1, 10), (4, 1, 20), (5, 1, 20), (6, 2, 30)]
+    assert got[5].sent_at == hour + dt.timedelta(hours=1) and got[5].cpu_pct is None
+    assert got[5].subject == "Service s5, s6 is in state failure,  on host h" and got[5].chat_text.count("\n") == 3
+    assert "s5 | failure | 1" in got[5].body and "Memory %: 30" in got[5].body

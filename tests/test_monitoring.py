@@ -2,6 +2,7 @@ import pytest
 from oracle import assert_same_rows, duckdb_rows
 
 from quarry.plans import monitoring as m
+from quarry.plans import notifications
 
 CASES = [
     (m.metric_default_ttl, m.METRIC_DEFAULT_TTL_SQL),
@@ -28,6 +29,7 @@ CASES = [
     (m.host_context_report, m.HOST_CONTEXT_REPORT_SQL),
     (m.alert_host_context, m.ALERT_HOST_CONTEXT_SQL),
     (m.host_resource_shares, m.HOST_RESOURCE_SHARES_SQL),
+    (m.service_incidents, m.SERVICE_INCIDENTS_SQL),
 ]
 
 
@@ -35,3 +37,10 @@ CASES = [
 def test_matches_sql(spark, sf_dir, odd_dir, job, sql):
     assert assert_same_rows(job(spark, sf_dir), sql, sf_dir) > 0
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_notifications_match_sql(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    messages = notifications.alert_notifications(spark, data_dir).drop("body")
+    assert_same_rows(messages, notifications.ALERT_NOTIFICATIONS_SQL, data_dir)
