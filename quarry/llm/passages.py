@@ -1,7 +1,8 @@
 """Fuzzy passages that documents share, by collinear chaining of common word runs.
 
 1. Seeds are hashes of short runs of words, thinned out so that every longer common run
-   keeps at least one.  Each seed is joined with the first document that has it, so the
+   keeps at least one.  A stretch that repeats one word or short phrase over and over has one
+   seed for each length it reaches.  Each seed is joined with the first document that has it, so the
    number of matches grows with the text and not with the square of a seed's frequency.
 2. The matches of a document with one earlier document are chained: the best chain rises in
    both texts, and every step costs something for the words it skips.  A Fenwick tree over
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.runs import pieces, runs
 from quarry.llm.sizes import measured
-from quarry.llm.words import shingle_hashes, word_hashes
+from quarry.llm.words import mixed, shingle_hashes, word_hashes
 from quarry.session import ensure_checkpoint_dir
 from quarry.tables import load
 
@@ -36,25 +37,44 @@ SEED_WINDOW = 12         # one seed at least among so many neighbouring word run
 GAP_COST = 0.1           # per skipped word, in words of matched text
 LEAST_WORDS = 40         # of a passage
 LEAST_IDENTITY = 0.8     # share of a passage's words that are equal in both texts
-MARGIN = 32              # words that an alignment may reach beyond its chain
+MARGIN = LEAST_WORDS     # words that an alignment may reach beyond its chain
 BLOCK = 256              # words of an earlier document that travel together
 MISMATCH = -2            # against +1 for an equal word, when ends are extended
 
 
-def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes, places) of the runs with the smallest hash among SEED_WINDOW neighbours."""
+def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes, places, lengths) of the runs with the smallest hash among SEED_WINDOW neighbours.
+
+    Where the same run comes again and again, its first place stands for all.  If such a
+    stretch has LEAST_WORDS words it gets further seeds, for that length, twice that length
+    and so on, since the first document with the run may hold it once only.
+    """
     if len(words) < SEED_WORDS:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     found = shingle_hashes(words, SEED_WORDS)
     if len(found) <= SEED_WINDOW:
         place = np.array([int(found.argmin())])
     else:
         place = np.unique(np.arange(len(found) - SEED_WINDOW + 1) +
                           np.lib.stride_tricks.sliding_window_view(found, SEED_WINDOW).argmin(axis=1))
-        # Text that repeats itself has equal minima side by side: one of them will do.
-        again = (np.diff(place, prepend=-SEED_WINDOW) < SEED_WINDOW) & (found[place] == np.append(~found[place[0]], found[place][:-1]))
-        place = place[~again]
-    return found[place], place
+    again = (np.diff(place, prepend=-SEED_WINDOW) < SEED_WINDOW) & (found[place] == np.append(~found[place[0]], found[place][:-1]))
+    first = np.flatnonzero(~again)
+    last = place[np.append(first[1:], len(place)) - 1]
+    extent = last - place[first] + SEED_WORDS
+    for i in np.flatnonzero((last > place[first]) & (extent + 3 * SEED_WINDOW >= LEAST_WORDS)).tolist():
+        start, period = place[first[i]], place[first[i] + 1] - place[first[i]]
+        stop = last[i] + SEED_WORDS + SEED_WINDOW + period
+        ahead = words[start + period:stop]
+        extent[i] = period + int(np.append(words[start:start + len(ahead)] == ahead, False).argmin())
+    place = place[first]
+    hashes, places, lengths = [found[place]], [place], [np.full(len(place), SEED_WORDS)]
+    length = LEAST_WORDS
+    while (long := extent >= length).any():
+        hashes.append(mixed(found[place[long]] + np.uint64(length), 0xA0761D6478BD642F))
+        places.append(place[long])
+        lengths.append(np.full(int(long.sum()), length))
+        length *= 2
+    return np.concatenate(hashes), np.concatenate(places), np.concatenate(lengths)
 
 
 def chain(here: np.ndarray, there: np.ndarray) -> list[np.ndarray]:
@@ -98,12 +118,12 @@ def chain(here: np.ndarray, there: np.ndarray) -> list[np.ndarray]:
     return chains
 
 
-def align(here: np.ndarray, there: np.ndarray, anchors: list[tuple[int, int, int]]) -> tuple[int, int, int]:
+def align(here: np.ndarray, there: np.ndarray, anchors: list[tuple[int, int, int]], margin: int = MARGIN) -> tuple[int, int, int]:
     """(start, stop, equal words) of the passage in ``here``.
 
     ``anchors`` are (start, stop, shift): stretches of ``here`` that the chain matches with
     ``there`` at that shift.  Between two stretches the alignment changes its shift where
-    that leaves most words equal.
+    that leaves most words equal.  ``margin`` bounds how far the end may move.
     """
     def equal(start: int, stop: int, shift: int) -> np.ndarray:
         result = np.zeros(max(0, stop - start), bool)
@@ -118,7 +138,7 @@ def align(here: np.ndarray, there: np.ndarray, anchors: list[tuple[int, int, int
 
     start, stop = anchors[0][0], anchors[-1][1]
     left = equal(max(0, start - MARGIN), start, anchors[0][2])[::-1]
-    right = equal(stop, min(len(here), stop + MARGIN), anchors[-1][2])
+    right = equal(stop, min(len(here), stop + margin), anchors[-1][2])
     more_left, more_right = reach(left), reach(right)
     same = int(left[:more_left].sum() + right[:more_right].sum())
     for number, (begin, end, shift) in enumerate(anchors):
@@ -130,49 +150,53 @@ def align(here: np.ndarray, there: np.ndarray, anchors: list[tuple[int, int, int
     return start - more_left, stop + more_right, same
 
 
-def _stretches(here: np.ndarray, there: np.ndarray) -> list[dict[str, int]]:
+def _stretches(here: np.ndarray, there: np.ndarray, lengths: np.ndarray) -> list[dict[str, int]]:
     """A chain's matches as stretches of equal shift that do not overlap."""
     found: list[dict[str, int]] = []
-    for place, shift in zip(here.tolist(), (there - here).tolist(), strict=True):
+    for place, shift, stop in zip(here.tolist(), (there - here).tolist(), (here + lengths).tolist(), strict=True):
         if found and found[-1]["shift"] == shift:
-            found[-1]["stop"] = place + SEED_WORDS
-        elif not found or place + SEED_WORDS > found[-1]["stop"]:
-            found.append({"start": max(place, found[-1]["stop"]) if found else place, "stop": place + SEED_WORDS, "shift": shift})
+            found[-1]["stop"] = max(stop, found[-1]["stop"])
+        elif not found or stop > found[-1]["stop"]:
+            found.append({"start": max(place, found[-1]["stop"]) if found else place, "stop": stop, "shift": shift})
     return found
 
 
 def _chains(docs: DataFrame) -> DataFrame:
-    """(id, earlier, start, stop, anchors) for every chain that may become a passage."""
+    """(id, earlier, start, stop, margin, anchors) for every chain that may become a passage."""
     def planted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             found = [seeds(word_hashes(text or b"")[0]) for text in batch.column(1).cast(pa.binary()).to_pylist()]
-            sizes = [len(places) for _, places in found]
+            sizes = [len(places) for _, places, _ in found]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([h for h, _ in found]).astype(np.int64)), pa.array(np.repeat(batch.column(0).to_numpy(), sizes)),
-                 pa.array(np.concatenate([p for _, p in found]).astype(np.int32))], ["seed", "id", "place"])
+                [pa.array(np.concatenate([h for h, _, _ in found]).astype(np.int64)), pa.array(np.repeat(batch.column(0).to_numpy(), sizes)),
+                 pa.array(np.concatenate([p for _, p, _ in found]).astype(np.int32)),
+                 pa.array(np.concatenate([n for _, _, n in found]).astype(np.int32))], ["seed", "id", "place", "length"])
 
     def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("id", pa.int64()), ("earlier", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()),
+        schema = pa.schema([("id", pa.int64()), ("earlier", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()), ("margin", pa.int32()),
                             ("anchors", pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("shift", pa.int32())])))])
         rows = []
         for group in runs(batches, keys=2):
-            here, there = group.column(2).to_numpy(), group.column(3).to_numpy()
+            here, there, lengths = (group.column(i).to_numpy() for i in (2, 3, 4))
+            longest = np.append((np.diff(here) != 0) | (np.diff(there) != 0), True)      # of the matches at one pair of places
+            here, there, lengths = here[longest], there[longest], lengths[longest]
             for found in chain(here, there):
-                anchors = _stretches(here[found], there[found])
+                anchors = _stretches(here[found], there[found], lengths[found])
                 if anchors[-1]["stop"] - anchors[0]["start"] + 2 * MARGIN >= LEAST_WORDS:
                     rows.append({"id": group.column(0)[0].as_py(), "earlier": group.column(1)[0].as_py(),
-                                 "start": anchors[0]["start"], "stop": anchors[-1]["stop"], "anchors": anchors})
+                                 "start": anchors[0]["start"], "stop": anchors[-1]["stop"], "margin": max(MARGIN, int(lengths[found[-1]])),
+                                 "anchors": anchors})
             if len(rows) >= 1000:
                 yield pa.RecordBatch.from_pylist(rows, schema)
                 rows = []
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    found = docs.mapInArrow(planted, "seed long, id long, place int")
+    found = docs.mapInArrow(planted, "seed long, id long, place int, length int")
     firsts = (found.groupBy("seed").agg(F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("last"))
               .where(F.col("last") > F.col("first.id")).select("seed", F.col("first.id").alias("earlier"), F.col("first.place").alias("there")))
-    matches = found.join(firsts, "seed").where(F.col("id") > F.col("earlier")).select("id", "earlier", F.col("place").alias("here"), "there")
-    return (matches.repartition("id").sortWithinPartitions("id", "earlier", "here", "there")
-            .mapInArrow(chained, "id long, earlier long, start int, stop int, anchors array<struct<start:int,stop:int,shift:int>>"))
+    matches = found.join(firsts, "seed").where(F.col("id") > F.col("earlier")).select("id", "earlier", F.col("place").alias("here"), "there", "length")
+    return (matches.repartition("id").sortWithinPartitions("id", "earlier", "here", "there", "length")
+            .mapInArrow(chained, "id long, earlier long, start int, stop int, margin int, anchors array<struct<start:int,stop:int,shift:int>>"))
 
 
 def _with_earlier_words(chains: DataFrame, docs: DataFrame) -> DataFrame:
@@ -191,12 +215,12 @@ def _with_earlier_words(chains: DataFrame, docs: DataFrame) -> DataFrame:
 
     first, last = F.col("anchors")[0], F.element_at("anchors", -1)
     low = F.greatest(F.lit(0), F.floor((first.start + first["shift"] - MARGIN) / BLOCK)).cast("int")
-    high = F.floor((last.stop + last["shift"] + MARGIN) / BLOCK).cast("int")
+    high = F.floor((last.stop + last["shift"] + F.col("margin")) / BLOCK).cast("int")
     touched = chains.withColumn("block", F.explode(F.sequence(low, high)))
     needed = measured(touched.select("earlier").distinct())
     blocks = docs.select(F.col("id").alias("earlier"), "text").join(needed, "earlier").mapInArrow(cut, "earlier long, block int, words binary")
     # One chain's blocks: at most as long as the chain.
-    return (touched.join(blocks, ["earlier", "block"]).groupBy("id", "earlier", "start", "stop", "anchors")
+    return (touched.join(blocks, ["earlier", "block"]).groupBy("id", "earlier", "start", "stop", "margin", "anchors")
             .agg(F.sort_array(F.collect_list(F.struct("block", "words"))).alias("blocks")))
 
 
@@ -211,7 +235,7 @@ def find_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     chains = _chains(plain).checkpoint()
     # All chains of one document: together about as long as its text.
     own = _with_earlier_words(chains, plain).groupBy("id").agg(
-        F.sort_array(F.collect_list(F.struct("start", "earlier", "anchors", "blocks"))).alias("chains"))
+        F.sort_array(F.collect_list(F.struct("start", "earlier", "margin", "anchors", "blocks"))).alias("chains"))
     texts = plain.join(measured(chains.select("id").distinct()), "id")
     kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64()), ("n_words", pa.int32()), ("identity", pa.float64()), ("first_doc_id", pa.int64())]))
 
@@ -221,7 +245,7 @@ def find_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         for row in found:
             offset = row["blocks"][0]["block"] * BLOCK
             there = np.frombuffer(b"".join(block["words"] for block in row["blocks"]), np.uint32)
-            start, stop, same = align(words, there, [(a["start"], a["stop"], a["shift"] - offset) for a in row["anchors"]])
+            start, stop, same = align(words, there, [(a["start"], a["stop"], a["shift"] - offset) for a in row["anchors"]], row["margin"])
             if stop - start >= LEAST_WORDS and same >= LEAST_IDENTITY * (stop - start):
                 yield {"start": int(starts[start]), "stop": int(ends[stop - 1]), "n_words": stop - start,
                        "identity": same / (stop - start), "first_doc_id": row["earlier"]}

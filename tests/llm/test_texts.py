@@ -93,6 +93,19 @@ def test_passages_are_found_and_cut_after_their_first_document(docs, texts):
     assert cut[6] == texts[6] and cut[7] == "" and len(cut[9].split()) < 125 and cut[0] is None
 
 
+def test_passages_that_repeat_themselves(spark):
+    # The first document has each phrase for a few words only; the second has the long stretches first.
+    phrases = ["again", "on and on", "one two three four five six seven", " ".join(f"w{i}" for i in range(13))]
+    rows = [(0, " ".join(" ".join((p.split() * 12)[:15]) for p in phrases))]
+    for number, phrase in enumerate(phrases):
+        words = (phrase.split() * 300)[:300]
+        rows += [(10 * number + 1, prose(number + 20, 50) + " " + " ".join(words)),
+                 (10 * number + 2, " ".join(words[:230]) + " " + prose(number + 40, 50)), (10 * number + 3, " ".join(words[:45]))]
+    cut = {r.doc_id: len(r.text.split()) for r in passages.remove_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for number in range(len(phrases)):
+        assert cut[10 * number + 1] == 350 and cut[10 * number + 2] <= 53 and cut[10 * number + 3] <= 3, (number, cut)
+
+
 def test_round_trip_equals_the_library(docs, texts):
     path = bpe.default_vocabulary()
     ranks = {token: rank for rank, token in bpe.merge_replay(path).tokens.items()}
