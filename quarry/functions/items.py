@@ -14,14 +14,17 @@ from pyspark.sql import types as T
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 ITEM_VALUE = "struct<S:string,N:string,NULL:boolean>"
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
-_TIMES = (T.TimestampType, T.TimestampNTZType)
 
 
 def _tagged(name: str, dtype: T.DataType) -> Column:
     c = F.col(name)
     if isinstance(dtype, _NUMERIC):
         s, n = F.lit(None).cast("string"), c.cast("string")
-    elif isinstance(dtype, _TIMES):
+    elif isinstance(dtype, T.TimestampNTZType):  # date_format would read it in the session's time zone
+        text = c.cast("string")
+        s = F.concat(F.translate(F.substring(text, 1, 19), " ", "T"), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
+        n = F.lit(None).cast("string")
+    elif isinstance(dtype, T.TimestampType):
         s, n = F.date_format(c, ISO_MICROS), F.lit(None).cast("string")
     elif isinstance(dtype, T.DateType):
         s, n = c.cast("string"), F.lit(None).cast("string")
@@ -42,7 +45,7 @@ def _untagged(item: Column, field: T.StructField) -> Column:
     v = item.getItem(field.name)
     dtype = field.dataType
     if isinstance(dtype, T.TimestampNTZType):
-        return F.try_to_timestamp(v["S"], F.lit(ISO_MICROS)).cast("timestamp_ntz")
+        return v["S"].try_cast("timestamp_ntz")
     if isinstance(dtype, T.TimestampType):
         return F.try_to_timestamp(v["S"], F.lit(ISO_MICROS))
     if isinstance(dtype, T.BooleanType):

@@ -33,10 +33,10 @@ def strict_date(c: Column | str, fmt: str) -> Column:
     return F.when(c.rlike(shape), parsed) if shape else parsed
 
 
-def strict_timestamp_ntz(text: Column, fmt: str, shape: str) -> Column:
-    """Zone-less timestamp from text matching ``shape`` and ``fmt``; else null."""
-    parsed = F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
-    return F.when(text.rlike(shape), parsed)
+def strict_timestamp_ntz(text: Column, shape: str, iso: str = "$1-$2-$3 $4:$5:00") -> Column:
+    """Zone-less timestamp from text matching ``shape``, whose groups fill the places in
+    ``iso``; else null.  No session time zone takes part, so every clock time is kept."""
+    return F.when(text.rlike(shape), F.regexp_replace(text, shape, iso).try_cast("timestamp_ntz"))
 
 
 def decimal_number(c: Column | str, trim: bool = True) -> Column:

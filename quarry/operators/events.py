@@ -145,9 +145,9 @@ def incidents(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -
 def state_changes(events: DataFrame, initial: str = "ok",
                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Events whose state differs from the previous event of the series (the first
-    compares with ``initial``).  Identical rows are one event; null equals only null."""
-    distinct = events.select(*EVENT_COLUMNS).distinct()
-    with_prev = previous_in_series(distinct, SERIES, "time", EVENT_ORDER,
+    compares with ``initial``).  Null equals only null.  Identical rows follow each other,
+    so a repeat never differs from the row before it and they count as one event."""
+    with_prev = previous_in_series(events.select(*EVENT_COLUMNS), SERIES, "time", EVENT_ORDER,
                                    F.struct(F.col("state").alias("s")), "_prev", bucket_seconds)
     prev_state = F.when(F.col("_prev").isNull(), F.lit(initial)).otherwise(F.col("_prev.s"))
     return with_prev.filter(~F.col("state").eqNullSafe(prev_state)).select(*EVENT_COLUMNS)
@@ -202,9 +202,8 @@ def window_points(events: DataFrame, window_seconds: int, points: Sequence[str],
     least p*n values <= v (n non-null values, repeats counted), i.e. the value at
     rank ceil(p*n).
 
-    Exact and distributed: a window's values are range-partitioned and the ranks
-    are located through per-partition offsets, so one busy window is spread over
-    many tasks instead of forming one window partition."""
+    Exact and distributed: equal values are counted first and the ranks are found over
+    those counts, so neither a busy window nor a frequent value fills one task."""
     vals = events.select(bucket_start("time", window_seconds).alias("window_start"), "metric")
     ranks = [(f"{label_prefix} {p}", _rank_for(p, F.col("_n"))) for p in points]
     picked = values_at_ranks(vals, ["window_start"], "metric", ranks)

@@ -94,30 +94,29 @@ def values_at_ranks(df: DataFrame, groups: Sequence[str], value: str, ranks: Seq
     giving a 1-based rank; the result has one row (groups..., label, value) per
     group and label, holding the value at that rank in ascending order.
 
-    Rows are range-partitioned on (groups, value), so a large group spans many
-    partitions, and sorted within them.  A table of one row per (group,
-    partition) gives each partition's offset within its group; the wanted ranks
-    become (partition, position) pairs, and only those rows are picked out.
+    Equal values are counted before anything moves, so a value that fills most of a
+    group is one row.  The counts are range-partitioned on (groups, value): a group with
+    many values spans many partitions.  A table of one row per (group, partition) tells
+    how many rows come before each partition, and a running count within the partition
+    finds the value at each rank.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*groups, value]
     ensure_checkpoint_dir(spark)
-    ordered = (df.select(*keys).where(F.col(value).isNotNull())
-               .repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
-               .checkpoint(eager=True))
-    tagged = (ordered.withColumn("_pid", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()
-                          - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
-    cells = tagged.groupBy(*groups, "_pid").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
+    counted = (df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
+               .repartitionByRange(n_parts, *keys).checkpoint(eager=True)
+               .withColumn("_pid", F.spark_partition_id()))
     by_group = Window.partitionBy(*groups)
-    cells = (cells.withColumn("_off", F.coalesce(F.sum("_cnt").over(
+    cells = (counted.groupBy(*groups, "_pid").agg(F.sum("_c").alias("_cnt"))
+             .withColumn("_off", F.coalesce(F.sum("_cnt").over(
                  by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
              .withColumn("_n", F.sum("_cnt").over(by_group)))
     wanted = F.array(*[F.struct(F.lit(label).alias("label"), rank.cast("bigint").alias("r")) for label, rank in ranks])
-    targets = (cells.select(*groups, "_pid", "_first", "_off", "_cnt", F.explode(wanted).alias("_w"))
-               .where((F.col("_w.r") > F.col("_off")) & (F.col("_w.r") <= F.col("_off") + F.col("_cnt")))
-               .select(*groups, "_pid", (F.col("_first") + F.col("_w.r") - F.col("_off") - 1).alias("_pos"),
-                       F.col("_w.label").alias("label")))
-    picked = tagged.join(targets, [*groups, "_pid", "_pos"])
-    return picked.select(*groups, "label", value)
+    targets = (cells.select(*groups, "_pid", "_off", "_cnt", F.explode(wanted).alias("_w"))
+               .select(*groups, "_pid", "_cnt", (F.col("_w.r") - F.col("_off")).alias("_pos"), F.col("_w.label").alias("label"))
+               .where(F.col("_pos").between(1, F.col("_cnt"))))
+    upto = F.sum("_c").over(Window.partitionBy(*groups, "_pid").orderBy(value))
+    return (counted.withColumn("_upto", upto).join(targets, [*groups, "_pid"])
+            .where((F.col("_pos") <= F.col("_upto")) & (F.col("_pos") > F.col("_upto") - F.col("_c")))
+            .select(*groups, "label", value))

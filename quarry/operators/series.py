@@ -2,14 +2,14 @@
 
 A window ``partitionBy(series)`` puts a whole series in one task; a hot series
 can hold a large share of all events.  These helpers cut time into
-epoch-aligned buckets: the window runs per (series, bucket), and the neighbour
-across a bucket edge comes from a table of one row per (series, bucket) whose
-window is bounded by the number of buckets, not by the number of events.
+epoch-aligned buckets and look for neighbours per (series, bucket).  Only the first and
+last row of each bucket go into a window over the series, to find their neighbours across
+bucket edges.  Both steps read one shuffle of the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,35 +22,32 @@ from quarry.functions.parsing import bucket_index
 DEFAULT_BUCKET_SECONDS = 600
 
 
+def _neighbour(df: DataFrame, keys: Sequence[str], time: str, order: Sequence[str], value: Column, alias: str,
+               near: Callable[[str], Column], far: Callable[[str], Column], bucket_seconds: int) -> DataFrame:
+    """Add ``value`` of the row that ``near`` (``F.lag`` or ``F.lead``) finds; ``far`` is the other one."""
+    ascending = [F.col(c).asc_nulls_first() for c in order]
+    in_bucket = Window.partitionBy(*keys, "_b").orderBy(*ascending)
+    in_series = Window.partitionBy(*keys).orderBy(F.col("_b").asc_nulls_first(), *ascending)
+    # The value is wrapped, so that a null value differs from a missing neighbour.
+    placed = (df.withColumn("_b", bucket_index(time, bucket_seconds)).withColumn("_v", F.struct(value.alias("v")))
+              .withColumn("_near", near("_v").over(in_bucket)).withColumn("_far", far("_v").over(in_bucket)))
+    inside = F.col("_near").isNotNull() & F.col("_far").isNotNull()
+    edges = placed.filter(~inside).withColumn("_near", F.coalesce("_near", near("_v").over(in_series)))
+    return (placed.filter(inside).unionByName(edges).withColumn(alias, F.col("_near.v"))
+            .drop("_b", "_v", "_near", "_far"))
+
+
 def previous_in_series(df: DataFrame, keys: Sequence[str], time: str, order: Sequence[str],
                        value: Column, alias: str = "previous",
                        bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Add ``alias``: ``value`` of the previous row of the series, ordered by the
     ``order`` columns ascending with nulls first (null for the first row).
-    ``order`` must start with ``time`` and be a total order within the series."""
-    keys = list(keys)
-    order_struct = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)])
-    tagged = df.withColumn("_b", bucket_index(time, bucket_seconds)).withColumn(
-        "_cell", F.struct(order_struct.alias("o"), value.alias("v")))
-    in_bucket = Window.partitionBy(*keys, "_b").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    tagged = tagged.withColumn("_prev", F.lag("_cell").over(in_bucket))
-    lasts = tagged.groupBy(*keys, "_b").agg(F.max("_cell").alias("_last"))
-    carried = lasts.withColumn("_prev_bucket", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_b"))
-                               ).drop("_last")
-    joined = tagged.join(carried, [*keys, "_b"])
-    return joined.withColumn(alias, F.coalesce(F.col("_prev"), F.col("_prev_bucket")).getField("v")).drop(
-        "_b", "_cell", "_prev", "_prev_bucket")
+    ``order`` must start with ``time``; rows that tie in it should have equal values."""
+    return _neighbour(df, keys, time, order, value, alias, F.lag, F.lead, bucket_seconds)
 
 
 def next_time_in_series(df: DataFrame, keys: Sequence[str], time: str, alias: str = "next_time",
                         bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Add ``alias``: the next strictly later ``time`` of the series (null for the
     last).  Rows must be distinct on (keys, time)."""
-    keys = list(keys)
-    tagged = df.withColumn("_b", bucket_index(time, bucket_seconds))
-    tagged = tagged.withColumn("_next", F.lead(time).over(Window.partitionBy(*keys, "_b").orderBy(time)))
-    firsts = tagged.groupBy(*keys, "_b").agg(F.min(time).alias("_first"))
-    carried = firsts.withColumn("_next_bucket", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_b"))
-                                ).drop("_first")
-    joined = tagged.join(carried, [*keys, "_b"])
-    return joined.withColumn(alias, F.coalesce("_next", "_next_bucket")).drop("_b", "_next", "_next_bucket")
+    return _neighbour(df, keys, time, [time], F.col(time), alias, F.lead, F.lag, bucket_seconds)

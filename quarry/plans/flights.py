@@ -82,7 +82,13 @@ FLIGHT_FORMAT_EXPORTS_SQL = "SELECT date, delay, distance, origin, destination F
 
 def departure(date: str, year: int):
     """Timestamp of a yearless MMddHHmm stamp in ``year``; invalid stamps give null."""
-    return strict_timestamp_ntz(F.concat(F.lit(str(year)), F.col(date)), "yyyyMMddHHmm", r"^[0-9]{12}$")
+    return strict_timestamp_ntz(F.concat(F.lit(str(year)), F.col(date)), r"^([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})$")
+
+
+def clock_text(ts: str):
+    """A zone-less timestamp as ``MM-dd hh:mm a``, read off its own clock."""
+    parts = [F.month(ts), F.day(ts), (F.hour(ts) + 11) % 12 + 1, F.minute(ts), F.when(F.hour(ts) < 12, "AM").otherwise("PM")]
+    return F.when(F.col(ts).isNotNull(), F.format_string("%02d-%02d %02d:%02d %s", *parts))
 
 
 def hub_departures_extract(spark: SparkSession, data_dir: str, origin: str = "QHB", year: int = 2015,
@@ -91,7 +97,7 @@ def hub_departures_extract(spark: SparkSession, data_dir: str, origin: str = "QH
     ``MM-dd hh:mm a``; written as Parquet (replacing earlier output) and read back."""
     flights = load(spark, data_dir, "flight_delays").filter(F.col("origin") == F.lit(origin))
     extract = (flights.withColumn("departure", departure("date", year))
-               .select("departure", F.date_format("departure", "MM-dd hh:mm a").alias("formatted_date"),
+               .select("departure", clock_text("departure").alias("formatted_date"),
                        "delay", "distance", "origin", "destination"))
     path = files.write(extract, out_dir or work_dir(spark, "hub_departures"))
     return spark.read.parquet(path)

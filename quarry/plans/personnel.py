@@ -38,7 +38,7 @@ def _q(identifier: str) -> str:
 
 
 def employees_table_read(spark: SparkSession, url: str, table: str = "employees",
-                         partitions: int = 8, show_schema: bool = True) -> DataFrame:
+                         partitions: int | None = None, show_schema: bool = True) -> DataFrame:
     """The whole employees table over JDBC, split into ranges of emp_no."""
     df = jdbc.read_jdbc(spark, url, table=table, partition_column="emp_no", num_partitions=partitions)
     df = df.select(F.col("emp_no").cast("bigint").alias("emp_no"), F.col("birth_date").cast("date").alias("birth_date"),

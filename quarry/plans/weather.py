@@ -116,8 +116,9 @@ WEATHER_MONTHLY_MEAN_VALID_SQL = _MONTHLY.format(
 
 
 def weather_first_year_months(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The monthly means of the lowest year, by month; written as headed CSV."""
-    means = monthly_mean(observations(spark, data_dir))
+    """The monthly means of the lowest year, by month; written as headed CSV.  The means of
+    all years are stored first, since finding the year and its rows both read them."""
+    means = spark.read.parquet(files.write(monthly_mean(observations(spark, data_dir)), work_dir(spark, "weather_means")))
     first = means.agg(F.min("Year").alias("Year"))  # a single row
     rows = means.join(F.broadcast(first), "Year").select("Year", "Month", "AverageTemperature").orderBy("Month")
     files.write(rows, out_dir or work_dir(spark, "weather_first_year"), "csv", header=True)

@@ -4,8 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from quarry.functions import items
 from quarry.operators import changes, events, joins, ranking
-from quarry.plans import monitoring, notifications
+from quarry.plans import flights, monitoring, notifications
 from quarry.sources import files
 
 
@@ -69,3 +70,20 @@ def test_many_alerts_end_in_one_message(spark):
     assert got[5].sent_at == hour + dt.timedelta(hours=1) and got[5].cpu_pct is None
     assert got[5].subject == "Service s5, s6 is in state failure,  on host h" and got[5].chat_text.count("\n") == 3
     assert "s5 | failure | 1" in got[5].body and "Memory %: 30" in got[5].body
+
+
+def test_clock_times_that_a_zone_skips(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")     # has no 02:30 on 8 March 2015
+    try:
+        stamps = spark.createDataFrame([("03080230",), ("03081200",), ("02300000",), ("x",)], "date string")
+        times = stamps.select(flights.departure("date", 2015).alias("at"))
+        texts = times.select(F.col("at").cast("string"), flights.clock_text("at").alias("text"))
+        assert [tuple(r) for r in texts.collect()] == [("2015-03-08 02:30:00", "03-08 02:30 AM"), ("2015-03-08 12:00:00", "03-08 12:00 PM"),
+                                                       (None, None), (None, None)]
+        packed = items.to_items(times)
+        assert "2015-03-08T02:30:00.000000" in packed.first().item
+        back = items.from_items(packed, times.schema).select(F.col("at").cast("string"))
+        assert [r[0] for r in back.collect()] == ["2015-03-08 02:30:00", "2015-03-08 12:00:00", None, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -139,7 +139,7 @@ def test_first_containing_brute_force(spark):
         spark.createDataFrame(needles, "n string"), "n", spark.createDataFrame(texts, "t string, key string"),
         "t", "key", ["key"]).collect()}
     for (n,) in needles:
-        if not n:
+        if n is None:
             continue
         hits = sorted(k for t, k in texts if n in t)
         assert got.get(n) == (hits[0] if hits else None)

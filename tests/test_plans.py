@@ -63,3 +63,12 @@ def test_detects_unpartitioned_window(spark):
     df = spark.range(10).withColumn("g", F.col("id") % 2)
     assert _unpartitioned_windows(_plan(df.withColumn("x", F.sum("id").over(Window.orderBy("id")))))
     assert not _unpartitioned_windows(_plan(df.withColumn("x", F.sum("id").over(Window.partitionBy("g").orderBy("id")))))
+
+
+@pytest.mark.parametrize("job,most", [(monitoring.metric_state_changes, 2), (monitoring.metric_expirations, 3)])
+def test_series_neighbours_share_a_shuffle(spark, sf_dir, job, most):
+    result = job(spark, sf_dir)
+    result.collect()
+    final = _plan(result).split("== Initial Plan ==")[0]
+    shuffles = [line for line in final.splitlines() if "Exchange hashpartitioning" in line and "Reused" not in line]
+    assert len(shuffles) <= most and "ReusedExchange" in final, final
