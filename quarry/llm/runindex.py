@@ -215,6 +215,10 @@ def repeated_ranges(docs: DataFrame, length: int = 200) -> DataFrame:
 
         held, size = [], 0
         for group in runs(batches, keys=2, least=2):           # whole groups, many to an index
+            # Blocks of one anchor share segments, and a segment must not meet its own copy.
+            if held and held[-1].column(0)[0] == group.column(0)[0]:
+                yield indexed(held)
+                held, size = [], 0
             held.append(group)
             size += group.column(3).nbytes
             if size >= INDEXED:

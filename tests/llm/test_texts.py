@@ -85,6 +85,15 @@ def test_repeated_strings_equal_brute_force(docs, texts, length):
         assert bytes(row.kept) == bytes(b for j, b in enumerate(text) if j not in covered)
 
 
+def test_strings_around_a_common_line_are_no_repeats(spark, monkeypatch):
+    monkeypatch.setattr(runindex, "INDEXED", 2000)                                # the line's segments fill several blocks
+    line, shared = prose(6, 30)[:84], prose(7, 60)
+    rows = [(i, f"{prose(100 + i, 40)} {line} {shared if i in (3, 30) else prose(200 + i, 40)}") for i in range(80)]
+    cut = runindex.remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string"), 100).collect()
+    left = {r.doc_id: [rows[r.doc_id][1][s.start:s.stop].strip() for s in r.spans] for r in cut}
+    assert left == {i: [f"{line} {shared}"] if i in (3, 30) else [] for i in range(80)}
+
+
 def test_passages_are_found_and_cut_after_their_first_document(docs, texts):
     found = {r.doc_id: r.passages for r in passages.find_passages(docs).collect()}
     assert {7, 8, 9} == set(found)
