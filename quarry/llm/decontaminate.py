@@ -25,20 +25,20 @@ LEAST_SHARE = 0.6            # of an item's windows that a document must hold
 LEAST_CONSISTENT = 0.8       # of an item's slots that are filled as the item repeats them
 UNITS = "km|cm|mm|m|kg|mg|g|lb|lbs|oz|l|ml|h|hours?|min|minutes?|s|seconds?|days?|weeks?|months?|years?|miles?|meters?|feet|inches|dollars?|euros?|cents?|percent"
 SIGNS = ".,;:!?\"'()[]{}|#$%&*<>=_“”„«»…"
+VALUE = "\x01"               # before what a placeholder replaces; taken out of the text first
 
 
 def template_words(text: Column, keep_values: bool = False) -> Column:
     """The words of a text with placeholders ``§n`` (name), ``§d`` (number) and ``§u`` (unit).
 
-    With ``keep_values`` each placeholder carries what it replaces, as in ``§n=anna``.
+    With ``keep_values`` each placeholder carries what it replaces, after VALUE.
     """
-    value = "=$2" if keep_values else ""
-    named = F.regexp_replace(text, r"([\p{L}\p{N},;:]\s)(\p{Lu}\p{Ll}+)", f"$1§n{value}")
+    value = f"{VALUE}$2" if keep_values else ""
+    named = F.regexp_replace(F.translate(text, VALUE, " "), r"([\p{L}\p{N},;:]\s)(\p{Lu}\p{Ll}+)", f"$1§n{value}")
     blanks = "\n\t\r "
-    signs = SIGNS.replace("=", "") if keep_values else SIGNS
-    plain = F.translate(F.lower(named), blanks + signs, " " * len(blanks))
-    value = "=$1" if keep_values else ""
-    numbered = F.regexp_replace(plain, r"(?<![\p{L}\d=])(\d+)", f"§d{value} ")
+    plain = F.translate(F.lower(named), blanks + SIGNS, " " * len(blanks + SIGNS))
+    value = f"{VALUE}$1" if keep_values else ""
+    numbered = F.regexp_replace(plain, r"(?<![\p{L}\d])(\d+)", f"§d{value} ")
     measured_units = F.regexp_replace(numbered, rf"(§d\S* +)({UNITS})(?= |$)", f"$1§u{value.replace('1', '2')}")
     return F.filter(F.split(measured_units, " "), lambda word: word != "")
 

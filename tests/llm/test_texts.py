@@ -152,6 +152,17 @@ def test_benchmark_items_with_other_names_and_numbers(spark):
     assert found == {(1, 1), (2, 1), (7, 4)}     # in document 3 one name became two
 
 
+def found_items(spark, item, texts):
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id for r in decontaminate.find_items(docs, items).collect()}
+
+
+def test_benchmark_items_after_equals_signs(spark):
+    item = "The path is 3 km long and the road beside it is 5 km long, so how far is it around both?"
+    assert found_items(spark, item, ["Let x = y. " + item, "==== \n a = b = c \n" + item]) == {0, 1}
+
+
 def test_classifiers_on_held_out_texts(spark):
     rude = ["nitwit", "blockhead", "numbskull"]
     def text(i):
