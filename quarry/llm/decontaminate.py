@@ -3,7 +3,8 @@
 Texts are turned into templates: numbers, units after numbers, and names (capitalised
 words inside a sentence) become typed placeholders.  Every window of template words is
 hashed and joined with the windows of the benchmark items.  An item counts as found in a
-document when most of its windows are there and its slots are filled consistently: where
+document when most of its windows are there and, at one of the places where it stands, its
+slots are filled consistently: where
 the item repeats a name or number, the document repeats the one that stands in for it.
 Everything runs as DataFrame expressions.
 
@@ -78,24 +79,27 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     item_windows = keyed(known, "item_id", "item_place", F.col("length"))
     sizes = item_windows.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_windows"))
     doc_windows = keyed(docs.select("doc_id", template_words(F.col("text")).alias("words")), "doc_id", "doc_place")
-    shared = doc_windows.join(measured(item_windows), "window").groupBy("doc_id", "item_id", "item_place").agg(
-        F.min("doc_place").alias("doc_place"))
-    # One row per document and item: how much of the item is there, and where its words stand.
-    found = (shared.groupBy("doc_id", "item_id")
-             .agg(F.count(F.lit(1)).alias("n"), F.mode(F.col("doc_place") - F.col("item_place")).alias("shift"))
-             .join(sizes, "item_id").withColumn("share", F.col("n") / F.col("n_windows"))
-             .where(F.col("share") >= LEAST_SHARE).select("doc_id", "item_id", "shift", "share"))
-    found = measured(found)
+    shared = (doc_windows.join(measured(item_windows), "window")
+              .select("doc_id", "item_id", "item_place", (F.col("doc_place") - F.col("item_place")).alias("shift")).distinct().checkpoint())
+    # How much of the item is in the document, and every place where enough of it stands.
+    found = measured(shared.select("doc_id", "item_id", "item_place").distinct().groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("n"))
+                     .join(sizes, "item_id").withColumn("share", F.col("n") / F.col("n_windows"))
+                     .where(F.col("share") >= LEAST_SHARE).select("doc_id", "item_id", "share"))
+    held = shared.join(found, ["doc_id", "item_id"]).groupBy("doc_id", "item_id", "share", "shift").agg(F.count(F.lit(1)).alias("n"))
+    most = held.groupBy("doc_id", "item_id").agg(F.max("n").alias("most"))
+    places = measured(held.join(most, ["doc_id", "item_id"]).where(F.col("n") >= LEAST_SHARE * F.col("most"))
+                      .select("doc_id", "item_id", "shift", "share"))
     # Only documents with a hit are read again, for what fills their slots.
     hit = docs.select("doc_id", "text").join(measured(found.select("doc_id").distinct()), "doc_id")
-    pairs = (found.join(_slots(known, "item_id", "item_value"), "item_id")
+    at = ["doc_id", "item_id", "shift"]
+    pairs = (places.join(_slots(known, "item_id", "item_value"), "item_id")
              .withColumn("place", F.col("place") + F.col("shift"))
              .join(_slots(hit, "doc_id", "doc_value"), ["doc_id", "place"])
-             .groupBy("doc_id", "item_id", "item_value", "doc_value").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("doc_id", "item_id", "item_value").agg(F.max("n").alias("same"), F.sum("n").alias("n"))
-             .groupBy("doc_id", "item_id").agg((F.sum("same") / F.sum("n")).alias("consistent")))
-    return (found.join(pairs, ["doc_id", "item_id"], "left")
-            .where(F.coalesce("consistent", F.lit(1.0)) >= LEAST_CONSISTENT).select("doc_id", "item_id", "share"))
+             .groupBy(*at, "item_value", "doc_value").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy(*at, "item_value").agg(F.max("n").alias("same"), F.sum("n").alias("n"))
+             .groupBy(*at).agg((F.sum("same") / F.sum("n")).alias("consistent")))
+    return (places.join(pairs, at, "left").where(F.coalesce("consistent", F.lit(1.0)) >= LEAST_CONSISTENT)
+            .select("doc_id", "item_id", "share").distinct())
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:

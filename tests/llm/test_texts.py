@@ -163,6 +163,12 @@ def test_benchmark_items_after_equals_signs(spark):
     assert found_items(spark, item, ["Let x = y. " + item, "==== \n a = b = c \n" + item]) == {0, 1}
 
 
+def test_benchmark_items_after_an_inconsistent_variant(spark):
+    item = "At the market, Anna buys 12 apples and later Anna gives 5 apples to her brother before going home."
+    variant = item.replace("Anna gives", "Carl gives")
+    assert found_items(spark, item, [variant + " " + item, variant + " " + variant, item + " " + variant]) == {0, 2}
+
+
 def test_classifiers_on_held_out_texts(spark):
     rude = ["nitwit", "blockhead", "numbskull"]
     def text(i):
