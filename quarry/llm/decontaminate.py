@@ -1,16 +1,18 @@
 """Benchmark items that reappear in documents, also with other names and numbers.
 
-Texts are turned into templates: numbers, units after numbers, and names (capitalised
-words inside a sentence) become typed placeholders.  Every window of template words is
-hashed and joined with the windows of the benchmark items.  An item counts as found in a
-document when most of its windows are there and, at one of the places where it stands, its
-slots are filled consistently: where
-the item repeats a name or number, the document repeats the one that stands in for it.
+Texts are turned into templates: numbers, units after numbers, and names (runs of
+capitalised words) become typed placeholders.  A capitalised word that begins a sentence
+may be a name or not, so windows with such words are read both ways.  Every window of
+template words is hashed and joined with the windows of the benchmark items.  An item
+counts as found in a document when most of its windows are there and, at one of the places
+where it stands, its slots are filled consistently: where the item repeats a name or
+number, the document repeats the one that stands in for it.
 Everything runs as DataFrame expressions.
 
 Defined results: null and empty texts match nothing; an item shorter than a window is
-matched as a whole; equal items are reported under their smallest id; an item that stands
-in a document several times is reported once; other columns of the input are ignored.
+matched as a whole, with the words that begin its sentences as they are; equal items are
+reported under their smallest id; an item that stands in a document several times is
+reported once; other columns of the input are ignored.
 """
 
 from __future__ import annotations
@@ -26,22 +28,37 @@ LEAST_SHARE = 0.6            # of an item's windows that a document must hold
 LEAST_CONSISTENT = 0.8       # of an item's slots that are filled as the item repeats them
 UNITS = "km|cm|mm|m|kg|mg|g|lb|lbs|oz|l|ml|h|hours?|min|minutes?|s|seconds?|days?|weeks?|months?|years?|miles?|meters?|feet|inches|dollars?|euros?|cents?|percent"
 SIGNS = ".,;:!?\"'()[]{}|#$%&*<>=_“”„«»…"
-VALUE = "\x01"               # before what a placeholder replaces; taken out of the text first
+NAME = r"\p{Lu}\p{Ll}\p{L}*"
+VALUE, TIE = "\x01", "\x02"  # before what a placeholder replaces; between the words of one name
 
 
-def template_words(text: Column, keep_values: bool = False) -> Column:
-    """The words of a text with placeholders ``§n`` (name), ``§d`` (number) and ``§u`` (unit).
+def _valued(text: Column) -> Column:
+    """A text's words with blanks between them, and with placeholders that carry what they replace after VALUE.
 
-    With ``keep_values`` each placeholder carries what it replaces, after VALUE.
+    ``§n`` is a name, ``§i`` a capitalised word that begins a sentence, ``§d`` a number and ``§u`` a unit.
     """
-    value = f"{VALUE}$2" if keep_values else ""
-    named = F.regexp_replace(F.translate(text, VALUE, " "), r"([\p{L}\p{N},;:]\s)(\p{Lu}\p{Ll}+)", f"$1§n{value}")
-    blanks = "\n\t\r "
-    plain = F.translate(F.lower(named), blanks + SIGNS, " " * len(blanks + SIGNS))
-    value = f"{VALUE}$1" if keep_values else ""
-    numbered = F.regexp_replace(plain, r"(?<![\p{L}\d])(\d+)", f"§d{value} ")
-    measured_units = F.regexp_replace(numbered, rf"(§d\S* +)({UNITS})(?= |$)", f"$1§u{value.replace('1', '2')}")
-    return F.filter(F.split(measured_units, " "), lambda word: word != "")
+    # What a match starts with is rare, and looking behind comes after it: that saves most of the time.
+    free = F.translate(text, f"§{VALUE}{TIE}", "   ")
+    tied = F.regexp_replace(free, rf"(\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}\p{{L}}*)\s(?=\p{{Lu}}\p{{Ll}})", f"$1{TIE}")
+    named = F.regexp_replace(tied, rf"(?s)[\s{TIE}](?=\p{{Lu}})(?<=[\p{{L}}\p{{N}},;:].)({NAME}(?:{TIE}{NAME})*)", f" §n{VALUE}$1")
+    begun = F.regexp_replace(named, rf"(\p{{Lu}}(?<![\p{{L}}{VALUE}{TIE}].)\p{{Ll}}\p{{L}}*)", f"§i{VALUE}$1")
+    blanks = "\n\t\r "
+    plain = F.translate(F.lower(begun), blanks + SIGNS, " " * len(blanks + SIGNS))
+    numbered = F.regexp_replace(plain, r"(\d(?<![\p{L}\d].)\d*)", f"§d{VALUE}$1 ")
+    return F.regexp_replace(numbered, rf"(§d[^ ]* +)({UNITS})(?= |$)", f"$1§u{VALUE}$2")
+
+
+def _split(words: Column) -> Column:
+    return F.array_remove(F.split(words, " "), "")
+
+
+def _readings(texts: DataFrame) -> DataFrame:
+    """``texts`` with its template words twice: ``words`` keeps what begins a sentence, ``named`` takes it for a name."""
+    joined = F.regexp_replace(_valued(F.col("text")), f"(§[ndu]){VALUE}[^ ]*", "$1")
+    texts = texts.withColumn("joined", joined)
+    return texts.withColumns({
+        "words": _split(F.replace("joined", F.lit(f"§i{VALUE}"), F.lit(""))),
+        "named": _split(F.regexp_replace("joined", f"§i{VALUE}[^ ]*", "§n"))}).drop("joined", "text")
 
 
 def _windows(words: str, length: int) -> Column:
@@ -50,10 +67,25 @@ def _windows(words: str, length: int) -> Column:
         F.sequence(F.lit(1), F.size(words) - length + 1), lambda at: F.xxhash64(F.slice(words, at, length))))
 
 
-def _slots(texts: DataFrame, key: str, value: str) -> DataFrame:
-    """One row per filled slot: (key, place of the word, what fills it)."""
-    return (texts.select(key, F.posexplode(template_words(F.col("text"), keep_values=True)).alias("place", value))
-            .where(F.col(value).startswith("§")))
+def _hashes(length: int) -> Column:
+    """At each place the window's hash, and that of its other reading if it has one."""
+    if length < WINDOW:
+        return F.transform(_windows("words", length), lambda one: F.array(one))
+    return F.zip_with(_windows("words", length), _windows("named", length),
+                      lambda one, other: F.when(one == other, F.array(one)).otherwise(F.array(one, other)))
+
+
+def _slots(texts: DataFrame, key: str, value: str, repeated: bool) -> DataFrame:
+    """One row per filled slot: (key, place of the word, what fills it).
+
+    With ``repeated`` a word that begins a sentence counts only if the text has it as a name elsewhere.
+    """
+    words = texts.select(key, _split(_valued(F.col("text"))).alias("all")).select(key, "all", F.posexplode("all").alias("place", value))
+    name = F.regexp_replace(value, "^§i", "§n")
+    wanted = F.col(value).startswith("§")
+    if repeated:
+        wanted &= F.array_contains("all", name)
+    return words.where(wanted).select(key, "place", name.alias(value))
 
 
 def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -61,10 +93,9 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id and text, ``items`` has item_id and text.
     """
-    known = (items.where(F.col("text").isNotNull()).groupBy("text").agg(F.min("item_id").alias("item_id"))
-             .withColumn("words", template_words(F.col("text"))).withColumn("length", F.least(F.size("words"), F.lit(WINDOW)))
-             .where(F.col("length") > 0))
-    lengths = [row.length for row in known.select("length").distinct().collect()]   # at most WINDOW numbers
+    known = items.where(F.col("text").isNotNull()).groupBy("text").agg(F.min("item_id").alias("item_id"))
+    templates = (_readings(known).withColumn("length", F.least(F.size("words"), F.lit(WINDOW))).where(F.col("length") > 0))
+    lengths = [row.length for row in templates.select("length").distinct().collect()]   # at most WINDOW numbers
     if not lengths:
         return docs.select("doc_id").limit(0).join(items.select("item_id").limit(0), F.lit(True)).withColumn("share", F.lit(0.0))
 
@@ -72,13 +103,13 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
         found = None
         for length in lengths:
             part = (rows if only is None else rows.where(only == length)).select(
-                key, F.posexplode(_windows("words", length)).alias(place, "window"))
+                key, F.posexplode(_hashes(length)).alias(place, "both")).select(key, place, F.explode("both").alias("window"))
             found = part if found is None else found.unionByName(part)
         return found
 
-    item_windows = keyed(known, "item_id", "item_place", F.col("length"))
-    sizes = item_windows.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_windows"))
-    doc_windows = keyed(docs.select("doc_id", template_words(F.col("text")).alias("words")), "doc_id", "doc_place")
+    item_windows = keyed(templates, "item_id", "item_place", F.col("length"))
+    sizes = templates.select("item_id", (F.size("words") - F.col("length") + 1).alias("n_windows"))
+    doc_windows = keyed(_readings(docs.select("doc_id", "text")), "doc_id", "doc_place")
     shared = (doc_windows.join(measured(item_windows), "window")
               .select("doc_id", "item_id", "item_place", (F.col("doc_place") - F.col("item_place")).alias("shift")).distinct().checkpoint())
     # How much of the item is in the document, and every place where enough of it stands.
@@ -92,9 +123,9 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     # Only documents with a hit are read again, for what fills their slots.
     hit = docs.select("doc_id", "text").join(measured(found.select("doc_id").distinct()), "doc_id")
     at = ["doc_id", "item_id", "shift"]
-    pairs = (places.join(_slots(known, "item_id", "item_value"), "item_id")
+    pairs = (places.join(_slots(known, "item_id", "item_value", True), "item_id")
              .withColumn("place", F.col("place") + F.col("shift"))
-             .join(_slots(hit, "doc_id", "doc_value"), ["doc_id", "place"])
+             .join(_slots(hit, "doc_id", "doc_value", False), ["doc_id", "place"])
              .groupBy(*at, "item_value", "doc_value").agg(F.count(F.lit(1)).alias("n"))
              .groupBy(*at, "item_value").agg(F.max("n").alias("same"), F.sum("n").alias("n"))
              .groupBy(*at).agg((F.sum("same") / F.sum("n")).alias("consistent")))

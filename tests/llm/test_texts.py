@@ -158,6 +158,15 @@ def found_items(spark, item, texts):
     return {r.doc_id for r in decontaminate.find_items(docs, items).collect()}
 
 
+def test_benchmark_items_whose_sentences_begin_with_a_name(spark):
+    item = "Anna has 3 apples. Anna buys 4 more. How many apples does Anna have?"
+    smith = item.replace("Anna", "Anna Smith")
+    texts = [item, item.replace("Anna", "Berta"), "Learn How to count. " + item.replace("Anna", "Berta"), item.lower(),
+             item.replace("Anna buys", "Carl buys").replace("does Anna", "does Dora")]
+    assert found_items(spark, item, texts) == {0, 1, 2, 3}
+    assert found_items(spark, smith, [smith, smith.replace("Anna Smith", "Berta Jones"), "So " + smith.replace("Anna Smith", "Berta Jones")]) == {0, 1, 2}
+
+
 def test_benchmark_items_after_equals_signs(spark):
     item = "The path is 3 km long and the road beside it is 5 km long, so how far is it around both?"
     assert found_items(spark, item, ["Let x = y. " + item, "==== \n a = b = c \n" + item]) == {0, 1}
