@@ -2,8 +2,9 @@
 
 1. Seeds are hashes of short runs of words, thinned out so that every longer common run
    keeps at least one.  A stretch that repeats one word or short phrase over and over has one
-   seed for each length it reaches.  Each seed is joined with the first document that has it, so the
-   number of matches grows with the text and not with the square of a seed's frequency.
+   seed for each length it reaches.  Each seed is matched with the first document that has it and with
+   the last one before its own, so the number of matches grows with the text and not with the square of
+   a seed's frequency, and a passage is found whole where the first documents have only parts of it.
 2. The matches of a document with one earlier document are chained: the best chain rises in
    both texts, and every step costs something for the words it skips.  A Fenwick tree over
    the earlier document's positions finds the best predecessor of each match.
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.runs import pieces, runs
@@ -192,9 +193,13 @@ def _chains(docs: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_pylist(rows, schema)
 
     found = docs.mapInArrow(planted, "seed long, id long, place int, length int")
-    firsts = (found.groupBy("seed").agg(F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("last"))
-              .where(F.col("last") > F.col("first.id")).select("seed", F.col("first.id").alias("earlier"), F.col("first.place").alias("there")))
-    matches = found.join(firsts, "seed").where(F.col("id") > F.col("earlier")).select("id", "earlier", F.col("place").alias("here"), "there", "length")
+    before = Window.partitionBy("seed").orderBy("id").rangeBetween(Window.unboundedPreceding, -1)
+    first = F.min(F.struct("id", "place")).over(before)
+    latest = F.max(F.struct("id", (-F.col("place")).alias("place"))).over(before)         # its first place there
+    matches = (found.select("id", "place", "length", first.alias("first"), latest.alias("latest")).where(F.col("first").isNotNull())
+               .withColumn("latest", F.struct(F.col("latest.id").alias("id"), (-F.col("latest.place")).alias("place")))
+               .select("id", F.col("place").alias("here"), "length", F.explode(F.array_distinct(F.array("first", "latest"))).alias("earlier"))
+               .select("id", F.col("earlier.id").alias("earlier"), "here", F.col("earlier.place").alias("there"), "length"))
     return (matches.repartition("id").sortWithinPartitions("id", "earlier", "here", "there", "length")
             .mapInArrow(chained, "id long, earlier long, start int, stop int, margin int, anchors array<struct<start:int,stop:int,shift:int>>"))
 
@@ -253,7 +258,7 @@ def find_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             for at in range(len(batch)):
-                found = list(passages(batch.column(1)[at].as_py().encode(), batch.column(2)[at].as_py()))
+                found = _uncovered(list(passages(batch.column(1)[at].as_py().encode(), batch.column(2)[at].as_py())))
                 if found:
                     yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, 1), pa.array([found], kind)], [id_column, "passages"])
 
@@ -261,6 +266,15 @@ def find_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         run, f"{id_column} long, passages array<struct<start:long,stop:long,n_words:int,identity:double,first_doc_id:long>>")
 
 
+def _uncovered(passages: list[dict]) -> list[dict]:
+    """The passages in order, without those that lie inside one of an earlier document."""
+    kept: list[dict] = []
+    for one in sorted(passages, key=lambda p: (p["first_doc_id"], p["start"] - p["stop"])):
+        if not any(other["start"] <= one["start"] and one["stop"] <= other["stop"] for other in kept):
+            kept.append(one)
+    return sorted(kept, key=lambda p: (p["start"], p["first_doc_id"]))
+
+
 def without_spans(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     kept, at = [], 0
     for start, stop in sorted(spans):

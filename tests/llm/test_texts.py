@@ -102,6 +102,14 @@ def test_passages_are_found_and_cut_after_their_first_document(docs, texts):
     assert cut[6] == texts[6] and cut[7] == "" and len(cut[9].split()) < 125 and cut[0] is None
 
 
+def test_passages_that_the_first_documents_have_in_parts(spark):
+    shared = prose(60, 60).split()
+    parts = [shared[:35], shared[25:], shared, shared]
+    rows = [(i, " ".join([prose(70 + i, 50), *part, prose(80 + i, 50)])) for i, part in enumerate(parts, 1)]
+    found = {r.doc_id: r.passages for r in passages.find_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert set(found) == {4} and [p.first_doc_id for p in found[4]] == [3] and found[4][0].n_words >= 60
+
+
 def test_passages_that_repeat_themselves(spark):
     # The first document has each phrase for a few words only; the second has the long stretches first.
     phrases = ["again", "on and on", "one two three four five six seven", " ".join(f"w{i}" for i in range(13))]
