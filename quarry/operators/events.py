@@ -258,21 +258,20 @@ def rollup(events: DataFrame, n: int, interval_seconds: int, keys: Sequence[str]
     return passed.unionByName(digest)
 
 
-def assign_retention(series: DataFrame, policies: Sequence[tuple[str, str, Sequence[tuple[int, int]]]],
-                     col: str = "service") -> DataFrame:
-    """Each series gets the (precision, retention) tiers of the first policy whose
-    pattern it matches; ``policies`` are (name, pattern, tiers) in order.  One row
-    per (series, tier) with the policy's name."""
+def retention_of(service: Column, policies: Sequence[tuple[str, str, Sequence[tuple[int, int]]]]) -> Column:
+    """The tiers of the first policy whose pattern ``service`` matches, as an array of (policy,
+    precision_s, retention_s); ``policies`` are (name, pattern, tiers) in order."""
     def tiers(name, pairs):
         return F.array(*[F.struct(F.lit(name).alias("policy"), F.lit(p).cast("bigint").alias("precision_s"),
                                   F.lit(r).cast("bigint").alias("retention_s")) for p, r in pairs])
 
-    chosen = None
-    for name, pattern, pairs in policies:
-        cond = F.col(col).rlike(pattern)
-        chosen = F.when(cond, tiers(name, pairs)) if chosen is None else chosen.when(cond, tiers(name, pairs))
-    return series.select(F.col(col).alias("series"), F.explode(chosen).alias("_t")).select(
-        "series", "_t.policy", "_t.precision_s", "_t.retention_s")
+    return F.coalesce(*[F.when(service.rlike(pattern), tiers(name, pairs)) for name, pattern, pairs in policies])
+
+
+def assign_retention(series: DataFrame, policies: Sequence[tuple[str, str, Sequence[tuple[int, int]]]],
+                     col: str = "service") -> DataFrame:
+    """One row per series and storage tier, with the policy's name (see :func:`retention_of`)."""
+    return series.select(F.col(col).alias("series"), F.inline(retention_of(F.col(col), policies)))
 
 
 def downsample(events: DataFrame, tiers: Sequence[tuple[int, int]], as_of: dt.datetime,

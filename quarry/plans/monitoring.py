@@ -61,7 +61,9 @@ def read_events_json(spark: SparkSession, path: str, report_dir: str | None = No
     corrupt = "_corrupt_record"
     parsed = spark.read.text(path).select("value", F.from_json(
         "value", f"{EVENT_SCHEMA}, {corrupt} string", {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt}).alias("r"))
-    bad = F.col("r").isNull() | F.col(f"r.{corrupt}").isNotNull() | (F.trim("value") == "")
+    # As the only element of a list, an object must be all there is on its line.
+    alone = F.size(F.from_json(F.concat(F.lit("["), "value", F.lit("]")), "array<string>")) == 1
+    bad = F.col("r").isNull() | F.col(f"r.{corrupt}").isNotNull() | (F.trim("value") == "") | ~F.coalesce(alone, F.lit(False))
     files.write(parsed.filter(bad).select("value"), report_dir or work_dir(spark, "unparsed_events"), "text")
     # A line that breaks off half-way gives no values at all.
     return parsed.select(F.when(~bad, F.col("r")).alias("r")).select("r.*").drop(corrupt)
@@ -98,8 +100,7 @@ def metric_route_events(spark: SparkSession, data_dir: str, out_dir: str | None
     """Every event once per matching route; each route written to its own partition folder."""
     routed = ev.route(events(spark, data_dir), router_routes()).select(
         "route", "time", "host", "service", "state", "metric", "tags")
-    path = files.write(routed, out_dir or work_dir(spark, "routes"), partition_by=["route"])
-    return spark.read.parquet(path).select("route", "time", "host", "service", "state", "metric", "tags")
+    return files.stored(routed, out_dir or work_dir(spark, "routes"), ["route"])
 
 
 METRIC_ROUTE_EVENTS_SQL = f"""
@@ -332,11 +333,8 @@ def downsample_tiers(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS
                      out_dir: str | None = None) -> DataFrame:
     """All four tiers from raw values; written partitioned by tier and day."""
     tiers = ev.downsample(events(spark, data_dir), DOWNSAMPLE_TIERS, as_of)
-    path = files.write(tiers.withColumn("day", F.to_date("bucket_start")), out_dir or work_dir(spark, "downsampled"),
-                       partition_by=["precision_s", "day"])
-    # Partition values read back as the narrowest type; the tier is a bigint.
-    return spark.read.parquet(path).select("host", "service", F.col("precision_s").cast("bigint").alias("precision_s"),
-                                           "bucket_start", "metric", "sum", "n")
+    return files.stored(tiers.withColumn("day", F.to_date("bucket_start")), out_dir or work_dir(spark, "downsampled"),
+                        ["precision_s", "day"]).drop("day")
 
 
 DOWNSAMPLE_TIERS_SQL = """
@@ -410,8 +408,7 @@ def graphite_storage_feed(spark: SparkSession, data_dir: str, prefix: str = PATH
             .select(series_path(prefix, F.col("host"), F.col("_name")).alias("path"), "metric",
                     F.floor(epoch_micros("time") / F.lit(1_000_000)).cast("bigint").alias("epoch_s"),
                     F.to_date("time").alias("day")))
-    path = files.write(feed, out_dir or work_dir(spark, "graphite_feed"), partition_by=["day"])
-    return spark.read.parquet(path).select("path", "metric", "epoch_s")
+    return files.stored(feed, out_dir or work_dir(spark, "graphite_feed"), ["day"]).drop("day")
 
 
 GRAPHITE_STORAGE_FEED_SQL = f"""

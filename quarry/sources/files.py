@@ -66,6 +66,25 @@ def write(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite
     return path
 
 
+def stored(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet and read it back with the same columns and types, also when it has no rows.
+
+    With ``partition_by``, rows of one folder are gathered first, and large folders are
+    split again, so the number of files follows the data and not the number of tasks.
+    """
+    if partition_by:
+        write(df.hint("rebalance", *partition_by), path, partition_by=partition_by)
+    else:
+        write(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def file_system(spark: SparkSession, folder: str):
+    """(function from text to path, file system) of the storage that holds ``folder``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return path, path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def compact(df: DataFrame, path: str, n: int = 1, fmt: str = "csv", **write_options) -> str:
     """Rewrite ``df`` as exactly ``n`` data files.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,8 @@ from pyspark.sql.types import StructType
 from quarry.functions.services import rewrite
 from quarry.operators import events as ev
 from quarry.plans.monitoring import EVENT_SCHEMA, PROCESS_SERIES, is_resource_part, percent_of_total
-from quarry.plans.uploads import complete_jobs
-from quarry.streaming.tables import read_latest, write_version
+from quarry.plans.uploads import complete_jobs, named_jobs
+from quarry.streaming.tables import PartTable, key_part
 
 LATENESS = "7 hours"
 
@@ -35,7 +36,7 @@ def read_event_stream(spark: SparkSession, source_dir: str, files_per_batch: int
     return stream.withColumn("time", F.col("time").cast("timestamp")).withWatermark("time", LATENESS)
 
 
-def _run(make_writer, available_now: bool = True, files_per_batch: int = 1):
+def start(make_writer, available_now: bool = True, files_per_batch: int = 1):
     """Start the query; with ``available_now`` process everything present and stop."""
     if not available_now:
         return make_writer().start()
@@ -44,32 +45,36 @@ def _run(make_writer, available_now: bool = True, files_per_batch: int = 1):
     return query
 
 
+@contextmanager
+def kept(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` computed once for several uses within one micro-batch."""
+    rows = rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 # ---------------------------------------------------------------- latest state index
 
 def latest_state_stream(spark: SparkSession, source_dir: str, index_dir: str, checkpoint_dir: str,
                         available_now: bool = True, files_per_batch: int = 1):
     """Keep ``index_dir`` equal to the latest non-notification event per (host,
     service) of everything read so far.  Each micro-batch folds its own latest
-    events into the previous index version (one row per series) and commits a
-    new version; a replayed batch rewrites the same version."""
+    events into the parts of the index that hold their series (one row per series)."""
     stream = where(read_event_stream(spark, source_dir, files_per_batch), ~ev.is_notification())
+    index = PartTable(spark, index_dir, EVENT_SCHEMA)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("time", F.col("time").cast("timestamp_ntz"))
-        fresh = ev.latest(batch)
-        previous = read_latest(spark, index_dir, below=batch_id)
-        merged = fresh if previous is None else ev.latest(previous.unionByName(fresh))
-        write_version(merged, index_dir, batch_id)
+        with kept(ev.latest(batch.withColumn("time", F.col("time").cast("timestamp_ntz")))) as fresh:
+            index.update(fresh, key_part("host", "service"), batch_id, ev.latest)
 
-    return _run(lambda: stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir),
+    return start(lambda: stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir),
                 available_now)
 
 
 def read_index(spark: SparkSession, index_dir: str) -> DataFrame:
-    latest = read_latest(spark, index_dir)
-    if latest is None:
-        return spark.createDataFrame([], EVENT_SCHEMA)
-    return latest.select(*ev.EVENT_COLUMNS)
+    return PartTable(spark, index_dir, EVENT_SCHEMA).read().select(*ev.EVENT_COLUMNS)
 
 
 # ---------------------------------------------------------------- resource shares
@@ -81,24 +86,25 @@ def resource_share_stream(spark: SparkSession, source_dir: str, table_dir: str,
                           available_now: bool = True, files_per_batch: int = 1):
     """Keep ``table_dir`` equal to each host's latest CPU, memory, swap and root-disk readings
     with their percentage of the resource's total.  There is no watermark: a late reading
-    counts like any other.  The table has one row per series; a replayed batch rewrites
-    the same version."""
+    counts like any other.  The table has one row per series and is split by host, so a
+    batch rewrites only the parts of the hosts it has readings of."""
     stream = (spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir).filter(is_resource_part()).select("host", "service", "time", "metric"))
+    table = PartTable(spark, table_dir, SHARE_SCHEMA)
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("host", "service").agg(F.max(F.struct("time", "metric")).alias("_r")).select("host", "service", "_r.*")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        previous = read_latest(spark, table_dir, below=batch_id)
-        known = batch if previous is None else batch.unionByName(previous.drop("percent"))
-        latest = known.groupBy("host", "service").agg(F.max(F.struct("time", "metric")).alias("_r"))
-        write_version(percent_of_total(latest.select("host", "service", "_r.*")), table_dir, batch_id)
+        with kept(newest(batch).withColumn("percent", F.lit(None).cast("double"))) as fresh:
+            table.update(fresh, key_part("host"), batch_id, lambda rows: percent_of_total(newest(rows)))
 
-    return _run(lambda: stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir),
+    return start(lambda: stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir),
                 available_now)
 
 
 def read_shares(spark: SparkSession, table_dir: str) -> DataFrame:
-    latest = read_latest(spark, table_dir)
-    return spark.createDataFrame([], SHARE_SCHEMA) if latest is None else latest
+    return PartTable(spark, table_dir, SHARE_SCHEMA).read()
 
 
 # ---------------------------------------------------------------- hourly CPU check
@@ -112,7 +118,7 @@ def window_threshold_stream(spark: SparkSession, source_dir: str, out_dir: str,
     checked = ev.check_threshold(stream, window_seconds, warning, critical).select(
         "host", F.col("window_start").cast("timestamp_ntz").alias("window_start"),
         F.col("window_end").cast("timestamp_ntz").alias("window_end"), "metric", "state")
-    return _run(lambda: checked.writeStream.format("parquet").outputMode("append").option("path", out_dir)
+    return start(lambda: checked.writeStream.format("parquet").outputMode("append").option("path", out_dir)
                 .option("checkpointLocation", checkpoint_dir), available_now)
 
 
@@ -218,7 +224,7 @@ def process_alert_stream(spark: SparkSession, source_dir: str, out_dir: str, che
     alerts = watched.groupBy("kind", "host", "service").applyInPandasWithState(
         router_state, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     renamed = rename_alert_services(alerts)
-    return _run(lambda: renamed.writeStream.format("parquet").outputMode("append")
+    return start(lambda: renamed.writeStream.format("parquet").outputMode("append")
                 .option("path", out_dir).option("checkpointLocation", checkpoint_dir), available_now)
 
 
@@ -243,23 +249,29 @@ def job_completion_stream(spark: SparkSession, jobs: DataFrame, source_dir: str,
                           ack_dir: str, checkpoint_dir: str, message_schema: str, available_now: bool = True, files_per_batch: int = 1):
     """Apply queue messages to the job table batch by batch.
 
-    Each micro-batch reads the newest committed table version (the initial
-    ``jobs`` before the first), marks the named jobs done, and commits version
-    ``v=<batch id>``; only then are the batch's applied message ids written to
-    ``ack_dir``.  A batch replayed after a stop rewrites the same version, and the
-    update is idempotent, so no message is applied twice."""
+    The table starts as a copy of ``jobs``, split by id.  Each micro-batch marks the named
+    jobs done in the parts that hold them; only then are the batch's applied message
+    ids written to ``ack_dir``.  A batch replayed after a stop rewrites the same version,
+    and the update is idempotent, so no message is applied twice."""
     messages = spark.readStream.schema(message_schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
+    table = PartTable(spark, table_dir, jobs.schema)
+    if not table.versions():
+        table.write(jobs, key_part("id"), -1)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = read_latest(spark, table_dir, below=batch_id)
-        current = jobs if current is None else current
-        updated, unknown = complete_jobs(current, batch)
-        write_version(updated, table_dir, batch_id)
+        with kept(batch) as messages:
+            complete(messages, batch_id)
+
+    def complete(batch: DataFrame, batch_id: int) -> None:
+        named = named_jobs(batch).where("job_id is not null").select(key_part("job_id").alias("part")).distinct()
+        updated, unknown = complete_jobs(table.read([row.part for row in named.collect()], below=batch_id), batch)
+        table.write(updated, key_part("id"), batch_id)
         applied = batch.join(unknown.select("message_id", "receive_count"), ["message_id", "receive_count"],
                              "left_anti")
         applied.select("message_id", "receive_count").write.mode("overwrite").parquet(f"{ack_dir}/batch={batch_id}")
 
-    return _run(lambda: messages.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir),
+    return start(lambda: messages.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir),
                 available_now)
 
 
@@ -287,7 +299,7 @@ def throttle_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoi
               .agg(first)
               .select(F.col("_first.time").cast("timestamp_ntz").alias("time"), "host", "service",
                       "_first.state", "_first.metric", "_first.tags", "_first.description", "_first.ttl"))
-    return _run(lambda: passed.writeStream.format("parquet").outputMode("append").option("path", out_dir)
+    return start(lambda: passed.writeStream.format("parquet").outputMode("append").option("path", out_dir)
                 .option("checkpointLocation", checkpoint_dir), available_now)
 
 
@@ -312,7 +324,7 @@ def rollup_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint
         (F.size("_times") - n).cast("bigint").alias("n_events"),
         F.slice("_times", n + 1, F.size("_times") - n).alias("times"))
     both = events_part.unionByName(digest)
-    return _run(lambda: both.writeStream.format("parquet").outputMode("append").option("path", out_dir)
+    return start(lambda: both.writeStream.format("parquet").outputMode("append").option("path", out_dir)
                 .option("checkpointLocation", checkpoint_dir), available_now)
 
 
@@ -336,7 +348,7 @@ def downsample_stream(spark: SparkSession, source_dir: str, out_dir: str, checkp
     tiers_df = parts[0]
     for part in parts[1:]:
         tiers_df = tiers_df.unionByName(part)
-    return _run(lambda: tiers_df.writeStream.format("parquet").outputMode("append").partitionBy("precision_s")
+    return start(lambda: tiers_df.writeStream.format("parquet").outputMode("append").partitionBy("precision_s")
                 .option("path", out_dir).option("checkpointLocation", checkpoint_dir), available_now)
 
 
@@ -375,5 +387,5 @@ def window_percentiles_stream(spark: SparkSession, source_dir: str, out_dir: str
     out = folded.select(F.col("window.start").cast("timestamp_ntz").alias("window_start"),
                         F.col("window.end").cast("timestamp_ntz").alias("window_end"),
                         F.explode(cells).alias("_c")).select("window_start", "window_end", "_c.service", "_c.metric")
-    return _run(lambda: out.writeStream.format("parquet").outputMode("append").option("path", out_dir)
+    return start(lambda: out.writeStream.format("parquet").outputMode("append").option("path", out_dir)
                 .option("checkpointLocation", checkpoint_dir), available_now)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import items
 from quarry.operators import changes, events, joins, ranking
-from quarry.plans import flights, monitoring, notifications
+from quarry.plans import fire_calls, flights, monitoring, notifications
 from quarry.sources import files
 
 
@@ -87,3 +87,43 @@ def test_clock_times_that_a_zone_skips(spark):
         assert [r[0] for r in back.collect()] == ["2015-03-08 02:30:00", "2015-03-08 12:00:00", None, None]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_text_after_a_json_object_makes_the_line_bad(spark, scratch):
+    lines = ['{"host":"b"} x', '{"host":"b"}{"host":"c"}', '{"host":"b"},{"host":"c"}', ' {"host":"a","tags":["x","y"]} ', "[]", "7"]
+    spark.createDataFrame([(line,) for line in lines], "value string").write.text(f"{scratch}/trailing")
+    rows = monitoring.read_events_json(spark, f"{scratch}/trailing", f"{scratch}/trailing_report").collect()
+    assert sorted((r.host or "", r.tags or []) for r in rows) == [("", [])] * 5 + [("a", ["x", "y"])]
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/trailing_report").collect()) == sorted(set(lines) - {lines[3]})
+
+
+def _fire_calls(spark, folder, rows):
+    names = ["call_number", "unit_id", "incident_number", "call_type", "call_date", "watch_date", "received_dttm",
+             "call_final_disposition", "address", "city", "zipcode", "battalion", "station_area", "priority", "als_unit",
+             "call_type_group", "num_alarms", "unit_type", "neighborhood", "location", "row_id", "delay"]
+    table = spark.createDataFrame([tuple(row.get(n) for n in names) for row in rows], ", ".join(f"{n} string" for n in names))
+    table.write.parquet(f"{folder}/fire_calls.parquet")
+    return table
+
+
+def test_slowest_neighborhoods_rank_very_large_and_very_small_delays(spark, scratch):
+    delays = {"a": ["9999999999999"], "b": ["0.000000002"], "c": ["0.000000001"], "d": ["0.3"], "e": ["0.1", "0.3", "0.5"],
+              "f": ["9" * 30], "g": ["N/A", None]}
+    _fire_calls(spark, f"{scratch}/slow", [{"call_date": "01/02/2018", "neighborhood": k, "delay": v} for k, vs in delays.items() for v in vs])
+    rows = fire_calls.fire_slowest_neighborhoods(spark, f"{scratch}/slow").collect()
+    assert {r.neighborhood: r.rank for r in rows} == {"f": 1, "a": 2, "d": 3, "e": 3, "b": 5, "c": 6, "g": 7}
+
+
+def test_a_text_with_a_line_break_stays_one_row(spark, scratch):
+    table = _fire_calls(spark, f"{scratch}/breaks", [{"city": "Bay\nview, \"Old\" City", "row_id": "1"}, {"city": "BV", "row_id": "2"}])
+    files.write(table, f"{scratch}/breaks_csv", "csv", header=True)
+    rows = fire_calls.fire_calls_typed_load(spark, "", f"{scratch}/breaks_csv", f"{scratch}/breaks_out").collect()
+    assert {(r.row_id, r.city) for r in rows} == {("1", "Bay\nview, \"Old\" City"), ("2", "BV")}
+
+
+def test_stored_tables_without_rows_can_be_read(spark, scratch):
+    old = dt.datetime(2020, 1, 1)
+    spark.createDataFrame([(old, "h", "s", None, None, None, None, None)], monitoring.EVENT_SCHEMA).write.parquet(f"{scratch}/quiet/metric_events.parquet")
+    assert monitoring.graphite_storage_feed(spark, f"{scratch}/quiet").columns == ["path", "metric", "epoch_s"]
+    for job in (monitoring.graphite_storage_feed, monitoring.downsample_tiers):
+        assert job(spark, f"{scratch}/quiet").collect() == []
