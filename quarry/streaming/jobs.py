@@ -3,21 +3,20 @@ router and queue-driven job completion."""
 
 from __future__ import annotations
 
-import json
+import datetime as dt
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+from quarry.functions.parsing import bucket_index, epoch_micros, from_epoch_micros
 from quarry.functions.services import rewrite
 from quarry.operators import events as ev
-from quarry.plans.monitoring import EVENT_SCHEMA, PROCESS_SERIES, is_resource_part, percent_of_total
+from quarry.plans.monitoring import EVENT_SCHEMA, PROCESS_SERIES, RIEMANN, is_resource_part, percent_of_total
 from quarry.plans.uploads import complete_jobs, named_jobs
-from quarry.streaming.tables import PartTable, key_part
+from quarry.streaming.tables import PartLog, PartTable, key_part
 
 LATENESS = "7 hours"
 
@@ -124,82 +123,88 @@ def window_threshold_stream(spark: SparkSession, source_dir: str, out_dir: str,
 
 # ---------------------------------------------------------------- alert router
 
-ALERT_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
-    {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in [
-        ("kind", "string"), ("time", "timestamp_ntz"), ("host", "string"), ("service", "string"),
-        ("state", "string"), ("metric", "double"), ("description", "string")]]})
-STATE_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
-    {"name": "json", "type": "string", "nullable": True, "metadata": {}}]})
-_FIELDS = ["t", "state", "metric", "description", "tags", "ttl"]
+ALERT_SCHEMA = ("kind string, time timestamp_ntz, host string, service string, state string, metric double, "
+                "description string")
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+WITH_TIMERS = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"    # the state store that has maps and timers
+PENDING_SECONDS = 600       # the router stores waiting events in slots of this length
+EPOCH = dt.datetime(1970, 1, 1)
 
 
 def _order_key(row):
     """Event order: time, state, metric, description, tags, ttl; nulls first."""
-    return tuple((v is not None, v if v is not None else 0) if not isinstance(v, list)
-                 else (True, v) for v in row)
+    return tuple((v is not None, v if v is not None else 0) for v in row)
 
 
-def _alert(kind, row, host, service, t=None, state=None):
-    return {"kind": kind, "time": t if t is not None else row[0], "host": host, "service": service,
-            "state": state if state is not None else row[1], "metric": row[2], "description": row[3]}
+class AlertRouter(StatefulProcessor):
+    """Alerts of one (kind, host, service), in event order, once the watermark has passed the events.
 
+    * ``change``: events whose state differs from the previous one (initially ``ok``).
+    * ``expiry``: an ``expired`` alert at ``t + ttl`` for an event at ``t``, when the next later
+      event comes after that moment, or the watermark passes it without one.  Of
+      events at the same time the last one counts.
 
-def router_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (kind, host, service): hold rows until the watermark passes them, then
-    process them in event order.
-
-    * ``change``: emit rows whose state differs from the previous one (initially ``ok``).
-    * ``expiry``: after collapsing rows that share a time to the last one, emit an
-      ``expired`` row at ``t + ttl`` when the next later event comes after it, or
-      when the watermark passes it with no such event.
+    Events wait in a map of time slots, and timers say when one is due: a batch reads and
+    writes the slots it has events for and those that the watermark has reached.
     """
-    kind, host, service = key
-    watermark_us = max(state.getCurrentWatermarkMs(), 0) * 1000
-    saved = json.loads(state.get[0]) if state.exists else {"pending": [], "prev": "ok", "last": None, "fired": True}
-    pending = saved["pending"]
-    for pdf in batches:
-        times = pdf["time"].astype("datetime64[us]").astype("int64").tolist()
-        for t, s, m, d, g, ttl in zip(times, pdf["state"], pdf["metric"], pdf["description"], pdf["tags"], pdf["ttl"]):
-            if t < watermark_us:
-                continue  # behind the watermark: dropped as too late
-            pending.append([t, None if pd.isna(s) else s, None if pd.isna(m) else float(m),
-                            None if d is None or (isinstance(d, float) and pd.isna(d)) else d,
-                            None if g is None else [str(x) for x in g], None if pd.isna(ttl) else float(ttl)])
-    pending.sort(key=_order_key)
-    ready = [r for r in pending if r[0] < watermark_us]
-    pending = [r for r in pending if r[0] >= watermark_us]
-    out = []
-    if kind == "change":
-        prev = saved["prev"]
-        for row in ready:
-            if row[1] != prev:
-                out.append(_alert("change", row, host, service))
-            prev = row[1]
-        saved["prev"] = prev
-    else:
-        last, fired = saved["last"], saved["fired"]
-        collapsed = {}
-        for row in ready:  # in order, so the last row of each time wins
-            collapsed[row[0]] = row
-        for t in sorted(collapsed):
-            row = collapsed[t]
-            if last is not None and not fired and t > last[0] + round(last[5] * 1_000_000):
-                out.append(_alert("expired", last, host, service, last[0] + round(last[5] * 1_000_000), "expired"))
-            last, fired = row, False
-        if last is not None and not fired and last[0] + round(last[5] * 1_000_000) < watermark_us:
-            out.append(_alert("expired", last, host, service, last[0] + round(last[5] * 1_000_000), "expired"))
-            fired = True
-        saved["last"], saved["fired"] = last, fired
-    saved["pending"] = pending
-    state.update((json.dumps(saved),))
-    wake = [r[0] for r in pending]
-    if kind == "expiry" and saved["last"] is not None and not saved["fired"]:
-        wake.append(saved["last"][0] + round(saved["last"][5] * 1_000_000))
-    if wake:
-        state.setTimeoutTimestamp(max(min(wake) // 1000, state.getCurrentWatermarkMs() + 1))
-    frame = pd.DataFrame(out, columns=["kind", "time", "host", "service", "state", "metric", "description"])
-    frame["time"] = pd.to_datetime(frame["time"], unit="us")
-    yield frame
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getMapState("waiting", "slot long", (
+            "events array<struct<time: long, state: string, metric: double, description: string, tags: array<string>, ttl: double>>"))
+        # The last event processed: its state, its description and metric, and when it expires if it still can.
+        self.last = handle.getValueState("last", "upto long, state string, metric double, description string, due long")
+
+    def stored(self, slot: int) -> list[tuple]:
+        return [tuple(event) for event in self.waiting.getValue((slot,))[0]]
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        slots: dict[int, list] = {}
+        for r in rows:
+            slots.setdefault(r.micros // (PENDING_SECONDS * 1_000_000), []).append((r.micros, r.state, r.metric, r.description, r.tags, r.ttl))
+        for slot, events in slots.items():
+            known = self.stored(slot) if self.waiting.containsKey((slot,)) else []
+            self.waiting.updateValue((slot,), ([*known, *events],))
+            for ms in {event[0] // 1000 for event in events}:
+                self.handle.registerTimer(ms + 1)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        watermark = timerValues.getCurrentWatermarkInMs() * 1000
+        upto, state, metric, description, due = self.last.get() if self.last.exists() else (-1, "ok", None, None, None)
+        if upto == watermark:
+            return      # another timer of this batch has done it all
+        kind, host, service = key
+
+        def alert(time: int, what: str | None, metric: float | None, description: str | None) -> Row:
+            return Row(kind=kind if kind == "change" else "expired", time=EPOCH + dt.timedelta(microseconds=time), host=host, service=service,
+                       state=what, metric=metric, description=description)
+
+        reached = sorted(slot for (slot,) in self.waiting.keys() if slot * PENDING_SECONDS * 1_000_000 < watermark)
+        for slot in reached:
+            events = sorted(self.stored(slot), key=_order_key)
+            later = [event for event in events if event[0] >= watermark]
+            if later:
+                self.waiting.updateValue((slot,), (later,))
+            else:
+                self.waiting.removeKey((slot,))
+            for time, new_state, new_metric, new_description, _, ttl in events[:len(events) - len(later)]:
+                if kind == "change" and new_state != state:
+                    yield alert(time, new_state, new_metric, new_description)
+                if kind == "expiry" and due is not None and time > due:
+                    yield alert(due, "expired", metric, description)
+                state, metric, description = new_state, new_metric, new_description
+                due = time + round(ttl * 1_000_000)
+        if kind == "expiry" and due is not None:
+            if due < watermark:
+                yield alert(due, "expired", metric, description)
+                due = None
+            else:
+                self.handle.registerTimer(due // 1000 + 1)
+        self.last.update((watermark, state, metric, description, due))
+
+    def close(self) -> None:
+        """Nothing is held outside the state."""
 
 
 def router_input(stream: DataFrame) -> DataFrame:
@@ -220,12 +225,16 @@ def process_alert_stream(spark: SparkSession, source_dir: str, out_dir: str, che
     """The router's alert job: notification state changes and silent process
     counts, renamed, appended to ``out_dir`` (a file sink, exactly once)."""
     watched = router_input(read_event_stream(spark, source_dir, files_per_batch)).select(
-        "kind", "host", "service", "time", "state", "metric", "description", "tags", "ttl")
-    alerts = watched.groupBy("kind", "host", "service").applyInPandasWithState(
-        router_state, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+        "kind", "host", "service", "time", F.unix_micros("time").alias("micros"), "state", "metric", "description", "tags", "ttl")
+    alerts = watched.groupBy("kind", "host", "service").transformWithState(AlertRouter(), ALERT_SCHEMA, "Append", "EventTime")
     renamed = rename_alert_services(alerts)
-    return start(lambda: renamed.writeStream.format("parquet").outputMode("append")
-                .option("path", out_dir).option("checkpointLocation", checkpoint_dir), available_now)
+    usual = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, WITH_TIMERS)
+    try:
+        return start(lambda: renamed.writeStream.format("parquet").outputMode("append")
+                     .option("path", out_dir).option("checkpointLocation", checkpoint_dir), available_now)
+    finally:
+        spark.conf.set(STATE_STORE, usual)
 
 
 def alerts_batch(events_df: DataFrame, as_of) -> DataFrame:
@@ -280,12 +289,9 @@ def job_completion_stream(spark: SparkSession, jobs: DataFrame, source_dir: str,
 _ALERT_ORDER = ["time", "metric", "state", "description", "ttl", "tags"]
 
 
-def _alert_stream(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
-    from quarry.plans.monitoring import RIEMANN
-
-    stream = read_event_stream(spark, source_dir, files_per_batch)
-    alerts = (F.col("state") == F.lit("expired")) & ev.service_matches(RIEMANN)
-    return where(stream, alerts)
+def is_router_alert() -> Column:
+    """True for expiries of the router's own services."""
+    return (F.col("state") == F.lit("expired")) & ev.service_matches(RIEMANN)
 
 
 def throttle_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
@@ -293,7 +299,7 @@ def throttle_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoi
     """Pass the first alert of each series' epoch-aligned interval, in (time,
     metric) order, once the watermark has closed the interval.  The state per
     (series, interval) is one row: the smallest alert so far."""
-    alerts = _alert_stream(spark, source_dir, files_per_batch)
+    alerts = where(read_event_stream(spark, source_dir, files_per_batch), is_router_alert())
     first = F.min(F.struct(*[F.col(c) for c in _ALERT_ORDER])).alias("_first")
     passed = (alerts.groupBy("host", "service", F.window("time", f"{interval_seconds} seconds"))
               .agg(first)
@@ -303,67 +309,80 @@ def throttle_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoi
                 .option("checkpointLocation", checkpoint_dir), available_now)
 
 
+ROLLUP_SCHEMA = "host string, service string, bucket_start timestamp_ntz, kind string, n_events bigint, times array<timestamp_ntz>"
+
+
 def rollup_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, n: int = 5,
                   interval_seconds: int = 3600, available_now: bool = True, files_per_batch: int = 1):
     """Per series and closed interval: the first ``n`` alerts one by one (kind
     ``event``) and the rest as one ``digest`` row with their count and times.
-    The state per (series, interval) holds that interval's alerts."""
-    alerts = _alert_stream(spark, source_dir, files_per_batch)
-    ordered = F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in _ALERT_ORDER])))
-    buckets = (alerts.groupBy("host", "service", F.window("time", f"{interval_seconds} seconds"))
-               .agg(ordered.alias("_a"))
-               .select("host", "service", F.col("window.start").cast("timestamp_ntz").alias("bucket_start"),
-                       F.transform("_a", lambda a: a["time"].cast("timestamp_ntz")).alias("_times")))
-    events_part = buckets.select(
-        "host", "service", "bucket_start",
-        F.explode(F.slice("_times", 1, n)).alias("_t")).select(
-        "host", "service", "bucket_start", F.lit("event").alias("kind"), F.lit(1).cast("bigint").alias("n_events"),
-        F.array("_t").alias("times"))
-    digest = buckets.filter(F.size("_times") > n).select(
-        "host", "service", "bucket_start", F.lit("digest").alias("kind"),
-        (F.size("_times") - n).cast("bigint").alias("n_events"),
-        F.slice("_times", n + 1, F.size("_times") - n).alias("times"))
-    both = events_part.unionByName(digest)
-    return start(lambda: both.writeStream.format("parquet").outputMode("append").option("path", out_dir)
-                .option("checkpointLocation", checkpoint_dir), available_now)
+
+    Alerts are added to a table split by interval, and all that is kept between batches is
+    the latest event time.  Once it is the allowed lateness past the end of an interval, the
+    interval's messages are made from the table.  Read them with :func:`read_rollup`."""
+    stream = spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    alerts = PartLog(spark, f"{out_dir}/alerts", EVENT_SCHEMA)
+    messages = PartLog(spark, f"{out_dir}/messages", ROLLUP_SCHEMA)
+    clock = PartTable(spark, f"{out_dir}/clock", "latest timestamp_ntz")
+    interval = bucket_index("time", interval_seconds)
+    lateness = dt.timedelta(hours=int(LATENESS.split()[0]))
+
+    def closed(latest: dt.datetime | None) -> int:
+        """The last interval that has ended and takes no more alerts at this event time."""
+        return -1 if latest is None else (latest - lateness - EPOCH) // dt.timedelta(seconds=interval_seconds) - 1
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        before = clock.read(below=batch_id).agg(F.max("latest")).first()[0]
+        now = max(filter(None, [before, batch.agg(F.max("time")).first()[0]]), default=None)
+        alerts.write(batch.where(is_router_alert() & (interval > closed(before))), interval, batch_id)
+        due = [part for part in alerts.versions(batch_id + 1) if closed(before) < part <= closed(now)]
+        messages.write(ev.rollup(alerts.read(due, below=batch_id + 1), n, interval_seconds), F.lit(0), batch_id)
+        clock.write(spark.createDataFrame([(now,)], "latest timestamp_ntz"), F.lit(0), batch_id)
+
+    return start(lambda: stream.writeStream.foreachBatch(take_in).option("checkpointLocation", checkpoint_dir), available_now)
+
+
+def read_rollup(spark: SparkSession, out_dir: str) -> DataFrame:
+    return PartLog(spark, f"{out_dir}/messages", ROLLUP_SCHEMA).read()
 
 
 # ---------------------------------------------------------------- downsampling
 
+TIER_SCHEMA = ("host string, service string, precision_s bigint, bucket_start timestamp_ntz, metric double, sum double, "
+               "n bigint")
+
+
 def downsample_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                       tiers: list[tuple[int, int]], available_now: bool = True, files_per_batch: int = 1):
     """Append each tier's closed buckets (sum, count and mean of non-null metric
-    per series) to ``out_dir``, partitioned by tier.  The tiers are independent
-    windowed aggregations of the raw values, unioned into one query with one
-    checkpoint.  Retention applies when reading: see ``read_downsampled``."""
-    stream = where(read_event_stream(spark, source_dir, files_per_batch), F.col("metric").isNotNull())
-    parts = []
-    for precision, _ in tiers:
-        parts.append(stream.groupBy("host", "service", F.window("time", f"{precision} seconds"))
-                     .agg(F.sum("metric").alias("sum"), F.count("metric").alias("n"))
-                     .filter(F.col("n") > 0)
-                     .select("host", "service", F.lit(precision).cast("bigint").alias("precision_s"),
-                             F.col("window.start").cast("timestamp_ntz").alias("bucket_start"),
-                             (F.col("sum") / F.col("n")).alias("metric"), "sum", "n"))
-    tiers_df = parts[0]
-    for part in parts[1:]:
-        tiers_df = tiers_df.unionByName(part)
+    per series) to ``out_dir``, partitioned by tier.  Each reading is copied into its
+    bucket of every tier, and one aggregation of the raw values serves all tiers.  The
+    watermark follows the buckets' ends, so it allows for the longest bucket as well.
+    Retention applies when reading: see ``read_downsampled``."""
+    stream = spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    widths = {precision: precision * 1_000_000 for precision, _ in tiers}
+    micros = F.unix_micros(F.col("time").cast("timestamp"))
+    buckets = F.array(*[F.struct(F.lit(precision).cast("bigint").alias("precision_s"),
+                                 F.timestamp_micros((F.floor(micros / width) + 1) * width).alias("time")) for precision, width in widths.items()])
+    ends = (stream.select("host", "service", "metric", F.explode(buckets).alias("_b")).select("host", "service", "metric", "_b.*")
+            .withWatermark("time", f"{int(LATENESS.split()[0]) * 3600 + max(widths)} seconds"))
+    closed = (where(ends, F.col("metric").isNotNull()).groupBy("host", "service", "precision_s", "time")
+              .agg(F.sum("metric").alias("sum"), F.count("metric").alias("n")))
+    started = F.timestamp_micros(F.unix_micros("time") - F.col("precision_s") * 1_000_000).cast("timestamp_ntz")
+    tiers_df = closed.select("host", "service", "precision_s", started.alias("bucket_start"), (F.col("sum") / F.col("n")).alias("metric"), "sum", "n")
     return start(lambda: tiers_df.writeStream.format("parquet").outputMode("append").partitionBy("precision_s")
-                .option("path", out_dir).option("checkpointLocation", checkpoint_dir), available_now)
+                 .option("path", out_dir).option("checkpointLocation", checkpoint_dir), available_now)
 
 
 def read_downsampled(spark: SparkSession, out_dir: str, tiers: list[tuple[int, int]], as_of) -> DataFrame:
     """The stored tiers, each keeping buckets that start within its retention of ``as_of``."""
-    from quarry.functions.parsing import epoch_micros, from_epoch_micros
-
-    stored = spark.read.parquet(out_dir)
+    stored = spark.read.schema(TIER_SCHEMA).parquet(out_dir)
     keep = F.lit(False)
     as_of_ts = F.lit(as_of).cast("timestamp_ntz")
     for precision, retention in tiers:
         oldest = from_epoch_micros(epoch_micros(as_of_ts) - F.lit(retention * 1_000_000))
         keep = keep | ((F.col("precision_s") == precision) & (F.col("bucket_start") >= oldest))
-    return stored.filter(keep).select("host", "service", F.col("precision_s").cast("bigint").alias("precision_s"),
-                                      "bucket_start", "metric", "sum", "n")
+    return stored.filter(keep).select("host", "service", "precision_s", "bucket_start", "metric", "sum", "n")
 
 
 # ---------------------------------------------------------------- window percentiles

@@ -127,3 +127,10 @@ def test_stored_tables_without_rows_can_be_read(spark, scratch):
     assert monitoring.graphite_storage_feed(spark, f"{scratch}/quiet").columns == ["path", "metric", "epoch_s"]
     for job in (monitoring.graphite_storage_feed, monitoring.downsample_tiers):
         assert job(spark, f"{scratch}/quiet").collect() == []
+
+
+def test_a_missing_priority_breaks_no_rule(spark, scratch):
+    fine = {"call_date": "01/02/2018", "delay": "1", "neighborhood": "a", "city": "b"}
+    _fire_calls(spark, f"{scratch}/rules", [{**fine, "row_id": "1"}, {**fine, "row_id": "2", "priority": "9"}, {**fine, "row_id": "3", "priority": "E"}])
+    rows = fire_calls.fire_calls_domain_violations(spark, f"{scratch}/rules", f"{scratch}/rules_out").collect()
+    assert [tuple(r) for r in rows] == [("2", "bad_priority")]
