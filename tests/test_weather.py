@@ -54,16 +54,16 @@ def _record(fields):
 
 
 def test_sample_record(spark):
-    # A record assembled from the documented field texts of the lab's sample observation.
-    line = _record([(5, "999999"), (11, "94910"), (16, "19501231"), (24, "1400"), (29, "+42550"),
-                    (35, "-092400"), (47, "+0265"), (61, "158"), (64, "5"), (71, "06096"), (76, "4"),
-                    (79, "012800"), (86, "9"), (88, "-0050"), (93, "4"), (94, "-0078"), (99, "5"),
-                    (100, "99999"), (105, "9")])
+    # A record made up for this test.
+    line = _record([(5, "123456"), (11, "65432"), (16, "19540317"), (24, "0630"), (29, "+12345"),
+                    (35, "-067890"), (47, "+0042"), (61, "270"), (64, "1"), (71, "01500"), (76, "5"),
+                    (79, "009000"), (86, "1"), (88, "-0123"), (93, "1"), (94, "-0145"), (99, "1"),
+                    (100, "10132"), (105, "1")])
     from quarry.sources.fixed_width import parse_lines
 
     row = parse_lines(spark.createDataFrame([(line,)], "line string")).first()
-    assert tuple(row) == ("999999", "94910", dt.date(1950, 12, 31), 1400, 42.55, -92.4, 265, 158, 5, 6096, 4,
-                          12800, 9, -5.0, 4, -78.0, 5, 9999.9, 9)
+    assert tuple(row) == ("123456", "65432", dt.date(1954, 3, 17), 630, 12.345, -67.89, 42, 270, 1, 1500, 5,
+                          9000, 1, -12.3, 1, -145.0, 1, 1013.2, 1)
 
 
 def test_short_and_signed_fields(spark):
