@@ -1,16 +1,18 @@
 """Benchmark items that reappear in documents, also with other names and numbers.
 
-Texts are turned into templates: numbers, units after numbers, and names (runs of
-capitalised words) become typed placeholders.  A capitalised word that begins a sentence
-may be a name or not, so windows with such words are read both ways.  Every window of
-template words is hashed and joined with the windows of the benchmark items.  An item
+Texts are turned into templates: numbers, also written as words, the word after a number
+(its unit, or what is counted), and names (runs of capitalised words) become typed placeholders.
+A capitalised word that begins a sentence may be a name or not, so windows with such words
+are read both ways.  Every window of template words is hashed and joined with those windows of
+the benchmark items that hold some words of their own.  An item
 counts as found in a document when most of its windows are there and, at one of the places
 where it stands, its slots are filled consistently: where the item repeats a name or
-number, the document repeats the one that stands in for it.
+number, the document repeats the one that stands in for it.  An item shorter than a window has to be
+a whole sentence of the document, or several, since its few words may well stand inside others.
 Everything runs as DataFrame expressions.
 
-Defined results: null and empty texts match nothing; an item shorter than a window is
-matched as a whole, with the words that begin its sentences as they are; equal items are
+Defined results: null and empty texts match nothing; nor do items that say nothing of their own,
+such as a number, one word, or a row of numbers; equal items are
 reported under their smallest id; an item that stands in a document several times is
 reported once; other columns of the input are ignored.
 """
@@ -25,8 +27,11 @@ from quarry.tables import load
 
 WINDOW = 8                   # words compared at once
 LEAST_SHARE = 0.6            # of an item's windows that a document must hold
-LEAST_CONSISTENT = 0.8       # of an item's slots that are filled as the item repeats them
-UNITS = "km|cm|mm|m|kg|mg|g|lb|lbs|oz|l|ml|h|hours?|min|minutes?|s|seconds?|days?|weeks?|months?|years?|miles?|meters?|feet|inches|dollars?|euros?|cents?|percent"
+LEAST_CONSISTENT = 0.8       # of the repetitions in an item's slots that the document has as well
+LEAST_WORDS = 2              # that are no placeholders, in a window or a short item that counts
+NUMBERS = ("one|two|three|four|five|six|seven|eight|nine|ten|eleven|twelve|thirteen|fourteen|fifteen|sixteen|seventeen|eighteen|nineteen|"
+           "twenty|thirty|forty|fifty|sixty|seventy|eighty|ninety|hundred|thousand|million")
+SENTENCE_END = r"[.!?]+(?=\s)|\n+"
 SIGNS = ".,;:!?\"'()[]{}|#$%&*<>=_“”„«»…"
 NAME = r"\p{Lu}\p{Ll}\p{L}*"
 VALUE, TIE = "\x01", "\x02"  # before what a placeholder replaces; between the words of one name
@@ -35,17 +40,19 @@ VALUE, TIE = "\x01", "\x02"  # before what a placeholder replaces; between the w
 def _valued(text: Column) -> Column:
     """A text's words with blanks between them, and with placeholders that carry what they replace after VALUE.
 
-    ``§n`` is a name, ``§i`` a capitalised word that begins a sentence, ``§d`` a number and ``§u`` a unit.
+    ``§n`` is a name, ``§i`` a capitalised word that begins a sentence, ``§d`` a number and ``§u`` the word after it.
     """
     # What a match starts with is rare, and looking behind comes after it: that saves most of the time.
     free = F.translate(text, f"§{VALUE}{TIE}", "   ")
-    tied = F.regexp_replace(free, rf"(\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}\p{{L}}*)\s(?=\p{{Lu}}\p{{Ll}})", f"$1{TIE}")
+    counted = F.regexp_replace(free, rf"(?i)(?<![\p{{L}}\p{{N}}])(?=[efhmnost])({NUMBERS})(?![\p{{L}}\p{{N}}])", f"§d{VALUE}$1")
+    whole = F.regexp_replace(counted, r"[.,](?=\d)(?<=\d.)", "")
+    tied = F.regexp_replace(whole, rf"(\p{{Lu}}(?<![\p{{L}}{VALUE}].)\p{{Ll}}\p{{L}}*)\s(?=\p{{Lu}}\p{{Ll}})", f"$1{TIE}")
     named = F.regexp_replace(tied, rf"(?s)[\s{TIE}](?=\p{{Lu}})(?<=[\p{{L}}\p{{N}},;:].)({NAME}(?:{TIE}{NAME})*)", f" §n{VALUE}$1")
     begun = F.regexp_replace(named, rf"(\p{{Lu}}(?<![\p{{L}}{VALUE}{TIE}].)\p{{Ll}}\p{{L}}*)", f"§i{VALUE}$1")
     blanks = "\n\t\r "
     plain = F.translate(F.lower(begun), blanks + SIGNS, " " * len(blanks + SIGNS))
     numbered = F.regexp_replace(plain, r"(\d(?<![\p{L}\d].)\d*)", f"§d{VALUE}$1 ")
-    return F.regexp_replace(numbered, rf"(§d[^ ]* +)({UNITS})(?= |$)", f"$1§u{VALUE}$2")
+    return F.regexp_replace(numbered, "(§d[^ ]* +)([^ §]+)", f"$1§u{VALUE}$2")
 
 
 def _split(words: Column) -> Column:
@@ -61,18 +68,51 @@ def _readings(texts: DataFrame) -> DataFrame:
         "named": _split(F.regexp_replace("joined", f"§i{VALUE}[^ ]*", "§n"))}).drop("joined", "text")
 
 
-def _windows(words: str, length: int) -> Column:
-    """Hash of every run of ``length`` words; no runs where there are fewer words."""
-    return F.when(F.size(words) >= length, F.transform(
-        F.sequence(F.lit(1), F.size(words) - length + 1), lambda at: F.xxhash64(F.slice(words, at, length))))
+def _own_words(words: Column) -> Column:
+    return F.size(F.filter(words, lambda word: ~word.startswith("§")))
 
 
-def _hashes(length: int) -> Column:
-    """At each place the window's hash, and that of its other reading if it has one."""
-    if length < WINDOW:
-        return F.transform(_windows("words", length), lambda one: F.array(one))
-    return F.zip_with(_windows("words", length), _windows("named", length),
-                      lambda one, other: F.when(one == other, F.array(one)).otherwise(F.array(one, other)))
+def _windows(words: str, least: int) -> Column:
+    """Hash of every run of WINDOW words; null if fewer than ``least`` of them are no placeholders."""
+    def window(at: Column) -> Column:
+        run = F.slice(words, at, WINDOW)
+        return F.when(_own_words(run) >= least, F.xxhash64(run)) if least else F.xxhash64(run)
+
+    return F.when(F.size(words) >= WINDOW, F.transform(F.sequence(F.lit(1), F.size(words) - WINDOW + 1), window))
+
+
+def _placed(texts: DataFrame, key: str, place: str, least: int = 0) -> DataFrame:
+    """One row per window: (key, place, its hash), and one for its other reading if it has one."""
+    both = F.zip_with(_windows("words", least), _windows("named", least),
+                      lambda one, other: F.when(one.eqNullSafe(other), F.array(one)).otherwise(F.array(one, other)))
+    return texts.select(key, F.posexplode(both).alias(place, "both")).select(key, place, F.explode("both").alias("window"))
+
+
+def _sentences(text: Column) -> Column:
+    """The template words of each sentence, joined by blanks; words that begin it stay as they are."""
+    def template(sentence: Column) -> Column:
+        kept = F.regexp_replace(F.regexp_replace(_valued(sentence), f"(§[ndu]){VALUE}[^ ]*", "$1"), f"§i{VALUE}", "")
+        return F.array_join(_split(kept), " ")
+
+    return F.filter(F.transform(F.split(text, SENTENCE_END), template), lambda sentence: sentence != "")
+
+
+def _find_short(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Items shorter than a window that are whole sentences of a document."""
+    wanted = items.select("item_id", _sentences(F.col("text")).alias("sentences")).where(
+        _own_words(F.split(F.array_join("sentences", " "), " ")) >= LEAST_WORDS)
+    lengths = [row.n for row in wanted.select(F.size("sentences").alias("n")).distinct().collect()]      # fewer than WINDOW numbers
+    if not lengths:
+        return docs.select("doc_id").limit(0).join(items.select("item_id").limit(0), F.lit(True)).withColumn("share", F.lit(1.0))
+    read = docs.select("doc_id", _sentences(F.col("text")).alias("sentences"))
+
+    def runs(n: int) -> Column:
+        hashes = F.transform(F.sequence(F.lit(1), F.size("sentences") - n + 1), lambda at: F.xxhash64(F.slice("sentences", at, n)))
+        return F.when(F.size("sentences") >= n, hashes).otherwise(F.array().cast("array<bigint>"))
+
+    known = measured(wanted.select("item_id", F.xxhash64("sentences").alias("run")))
+    return (read.select("doc_id", F.explode(F.flatten(F.array(*map(runs, lengths)))).alias("run")).join(known, "run")
+            .select("doc_id", "item_id", F.lit(1.0).alias("share")).distinct())
 
 
 def _slots(texts: DataFrame, key: str, value: str, repeated: bool) -> DataFrame:
@@ -85,7 +125,8 @@ def _slots(texts: DataFrame, key: str, value: str, repeated: bool) -> DataFrame:
     wanted = F.col(value).startswith("§")
     if repeated:
         wanted &= F.array_contains("all", name)
-    return words.where(wanted).select(key, "place", name.alias(value))
+    # Of a name the last word counts: the first may belong to the sentence, as in "So Anna Smith".
+    return words.where(wanted).select(key, "place", F.regexp_replace(name, f"{VALUE}.*{TIE}", VALUE).alias(value))
 
 
 def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -94,22 +135,13 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     ``docs`` has doc_id and text, ``items`` has item_id and text.
     """
     known = items.where(F.col("text").isNotNull()).groupBy("text").agg(F.min("item_id").alias("item_id"))
-    templates = (_readings(known).withColumn("length", F.least(F.size("words"), F.lit(WINDOW))).where(F.col("length") > 0))
-    lengths = [row.length for row in templates.select("length").distinct().collect()]   # at most WINDOW numbers
-    if not lengths:
-        return docs.select("doc_id").limit(0).join(items.select("item_id").limit(0), F.lit(True)).withColumn("share", F.lit(0.0))
-
-    def keyed(rows: DataFrame, key: str, place: str, only: Column | None = None) -> DataFrame:
-        found = None
-        for length in lengths:
-            part = (rows if only is None else rows.where(only == length)).select(
-                key, F.posexplode(_hashes(length)).alias(place, "both")).select(key, place, F.explode("both").alias("window"))
-            found = part if found is None else found.unionByName(part)
-        return found
-
-    item_windows = keyed(templates, "item_id", "item_place", F.col("length"))
-    sizes = templates.select("item_id", (F.size("words") - F.col("length") + 1).alias("n_windows"))
-    doc_windows = keyed(_readings(docs.select("doc_id", "text")), "doc_id", "doc_place")
+    templates = _readings(known)
+    short = known.join(templates.where(F.size("words") < WINDOW).select("item_id"), "item_id")
+    # A window that an item repeats stands for all its places.
+    item_windows = (_placed(templates, "item_id", "item_place", LEAST_WORDS).where(F.col("window").isNotNull())
+                    .groupBy("item_id", "window").agg(F.min("item_place").alias("item_place")))
+    sizes = item_windows.groupBy("item_id").agg(F.countDistinct("item_place").alias("n_windows"))
+    doc_windows = _placed(_readings(docs.select("doc_id", "text")), "doc_id", "doc_place")
     shared = (doc_windows.join(measured(item_windows), "window")
               .select("doc_id", "item_id", "item_place", (F.col("doc_place") - F.col("item_place")).alias("shift")).distinct().checkpoint())
     # How much of the item is in the document, and every place where enough of it stands.
@@ -120,17 +152,18 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     most = held.groupBy("doc_id", "item_id").agg(F.max("n").alias("most"))
     places = measured(held.join(most, ["doc_id", "item_id"]).where(F.col("n") >= LEAST_SHARE * F.col("most"))
                       .select("doc_id", "item_id", "shift", "share"))
-    # Only documents with a hit are read again, for what fills their slots.
-    hit = docs.select("doc_id", "text").join(measured(found.select("doc_id").distinct()), "doc_id")
+    # Only documents with a hit are read again, for what fills their slots.  The checkpoint keeps
+    # Spark from splitting the others' texts as well, to leave out those without words.
+    hit = docs.select("doc_id", "text").join(measured(found.select("doc_id").distinct()), "doc_id").checkpoint()
     at = ["doc_id", "item_id", "shift"]
     pairs = (places.join(_slots(known, "item_id", "item_value", True), "item_id")
              .withColumn("place", F.col("place") + F.col("shift"))
              .join(_slots(hit, "doc_id", "doc_value", False), ["doc_id", "place"])
              .groupBy(*at, "item_value", "doc_value").agg(F.count(F.lit(1)).alias("n"))
              .groupBy(*at, "item_value").agg(F.max("n").alias("same"), F.sum("n").alias("n"))
-             .groupBy(*at).agg((F.sum("same") / F.sum("n")).alias("consistent")))
+             .where(F.col("n") > 1).groupBy(*at).agg((F.sum(F.col("same") - 1) / F.sum(F.col("n") - 1)).alias("consistent")))
     return (places.join(pairs, at, "left").where(F.coalesce("consistent", F.lit(1.0)) >= LEAST_CONSISTENT)
-            .select("doc_id", "item_id", "share").distinct())
+            .select("doc_id", "item_id", "share").distinct().unionByName(_find_short(docs, short)))
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:

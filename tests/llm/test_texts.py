@@ -186,6 +186,30 @@ def test_benchmark_items_after_an_inconsistent_variant(spark):
     assert found_items(spark, item, [variant + " " + item, variant + " " + variant, item + " " + variant]) == {0, 2}
 
 
+def test_items_that_say_nothing_of_their_own_are_in_no_document(spark):
+    texts = ["There are 7 days in a week.", "He said yes to it.", "Yes. No.", "Rows: 9 8 7 6 5 4 3 2 1 0 9 8 7 6."]
+    assert [found_items(spark, item, texts) for item in ("12", "Yes", "1 2 3 4 5 6 7 8 9 10 11 12")] == [set()] * 3
+
+
+def test_short_items_are_whole_sentences(spark):
+    texts = ["He asked: what is it that you want to know about them?", "What is it?", "Well. What is it? Nothing", "what is it\nWho knows.", "So what is it?"]
+    assert found_items(spark, "What is it?", texts) == {1, 2, 3}
+    assert found_items(spark, "What is it? Who knows.", texts) == {3}
+
+
+def test_items_with_other_units_and_number_words(spark):
+    item = "A farmer has twelve pounds of seed and uses seven pounds for the first field, so how much seed is left?"
+    texts = [item, item.replace("pounds", "kg"), item.replace("pounds", "kilograms"), item.replace("twelve", "nine").replace("seven", "four"),
+             item.replace("twelve", "12.5").replace("seven", "3"), item.replace("pounds for", "liters for")]
+    assert found_items(spark, item, texts) == {0, 1, 2, 3, 4}          # in the last one, one unit became two
+
+
+def test_long_runs_of_numbers_do_not_meet_everywhere(spark):
+    item = "Add the numbers on this list and say which is the largest: " + " ".join(str(i) for i in range(3000))
+    numbers = " ".join(str(i * 7) for i in range(30000))
+    assert found_items(spark, item, [numbers, item + " " + numbers]) == {1}
+
+
 def test_classifiers_on_held_out_texts(spark):
     rude = ["nitwit", "blockhead", "numbskull"]
     def text(i):
