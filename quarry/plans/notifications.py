@@ -10,6 +10,7 @@ from pyspark.sql.window import Window
 
 from quarry.functions.parsing import bucket_start, epoch_micros, from_epoch_micros
 from quarry.plans import monitoring
+from quarry.session import ensure_checkpoint_dir
 from quarry.streaming.jobs import alerts_batch
 
 ALERT_ORDER = ["time", "service", "kind", "state", "metric", "description"]
@@ -68,7 +69,9 @@ def _body():
 def alert_notifications(spark: SparkSession, data_dir: str, as_of: dt.datetime = monitoring.AS_OF) -> DataFrame:
     """Messages for every process alert in the event log up to ``as_of``."""
     events = monitoring.events(spark, data_dir)
-    return notifications(alerts_batch(events, as_of), events)
+    ensure_checkpoint_dir(spark)
+    # The alerts, few beside the events, are needed twice: for the messages and for the times to look up.
+    return notifications(alerts_batch(events, as_of).checkpoint(), events.select("host", "service", "time", "metric"))
 
 
 _RENAME_ALERT = """CASE WHEN regexp_matches(service, '^processes-(.*)/ps_count$')
