@@ -25,14 +25,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.blocks import in_blocks
 from quarry.llm.runs import pieces, runs
 from quarry.llm.sizes import measured
-from quarry.llm.words import BYTE_CODES
+from quarry.llm.words import BYTE_CODES, mixed
 from quarry.session import ensure_checkpoint_dir
 from quarry.tables import load
 
@@ -63,29 +62,46 @@ class _Powers:
 POWERS = _Powers()
 
 
-def segments(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(anchor, start, stop) of each segment: the strings starting at start..stop have their anchor there."""
-    data = np.frombuffer(text, np.uint8)
-    count = len(data) - ANCHOR + 1
-    window = length - ANCHOR + 1
+def segments(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+    """(text number, anchor hash, digest, start, size) of each segment: the strings in it share one anchor occurrence.
+
+    The texts are looked at as one, which saves most of the time for short ones; strings
+    across their borders are left out.  Both hashes come from the same running sums.
+    """
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    sizes = np.array([len(text) for text in texts])
     if len(data) < length:
-        none = np.zeros(0, np.int64)
-        return none, none, none
+        return (np.zeros(0, np.int64),) * 5
+    count = len(data) - ANCHOR + 1
     up, down = POWERS.upto(len(data))
-    sums = np.append(np.uint64(0), np.cumsum(BYTE_CODES[data] * up))
-    rolled = (sums[ANCHOR:] - sums[:-ANCHOR]) * down[:count]
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_CODES[data] * up, out=sums[1:])
+    rolled = sums[ANCHOR:] - sums[:-ANCHOR]
+    rolled *= down[:count]
     rolled ^= rolled >> np.uint64(32)
     rolled *= np.uint64(0xD1342543DE82EF95)
     # The hash above, the place below: the smallest of both is the leftmost smallest hash.
     lowest = (rolled & np.uint64(0xFFFFFFFF00000000)) | np.arange(count, dtype=np.uint64)
-    covered = 1
+    covered, window = 1, length - ANCHOR + 1
     while covered < window:
         more = min(covered, window - covered)
         lowest = np.minimum(lowest[:-more], lowest[more:])
         covered += more
-    place = (lowest & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    starts = np.flatnonzero(np.diff(place, prepend=-1))
-    return place[starts], starts, np.append(starts[1:], len(place)) - 1
+    # A segment ends where the anchor changes or the text has no room for another string.
+    begins = np.cumsum(sizes) - sizes
+    change = np.ones(len(lowest) + 1, bool)
+    np.not_equal(lowest[1:], lowest[:-1], out=change[1:-1])
+    change[begins[begins < len(lowest)]] = True
+    over = begins + np.maximum(sizes - length + 1, 0)
+    change[over[over < len(lowest)]] = True
+    edges = np.flatnonzero(change)
+    starts, stops = edges[:-1], edges[1:] - 1 + length
+    owner = np.searchsorted(begins, starts, "right") - 1
+    inside = starts < over[owner]
+    starts, stops, owner = starts[inside], stops[inside], owner[inside]
+    digests = mixed(mixed((sums[stops] - sums[starts]) * down[starts], 0x9E3779B97F4A7C15) + (stops - starts).astype(np.uint64), 0xD1342543DE82EF95)
+    anchors = rolled[(lowest[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)]
+    return owner, anchors.astype(np.int64), digests.astype(np.int64), starts - begins[owner], stops - starts
 
 
 class RunLengthIndex:
@@ -131,7 +147,7 @@ def _eight_bytes(data: np.ndarray) -> np.ndarray:
 def suffix_order(data: np.ndarray) -> np.ndarray:
     """The suffix array, by doubling the compared length; only suffixes still tied are sorted again."""
     size = len(data)
-    order = np.argsort(_eight_bytes(data), kind="stable")
+    order = np.argsort(_eight_bytes(data))
     keys = _eight_bytes(data)[order]
     first = np.append(True, keys[1:] != keys[:-1])
     group = np.flatnonzero(first)[np.cumsum(first) - 1]        # a group is named by its first rank
@@ -145,7 +161,7 @@ def suffix_order(data: np.ndarray) -> np.ndarray:
         suffixes = order[tied]
         further = suffixes + depth
         key = rank[suffixes] * (size + 1) + np.where(further < size, rank[np.minimum(further, size - 1)] + 1, 0)
-        again = np.argsort(key, kind="stable")
+        again = np.argsort(key)
         order[tied] = suffixes[again]
         key = key[again]
         new = np.append(True, key[1:] != key[:-1])
@@ -192,18 +208,11 @@ def repeated_ranges(docs: DataFrame, length: int = 200) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            columns: list[list] = [[], [], [], [], []]
-            for name, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), strict=True):
-                anchors, starts, stops = segments(text or b"", length)
-                stops = stops + length
-                columns[0] += [xxhash.xxh3_64_intdigest(text[a:a + ANCHOR]) - (1 << 63) for a in anchors.tolist()]
-                columns[1] += [xxhash.xxh3_64_intdigest(text[a:b]) - (1 << 63) for a, b in zip(starts.tolist(), stops.tolist(), strict=True)]
-                columns[2] += [name] * len(starts)
-                columns[3] += starts.tolist()
-                columns[4] += (stops - starts).tolist()
+        for batch in pieces(batches, 32):
+            owner, anchors, digests, starts, sizes = segments([t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()], length)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, [pa.int64()] * 3 + [pa.int32()] * 2, strict=True)], ["anchor", "digest", "id", "start", "size"])
+                [pa.array(anchors), pa.array(digests), pa.array(batch.column(0).to_numpy()[owner]), pa.array(starts.astype(np.int32)),
+                 pa.array(sizes.astype(np.int32))], ["anchor", "digest", "id", "start", "size"])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("anchor", pa.int64()), ("digest", pa.int64()), ("ranges", pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))])
@@ -234,6 +243,7 @@ def repeated_ranges(docs: DataFrame, length: int = 200) -> DataFrame:
                     [pa.array([w["anchor"] for w in wanted], pa.int64()), pa.array([w["digest"] for w in wanted], pa.int64()),
                      pa.array([text[w["start"]:w["start"] + w["size"]] for w in wanted], pa.binary())], ["anchor", "digest", "segment"])
 
+    # Used twice: cutting the texts again costs less than storing some 40 bytes for each segment.
     cuts = docs.select("id", "text").mapInArrow(cut, "anchor long, digest long, id long, start int, size int")
     several = cuts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high")).where(F.col("n") > 1)
     met = cuts.join(several.select("anchor", (F.col("low") != F.col("high")).alias("mixed")), "anchor").checkpoint()
