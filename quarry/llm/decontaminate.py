@@ -2,8 +2,7 @@
 
 Texts are turned into templates: numbers, also written as words, the word after a number
 (its unit, or what is counted), and names (runs of capitalised words) become typed placeholders.
-A capitalised word that begins a sentence may be a name or not, so windows with such words
-are read both ways.  Every window of template words is hashed and joined with those windows of
+So does the word that begins a sentence, since it may be a name or not.  Every window of template words is hashed and joined with those windows of
 the benchmark items that hold some words of their own.  An item
 counts as found in a document when most of its windows are there and, at one of the places
 where it stands, its slots are filled consistently: where the item repeats a name or
@@ -29,8 +28,9 @@ WINDOW = 8                   # words compared at once
 LEAST_SHARE = 0.6            # of an item's windows that a document must hold
 LEAST_CONSISTENT = 0.8       # of the repetitions in an item's slots that the document has as well
 LEAST_WORDS = 2              # that are no placeholders, in a window or a short item that counts
-NUMBERS = ("one|two|three|four|five|six|seven|eight|nine|ten|eleven|twelve|thirteen|fourteen|fifteen|sixteen|seventeen|eighteen|nineteen|"
-           "twenty|thirty|forty|fifty|sixty|seventy|eighty|ninety|hundred|thousand|million")
+NUMBERS = ("one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen "
+           "twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million").split()
+NUMBER = "|".join(f"{first}(?:{'|'.join(n[1:] for n in NUMBERS if n[0] == first)})" for first in sorted({n[0] for n in NUMBERS}))
 SENTENCE_END = r"[.!?]+(?=\s)|\n+"
 SIGNS = ".,;:!?\"'()[]{}|#$%&*<>=_“”„«»…"
 NAME = r"\p{Lu}\p{Ll}\p{L}*"
@@ -40,18 +40,18 @@ VALUE, TIE = "\x01", "\x02"  # before what a placeholder replaces; between the w
 def _valued(text: Column) -> Column:
     """A text's words with blanks between them, and with placeholders that carry what they replace after VALUE.
 
-    ``§n`` is a name, ``§i`` a capitalised word that begins a sentence, ``§d`` a number and ``§u`` the word after it.
+    ``§n`` is a name, ``§i`` what begins a sentence, ``§d`` a number and ``§u`` the word after it.
     """
     # What a match starts with is rare, and looking behind comes after it: that saves most of the time.
-    free = F.translate(text, f"§{VALUE}{TIE}", "   ")
-    counted = F.regexp_replace(free, rf"(?i)(?<![\p{{L}}\p{{N}}])(?=[efhmnost])({NUMBERS})(?![\p{{L}}\p{{N}}])", f"§d{VALUE}$1")
-    whole = F.regexp_replace(counted, r"[.,](?=\d)(?<=\d.)", "")
-    tied = F.regexp_replace(whole, rf"(\p{{Lu}}(?<![\p{{L}}{VALUE}].)\p{{Ll}}\p{{L}}*)\s(?=\p{{Lu}}\p{{Ll}})", f"$1{TIE}")
-    named = F.regexp_replace(tied, rf"(?s)[\s{TIE}](?=\p{{Lu}})(?<=[\p{{L}}\p{{N}},;:].)({NAME}(?:{TIE}{NAME})*)", f" §n{VALUE}$1")
-    begun = F.regexp_replace(named, rf"(\p{{Lu}}(?<![\p{{L}}{VALUE}{TIE}].)\p{{Ll}}\p{{L}}*)", f"§i{VALUE}$1")
+    free = F.concat(F.lit(". "), F.regexp_replace(text, f"[§{VALUE}{TIE}]", " "))
+    whole = F.regexp_replace(free, r"[.,](?=\d)(?<=\d.)", "")
+    tied = F.regexp_replace(whole, rf"(\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}\p{{L}}*)\s(?=\p{{Lu}}\p{{Ll}})", f"$1{TIE}")
+    begun = F.regexp_replace(tied, r"([.!?]\s+)(?=\p{L})", f"$1§i{VALUE}")
+    named = F.regexp_replace(begun, rf"(\p{{Lu}}(?<![\p{{L}}{VALUE}{TIE}].)\p{{Ll}}\p{{L}}*)", f"§n{VALUE}$1")
     blanks = "\n\t\r "
-    plain = F.translate(F.lower(begun), blanks + SIGNS, " " * len(blanks + SIGNS))
-    numbered = F.regexp_replace(plain, r"(\d(?<![\p{L}\d].)\d*)", f"§d{VALUE}$1 ")
+    plain = F.translate(F.lower(named), blanks + SIGNS, " " * len(blanks + SIGNS))
+    counted = F.regexp_replace(plain, rf" ((?:{NUMBER})(?= ))", f" §d{VALUE}$1")
+    numbered = F.regexp_replace(counted, r"(\d(?<![\p{L}\d].)\d*)", f"§d{VALUE}$1 ")
     return F.regexp_replace(numbered, "(§d[^ ]* +)([^ §]+)", f"$1§u{VALUE}$2")
 
 
@@ -59,42 +59,32 @@ def _split(words: Column) -> Column:
     return F.array_remove(F.split(words, " "), "")
 
 
-def _readings(texts: DataFrame) -> DataFrame:
-    """``texts`` with its template words twice: ``words`` keeps what begins a sentence, ``named`` takes it for a name."""
-    joined = F.regexp_replace(_valued(F.col("text")), f"(§[ndu]){VALUE}[^ ]*", "$1")
-    texts = texts.withColumn("joined", joined)
-    return texts.withColumns({
-        "words": _split(F.replace("joined", F.lit(f"§i{VALUE}"), F.lit(""))),
-        "named": _split(F.regexp_replace("joined", f"§i{VALUE}[^ ]*", "§n"))}).drop("joined", "text")
+def _template(text: Column) -> Column:
+    """A text's template words."""
+    return _split(F.regexp_replace(_valued(text), f"{VALUE}[^ ]*", ""))
 
 
 def _own_words(words: Column) -> Column:
     return F.size(F.filter(words, lambda word: ~word.startswith("§")))
 
 
-def _windows(words: str, least: int) -> Column:
-    """Hash of every run of WINDOW words; null if fewer than ``least`` of them are no placeholders."""
+def _placed(templates: DataFrame, key: str, place: str, least: int = 0) -> DataFrame:
+    """One row per run of WINDOW words: (key, place, its hash); only runs with ``least`` words that are no placeholders."""
     def window(at: Column) -> Column:
-        run = F.slice(words, at, WINDOW)
+        run = F.slice("words", at, WINDOW)
         return F.when(_own_words(run) >= least, F.xxhash64(run)) if least else F.xxhash64(run)
 
-    return F.when(F.size(words) >= WINDOW, F.transform(F.sequence(F.lit(1), F.size(words) - WINDOW + 1), window))
-
-
-def _placed(texts: DataFrame, key: str, place: str, least: int = 0) -> DataFrame:
-    """One row per window: (key, place, its hash), and one for its other reading if it has one."""
-    both = F.zip_with(_windows("words", least), _windows("named", least),
-                      lambda one, other: F.when(one.eqNullSafe(other), F.array(one)).otherwise(F.array(one, other)))
-    return texts.select(key, F.posexplode(both).alias(place, "both")).select(key, place, F.explode("both").alias("window"))
+    last = F.size("words") - WINDOW + 1
+    hashes = F.when(last > 0, F.transform(F.sequence(F.lit(1), last), window))
+    # Without "outer", Spark would work out every template twice, the first time to leave out short ones.
+    return templates.select(key, F.posexplode_outer(hashes).alias(place, "window")).where(F.col("window").isNotNull())
 
 
 def _sentences(text: Column) -> Column:
-    """The template words of each sentence, joined by blanks; words that begin it stay as they are."""
-    def template(sentence: Column) -> Column:
-        kept = F.regexp_replace(F.regexp_replace(_valued(sentence), f"(§[ndu]){VALUE}[^ ]*", "$1"), f"§i{VALUE}", "")
-        return F.array_join(_split(kept), " ")
-
-    return F.filter(F.transform(F.split(text, SENTENCE_END), template), lambda sentence: sentence != "")
+    """The template words of each sentence, joined by blanks; the word that begins it stays as it is."""
+    kept = F.transform(F.split(text, SENTENCE_END), lambda sentence: F.array_join(_split(F.regexp_replace(
+        F.regexp_replace(_valued(sentence), f"§i{VALUE}", ""), f"{VALUE}[^ ]*", "")), " "))
+    return F.filter(kept, lambda sentence: sentence != "")
 
 
 def _find_short(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -135,13 +125,13 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     ``docs`` has doc_id and text, ``items`` has item_id and text.
     """
     known = items.where(F.col("text").isNotNull()).groupBy("text").agg(F.min("item_id").alias("item_id"))
-    templates = _readings(known)
+    templates = known.select("item_id", _template(F.col("text")).alias("words"))
     short = known.join(templates.where(F.size("words") < WINDOW).select("item_id"), "item_id")
     # A window that an item repeats stands for all its places.
-    item_windows = (_placed(templates, "item_id", "item_place", LEAST_WORDS).where(F.col("window").isNotNull())
+    item_windows = (_placed(templates, "item_id", "item_place", LEAST_WORDS)
                     .groupBy("item_id", "window").agg(F.min("item_place").alias("item_place")))
-    sizes = item_windows.groupBy("item_id").agg(F.countDistinct("item_place").alias("n_windows"))
-    doc_windows = _placed(_readings(docs.select("doc_id", "text")), "doc_id", "doc_place")
+    sizes = item_windows.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_windows"))
+    doc_windows = _placed(docs.select("doc_id", _template(F.col("text")).alias("words")), "doc_id", "doc_place")
     shared = (doc_windows.join(measured(item_windows), "window")
               .select("doc_id", "item_id", "item_place", (F.col("doc_place") - F.col("item_place")).alias("shift")).distinct().checkpoint())
     # How much of the item is in the document, and every place where enough of it stands.
