@@ -20,6 +20,8 @@ not reported; other columns of the input are kept by ``remove_passages`` as they
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.runs import pieces, runs
 from quarry.llm.sizes import measured
-from quarry.llm.words import mixed, shingle_hashes, word_hashes
+from quarry.llm.words import joined_hashes, mixed, shingle_hashes
 from quarry.session import ensure_checkpoint_dir
 from quarry.tables import load
 
@@ -39,32 +41,45 @@ GAP_COST = 0.1           # per skipped word, in words of matched text
 LEAST_WORDS = 40         # of a passage
 LEAST_IDENTITY = 0.8     # share of a passage's words that are equal in both texts
 MARGIN = LEAST_WORDS     # words that an alignment may reach beyond its chain
-BLOCK = 256              # words of an earlier document that travel together
+BLOCK = 128              # words of an earlier document that travel together
+TOGETHER = 32            # texts hashed at once
 MISMATCH = -2            # against +1 for an equal word, when ends are extended
 
 
-def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def seeds(words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(hashes, places, lengths) of the runs with the smallest hash among SEED_WINDOW neighbours.
 
+    ``words`` are those of several texts, which begin at ``firsts``; no run crosses a border.
+
     Where the same run comes again and again, its first place stands for all.  If such a
     stretch has LEAST_WORDS words it gets further seeds, for that length, twice that length
     and so on, since the first document with the run may hold it once only.
     """
-    if len(words) < SEED_WORDS:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    nothing = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    if len(words) < SEED_WORDS + SEED_WINDOW:
+        return nothing          # too short for a passage as well
     found = shingle_hashes(words, SEED_WORDS)
-    if len(found) <= SEED_WINDOW:
-        place = np.array([int(found.argmin())])
-    else:
-        place = np.unique(np.arange(len(found) - SEED_WINDOW + 1) +
-                          np.lib.stride_tricks.sliding_window_view(found, SEED_WINDOW).argmin(axis=1))
-    again = (np.diff(place, prepend=-SEED_WINDOW) < SEED_WINDOW) & (found[place] == np.append(~found[place[0]], found[place][:-1]))
+    owner = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
+    crossing = owner[:len(found)] != owner[SEED_WORDS - 1:]
+    found[crossing] = ~np.uint64(0)
+    # The hash above, the place below: the smallest of both is the leftmost smallest hash.
+    lowest = (found & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(found), dtype=np.uint64)
+    covered = 1
+    while covered < SEED_WINDOW:
+        more = min(covered, SEED_WINDOW - covered)
+        lowest = np.minimum(lowest[:-more], lowest[more:])
+        covered += more
+    place = (lowest[np.append(True, lowest[1:] != lowest[:-1])] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    place = place[~crossing[place]]
+    if not len(place):
+        return nothing
+    again = np.append(False, (np.diff(place) < SEED_WINDOW) & (found[place[1:]] == found[place[:-1]]) & (owner[place[1:]] == owner[place[:-1]]))
     first = np.flatnonzero(~again)
     last = place[np.append(first[1:], len(place)) - 1]
     extent = last - place[first] + SEED_WORDS
     for i in np.flatnonzero((last > place[first]) & (extent + 3 * SEED_WINDOW >= LEAST_WORDS)).tolist():
         start, period = place[first[i]], place[first[i] + 1] - place[first[i]]
-        stop = last[i] + SEED_WORDS + SEED_WINDOW + period
+        stop = min(last[i] + SEED_WORDS + SEED_WINDOW + period, firsts[owner[start] + 1])
         ahead = words[start + period:stop]
         extent[i] = period + int(np.append(words[start:start + len(ahead)] == ahead, False).argmin())
     place = place[first]
@@ -151,6 +166,12 @@ def align(here: np.ndarray, there: np.ndarray, anchors: list[tuple[int, int, int
     return start - more_left, stop + more_right, same
 
 
+def _promising(here: np.ndarray, there: np.ndarray, start: int, stop: int, shift: int, margin: int) -> bool:
+    """False if too few words around a single stretch are equal for any passage."""
+    low, high = max(start - MARGIN, -shift, 0), min(stop + margin, len(there) - shift, len(here))
+    return np.count_nonzero(here[low:high] == there[low + shift:high + shift]) >= LEAST_IDENTITY * LEAST_WORDS
+
+
 def _stretches(here: np.ndarray, there: np.ndarray, lengths: np.ndarray) -> list[dict[str, int]]:
     """A chain's matches as stretches of equal shift that do not overlap."""
     found: list[dict[str, int]] = []
@@ -165,13 +186,13 @@ def _stretches(here: np.ndarray, there: np.ndarray, lengths: np.ndarray) -> list
 def _chains(docs: DataFrame) -> DataFrame:
     """(id, earlier, start, stop, margin, anchors) for every chain that may become a passage."""
     def planted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            found = [seeds(word_hashes(text or b"")[0]) for text in batch.column(1).cast(pa.binary()).to_pylist()]
-            sizes = [len(places) for _, places, _ in found]
+        for batch in pieces(batches, TOGETHER):
+            words, _, _, firsts = joined_hashes([text or b"" for text in batch.column(1).cast(pa.binary()).to_pylist()])
+            hashes, places, lengths = seeds(words, firsts)
+            owner = np.searchsorted(firsts, places, "right") - 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([h for h, _, _ in found]).astype(np.int64)), pa.array(np.repeat(batch.column(0).to_numpy(), sizes)),
-                 pa.array(np.concatenate([p for _, p, _ in found]).astype(np.int32)),
-                 pa.array(np.concatenate([n for _, _, n in found]).astype(np.int32))], ["seed", "id", "place", "length"])
+                [pa.array(hashes.astype(np.int64)), pa.array(batch.column(0).to_numpy()[owner]),
+                 pa.array((places - firsts[owner]).astype(np.int32)), pa.array(lengths.astype(np.int32))], ["seed", "id", "place", "length"])
 
     def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("id", pa.int64()), ("earlier", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()), ("margin", pa.int32()),
@@ -205,18 +226,22 @@ def _chains(docs: DataFrame) -> DataFrame:
 
 
 def _with_earlier_words(chains: DataFrame, docs: DataFrame) -> DataFrame:
-    """Chains with ``words``, the earlier document's word hashes from block ``first_block`` on.
+    """Chains with the earlier document's word hashes around them, one row per ``block`` of ``words``.
 
     Earlier documents travel in blocks of words, and only those that a chain touches, so a
     document that very many others repeat is never copied whole.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            for name, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), strict=True):
-                words = word_hashes(text or b"")[0].astype(np.uint32)
-                blocks = [words[i:i + BLOCK].tobytes() for i in range(0, len(words), BLOCK)]
-                yield pa.RecordBatch.from_arrays([pa.array([name] * len(blocks), pa.int64()), pa.array(range(len(blocks)), pa.int32()),
-                                                  pa.array(blocks, pa.binary())], ["earlier", "block", "words"])
+        for batch in pieces(batches, TOGETHER):
+            words, _, _, firsts = joined_hashes([text or b"" for text in batch.column(1).cast(pa.binary()).to_pylist()])
+            words, names, numbers, blocks = words.astype(np.uint32), [], [], []
+            for name, first, stop in zip(batch.column(0).to_pylist(), firsts[:-1].tolist(), firsts[1:].tolist(), strict=True):
+                cuts = range(first, stop, BLOCK)
+                names += [name] * len(cuts)
+                numbers += range(len(cuts))
+                blocks += [words[i:min(i + BLOCK, stop)].tobytes() for i in cuts]
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(numbers, pa.int32()), pa.array(blocks, pa.binary())],
+                                             ["earlier", "block", "words"])
 
     first, last = F.col("anchors")[0], F.element_at("anchors", -1)
     low = F.greatest(F.lit(0), F.floor((first.start + first["shift"] - MARGIN) / BLOCK)).cast("int")
@@ -224,9 +249,7 @@ def _with_earlier_words(chains: DataFrame, docs: DataFrame) -> DataFrame:
     touched = chains.withColumn("block", F.explode(F.sequence(low, high)))
     needed = measured(touched.select("earlier").distinct())
     blocks = docs.select(F.col("id").alias("earlier"), "text").join(needed, "earlier").mapInArrow(cut, "earlier long, block int, words binary")
-    # One chain's blocks: at most as long as the chain.
-    return (touched.join(blocks, ["earlier", "block"]).groupBy("id", "earlier", "start", "stop", "margin", "anchors")
-            .agg(F.sort_array(F.collect_list(F.struct("block", "words"))).alias("blocks")))
+    return touched.join(blocks, ["earlier", "block"])
 
 
 def find_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -240,27 +263,32 @@ def find_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     chains = _chains(plain).checkpoint()
     # All chains of one document: together about as long as its text.
     own = _with_earlier_words(chains, plain).groupBy("id").agg(
-        F.sort_array(F.collect_list(F.struct("start", "earlier", "margin", "anchors", "blocks"))).alias("chains"))
+        F.sort_array(F.collect_list(F.struct("start", "earlier", "stop", "margin", "anchors", "block", "words"))).alias("chains"))
     texts = plain.join(measured(chains.select("id").distinct()), "id")
     kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64()), ("n_words", pa.int32()), ("identity", pa.float64()), ("first_doc_id", pa.int64())]))
 
-    def passages(text: bytes, found: list[dict]) -> Iterator[dict]:
-        words, starts, ends = word_hashes(text)
-        words = words.astype(np.uint32)
-        for row in found:
-            offset = row["blocks"][0]["block"] * BLOCK
-            there = np.frombuffer(b"".join(block["words"] for block in row["blocks"]), np.uint32)
-            start, stop, same = align(words, there, [(a["start"], a["stop"], a["shift"] - offset) for a in row["anchors"]], row["margin"])
+    def passages(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, found: list[dict]) -> Iterator[dict]:
+        for _, rows in groupby(found, key=itemgetter("start", "earlier", "stop", "margin", "anchors")):
+            rows = list(rows)
+            row, blocks = rows[0], {r["block"]: r["words"] for r in rows}         # a repeated row brings each block twice
+            offset = row["block"] * BLOCK
+            there = np.frombuffer(b"".join(blocks.values()), np.uint32)
+            anchors = [(a["start"], a["stop"], a["shift"] - offset) for a in row["anchors"]]
+            if len(anchors) == 1 and not _promising(words, there, *anchors[0], row["margin"]):
+                continue
+            start, stop, same = align(words, there, anchors, row["margin"])
             if stop - start >= LEAST_WORDS and same >= LEAST_IDENTITY * (stop - start):
                 yield {"start": int(starts[start]), "stop": int(ends[stop - 1]), "n_words": stop - start,
                        "identity": same / (stop - start), "first_doc_id": row["earlier"]}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            for at in range(len(batch)):
-                found = _uncovered(list(passages(batch.column(1)[at].as_py().encode(), batch.column(2)[at].as_py())))
-                if found:
-                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, 1), pa.array([found], kind)], [id_column, "passages"])
+        for batch in pieces(batches, TOGETHER):
+            words, starts, ends, firsts = joined_hashes([text or b"" for text in batch.column(1).cast(pa.binary()).to_pylist()])
+            words = words.astype(np.uint32)
+            found = [_uncovered(list(passages(words[a:b], starts[a:b], ends[a:b], chains.as_py())))
+                     for a, b, chains in zip(firsts[:-1].tolist(), firsts[1:].tolist(), batch.column(2), strict=True)]
+            kept = pa.array([bool(one) for one in found])
+            yield pa.RecordBatch.from_arrays([batch.column(0).filter(kept), pa.array(found, kind).filter(kept)], [id_column, "passages"])
 
     return texts.join(own, "id").select("id", "text", "chains").mapInArrow(
         run, f"{id_column} long, passages array<struct<start:long,stop:long,n_words:int,identity:double,first_doc_id:long>>")
@@ -293,8 +321,11 @@ def remove_passages(docs: DataFrame) -> DataFrame:
         return pd.Series([without_spans(text.encode(), [(p["start"], p["stop"]) for p in passages]).decode()
                           for text, passages in zip(texts, found, strict=True)])
 
-    found = find_passages(docs).checkpoint()
-    changed = docs.join(measured(found.select("doc_id")), "doc_id").join(found, "doc_id").withColumn("text", cut("text", F.col("passages")))
+    name = "passages"
+    while name in docs.columns:
+        name += "_"
+    found = find_passages(docs).withColumnRenamed("passages", name).distinct().checkpoint()      # a repeated row brings its passages twice
+    changed = docs.join(measured(found.select("doc_id")), "doc_id").join(found, "doc_id").withColumn("text", cut("text", F.col(name)))
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return docs.join(measured(found.select("doc_id")), "doc_id", "left_anti").select(*docs.columns).unionByName(changed.select(*docs.columns))

@@ -38,6 +38,18 @@ def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return mixed(np.add.reduceat(codes, starts - starts[0]), 0x9E3779B97F4A7C15), starts, ends
 
 
+def joined_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes, starts, ends, firsts) of the words of all ``texts``, looked at as one, which is faster for short ones.
+
+    Text i has the words firsts[i] to firsts[i + 1]; starts and ends count from its own beginning.
+    """
+    hashes, starts, ends = word_hashes(b"\n".join(texts))
+    begins = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    firsts = np.searchsorted(starts, begins)
+    offset = np.repeat(begins[:-1], np.diff(firsts))
+    return hashes, starts - offset, ends - offset, firsts
+
+
 def shingle_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """Hash of every run of ``length`` words, in order; of the whole sequence if it is shorter."""
     length = min(length, len(words))

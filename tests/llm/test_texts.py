@@ -110,6 +110,16 @@ def test_passages_that_the_first_documents_have_in_parts(spark):
     assert set(found) == {4} and [p.first_doc_id for p in found[4]] == [3] and found[4][0].n_words >= 60
 
 
+def test_repeated_rows_and_clashing_names_change_no_passages(spark):
+    shared = prose(90, 60)
+    rows = [(1, f"{prose(91, 50)} {shared}", "x"), (2, f"{prose(92, 50)} {shared} {prose(93, 50)}", "y")]
+    once, twice = (spark.createDataFrame(r, "doc_id long, text string, passages string") for r in (rows, rows * 2))
+    found = [{r.doc_id: r.passages for r in passages.find_passages(table).collect()} for table in (once, twice)]
+    assert found[0] == found[1] and set(found[0]) == {2}
+    cut = sorted(tuple(r) for r in passages.remove_passages(twice).collect())
+    assert cut == sorted(2 * [rows[0], (2, f"{prose(92, 50)}  {prose(93, 50)}", "y")])
+
+
 def test_passages_that_repeat_themselves(spark):
     # The first document has each phrase for a few words only; the second has the long stretches first.
     phrases = ["again", "on and on", "one two three four five six seven", " ".join(f"w{i}" for i in range(13))]
