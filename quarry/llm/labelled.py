@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Training sees at most this much of one text; scoring always reads whole texts.
-TRAINING_CHARACTERS = 20_000
+# Longer texts are no training rows, which bounds what reaches the driver; the others are used as a whole.
+TRAINING_CHARACTERS = 100_000
 
 
 def held_out(doc_id: Column) -> Column:
@@ -15,11 +15,11 @@ def held_out(doc_id: Column) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> tuple[list[bytes], list[int]]:
-    """Texts (UTF-8) and 0/1 labels of at most ``limit`` rows that are not held out.
+    """Whole texts (UTF-8) and 0/1 labels of at most ``limit`` rows that are not held out; empty lists if there are none.
 
     Half of the sample is reserved for each label, so that a rare one is learned too;
     rows are taken in the order of a hash of their id, which is the same on every run.
-    The sample is the only thing that reaches the driver, and ``limit`` bounds it.
+    The sample is the only thing that reaches the driver; ``limit`` and TRAINING_CHARACTERS bound it.
     """
     known = labels.where(F.col(label).isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", F.col(label).cast("int").alias("label"))
     chosen = None
@@ -28,8 +28,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int)
         chosen = part if chosen is None else chosen.unionByName(part)
     # At most ``limit`` pairs of two numbers: bounded, so the documents need no shuffle.
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", F.coalesce(F.substring("text", 1, TRAINING_CHARACTERS), F.lit("")).alias("text"), "label").collect())
+            .select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "label").where(F.length("text") <= TRAINING_CHARACTERS).collect())
     rows.sort(key=lambda row: (row.doc_id, row.label, row.text))
-    if not rows:
-        raise ValueError(f"no labelled documents to learn {label} from")
     return [row.text.encode() for row in rows], [row.label for row in rows]

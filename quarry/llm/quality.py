@@ -7,8 +7,8 @@ responses into one logit per chunk, and the mean logit of a document's chunks gi
 its probability of being good text.  Both training and scoring are plain numpy.
 
 Defined results: a null text counts as empty; an empty text is scored as one chunk of
-padding; labels that are null are left out of training; other columns of the input
-are ignored, whatever their names.
+padding; labels that are null are left out of training; where nothing is labelled, every
+document scores 1; other columns of the input are ignored, whatever their names.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ WIDTH = 5            # bytes under one filter
 FILTERS = 24
 HIDDEN = 16
 SLAB = 96            # chunks evaluated together; bounds the memory of one step
+LONG = 4096          # chunks of one text that are cut at once
 
 
 @dataclass
@@ -139,11 +140,23 @@ def probabilities(net: ByteConvNet, texts: list[bytes]) -> np.ndarray:
     """One probability per document, from the mean logit of its chunks."""
     if not texts:
         return np.zeros(0)
-    chunks, owner = chunk_bytes(*_joined(texts))
-    mean = np.bincount(owner, net.logits(chunks), len(texts)) / np.bincount(owner, minlength=len(texts))
+    if len(texts) == 1 and len(texts[0]) > LONG * STEP:
+        mean = np.array([_long_mean(net, texts[0])])
+    else:
+        chunks, owner = chunk_bytes(*_joined(texts))
+        mean = np.bincount(owner, net.logits(chunks), len(texts)) / np.bincount(owner, minlength=len(texts))
     return 1 / (1 + np.exp(-mean))
 
 
+def _long_mean(net: ByteConvNet, text: bytes) -> float:
+    """The mean logit of the same chunks, cut LONG at a time, so that memory does not grow with the text."""
+    count, total = 1 + -(-(len(text) - CHUNK) // STEP), 0.0
+    for first in range(0, count, LONG):
+        part = text[first * STEP:(min(first + LONG, count) - 1) * STEP + CHUNK]
+        total += float(net.logits(chunk_bytes(*_joined([part]))[0]).sum(dtype=np.float64))
+    return total / count
+
+
 def _groups(texts: list[bytes], limit: int = 1_000_000) -> Iterator[list[bytes]]:
     """Runs of neighbouring documents of about ``limit`` bytes; a longer one stands alone."""
     run, size = [], 0
@@ -190,7 +203,13 @@ def keep_good(docs: DataFrame, net: ByteConvNet, threshold: float = 0.3, text_co
 def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", max_documents: int = 6000) -> ByteConvNet:
     """Train on at most ``max_documents`` labelled documents that are not held out."""
     texts, values = labelled_sample(docs, labels, label, max_documents)
-    return train(texts, values)
+    return train(texts, values) if texts else accepting()
+
+
+def accepting() -> ByteConvNet:
+    """A network that has learned nothing and accepts every text."""
+    shapes = [(WIDTH, 256, FILTERS), FILTERS, (FILTERS, HIDDEN), HIDDEN, HIDDEN]
+    return ByteConvNet(*[np.zeros(shape, np.float32) for shape in shapes], np.full(1, 100, np.float32))
 
 
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:

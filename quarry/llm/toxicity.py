@@ -12,7 +12,8 @@ recurs in toxic documents and hardly anywhere else.  Sharing the ordinary conten
 keeps the comparison quiet on clean text.
 
 Defined results: a null text counts as empty; an empty text has one empty window and
-saves nothing; labels that are null are left out of training; case is ignored; other
+saves nothing; labels that are null are left out of training; where nothing is labelled,
+every document scores 0; case is ignored; other
 columns of the input are ignored, whatever their names.
 """
 
@@ -64,6 +65,8 @@ class CompressionClassifier:
 
     def features(self, text: bytes) -> list[float]:
         """Largest and mean largest savings over the windows, how many windows save, and the text's length."""
+        if self.curve is None and not self.ordinary:
+            return [0.0] * 5
         text = text.lower()
         ordinary, toxic = (c.compress for c in self.compressors)
         saved = []
@@ -75,6 +78,8 @@ class CompressionClassifier:
         return [best[0], best[1], sum(best) / 4, np.log1p(sum(s >= 2 for s in saved)), np.log1p(len(saved))]
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
+        if self.curve is None:
+            return np.zeros(len(features))
         mean, scale, weights, intercept = self.curve
         return 1 / (1 + np.exp(-np.clip(((features - mean) / scale) @ weights + intercept, -500, 500)))
 
@@ -120,8 +125,9 @@ def _marked_beginnings(text: bytes, telling: np.ndarray) -> Iterator[bytes]:
             yield text[first:last + GRAM]
 
 
-def _ordinary_dictionary(texts: list[bytes]) -> bytes:
-    pieces = [t[i:i + WINDOW] for t in texts for i in range(0, min(len(t), 4000), WINDOW)]
+def _ordinary_dictionary(texts: list[bytes], most: int = 60) -> bytes:
+    """Trained on at most ``most`` windows of each text, spread evenly over all of it."""
+    pieces = [t[i:i + WINDOW] for t in texts for i in range(0, len(t), max(WINDOW, len(t) // most))]
     try:
         return zstandard.train_dictionary(DICTIONARY, pieces, level=1).as_bytes()
     except zstandard.ZstdError:  # too little text to train on: use it as it is
@@ -172,7 +178,7 @@ def score(docs: DataFrame, model: CompressionClassifier, id_column: str = "doc_i
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_documents: int = 4000) -> CompressionClassifier:
     """Train on at most ``max_documents`` labelled documents that are not held out."""
     texts, values = labelled_sample(docs, labels, label, max_documents)
-    return train(texts, values)
+    return train(texts, values) if texts else CompressionClassifier(b"", b"")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
