@@ -27,7 +27,11 @@ def text_size(text: Column) -> Column:
 
 
 def assign_shards(rows: DataFrame, shards: int, order: str, size: str) -> DataFrame:
-    """``rows`` with ``shard`` (0 to shards - 1, in order) and ``slot`` (its place in the shard, from 0)."""
+    """``rows`` with ``shard`` (0 to shards - 1, in order) and ``slot`` (its place in the shard, from 0).
+
+    Columns that already have these names are replaced.
+    """
+    rows = rows.drop("shard", "slot")
     ensure_checkpoint_dir(rows.sparkSession)
     # The checkpoint fixes which partition holds which rows, also when an executor is lost.
     placed = (rows.repartitionByRange(order).sortWithinPartitions(order)

@@ -161,6 +161,13 @@ def test_shards(docs, texts):
         assert [r.slot for r in rows if r.shard == shard] == list(range(sum(r.shard == shard for r in rows)))
 
 
+def test_earlier_shards_are_replaced(spark):
+    rows = spark.createDataFrame([(i, 10, "old", "old") for i in range(6)], "doc_id long, size long, shard string, slot string")
+    got = sharding.assign_shards(rows, 2, "doc_id", "size")
+    assert got.columns == ["doc_id", "size", "shard", "slot"]
+    assert {(r.doc_id, r.shard, r.slot) for r in got.collect()} == {(i, i // 3, i % 3) for i in range(6)}
+
+
 def test_benchmark_items_with_other_names_and_numbers(spark):
     item = "At the market, Anna buys 12 apples and later Anna gives 5 apples to her brother before going home."
     items = spark.createDataFrame([(1, item), (2, item), (3, None), (4, "too short")], "item_id long, text string")
