@@ -27,3 +27,12 @@ def test_largest_first(spark, sf_dir):
     rows = candy.state_color_totals(spark, sf_dir).collect()
     totals = [r.total for r in rows if r.total is not None]
     assert totals == sorted(totals, reverse=True)
+
+
+def test_report_prints_every_group_and_their_number(spark, scratch, capsys):
+    rows = [("KX", "red", 5), ("KX", "red", 2), ("AB", "a colour with a name longer than a column", 9)]
+    spark.createDataFrame(rows, "state string, color string, count int").write.parquet(f"{scratch}/candy/candy_counts.parquet")
+    candy.report(spark, f"{scratch}/candy")
+    lines = [[cell.strip() for cell in line.strip("|").split("|")] for line in capsys.readouterr().out.splitlines() if line]
+    assert [line for line in lines if len(line) == 3] == [["state", "color", "total"], ["AB", rows[2][1], "9"], ["KX", "red", "7"]]
+    assert lines[-1] == ["groups: 2"]
