@@ -145,6 +145,19 @@ def test_first_containing_brute_force(spark):
         assert got.get(n) == (hits[0] if hits else None)
 
 
+def test_first_containing_never_broadcasts_cut_texts(spark, capsys, tmp_path):
+    # File names and addresses made up for this test.
+    spark.createDataFrame([(f"photo_{i}.png",) for i in range(50)], "n string").write.parquet(f"{tmp_path}/needles")
+    spark.createDataFrame([(i, f"https://store.test/{i}/photo_{i % 60}.png") for i in range(200)], "key int, text string").write.parquet(f"{tmp_path}/texts")
+    found = joins.first_containing(spark.read.parquet(f"{tmp_path}/needles"), "n", spark.read.parquet(f"{tmp_path}/texts"), "text", "key", ["key"])
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 3
+    assert plan.count("BroadcastHashJoin") == 1       # the row that an empty needle gets
+    assert {r.n: r.key for r in found.collect()} == {f"photo_{i}.png": i for i in range(50)}
+
+
 def test_throttle_and_rollup(spark):
     rows = [(T0 + dt.timedelta(seconds=s), "h", "riemann x", "expired", m, None, None, None)
             for s, m in [(0, 1.0), (1, None), (599, 2.0), (600, 3.0), (601, 1.0)] + [(3600 + i, 0.0) for i in range(8)]]
