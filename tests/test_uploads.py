@@ -31,6 +31,13 @@ def test_substring_match_small(spark):
                    4: "https://r/raw/z/b.png.bak"}
 
 
+def test_intake_report_never_broadcasts_cut_addresses(spark, sf_dir, capsys):
+    capsys.readouterr()
+    u.upload_intake_report(spark, sf_dir).explain()
+    broadcast = [line for line in capsys.readouterr().out.splitlines() if "BroadcastHashJoin" in line]
+    assert not any("_piece" in line for line in broadcast)
+
+
 def test_completion_is_idempotent(spark, sf_dir):
     jobs = spark.read.parquet(f"{sf_dir}/upload_jobs.parquet")
     messages = spark.read.parquet(f"{sf_dir}/job_messages.parquet")
