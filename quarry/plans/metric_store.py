@@ -26,6 +26,7 @@ from quarry.sources.files import file_system
 
 NIGHTS = [dt.datetime(2026, 3, day) for day in range(3, 10)]
 TIER = ["policy", "precision_s"]
+TASK_READINGS = 250_000     # about as many readings of one task that makes points
 POINT_SCHEMA = ("host string, service string, bucket_start timestamp_ntz, metric double, n bigint, "
                 "policy string, precision_s bigint, day date")
 COUNT_SCHEMA = "policy string, precision_s bigint, day date, points bigint, readings bigint, run_at timestamp_ntz"
@@ -56,21 +57,30 @@ class MetricStore:
         held = F.col("day") >= F.date_sub(F.lit(as_of.date()), F.col("keep_days"))
         return self._read("points", POINT_SCHEMA).join(self._tiers(), TIER).where(held).drop("keep_days")
 
-    def add(self, readings: DataFrame, since: dt.datetime | None, run_at: dt.datetime) -> None:
-        """Store the points of all readings from ``since`` (null: the beginning) to midnight ``run_at``.
+    def points_of(self, readings: DataFrame, since: dt.datetime | None, run_at: dt.datetime) -> DataFrame:
+        """The points of all readings from ``since`` to midnight ``run_at`` that are kept at that time.
 
-        The days are written anew, so adding the same readings again changes nothing.
+        Fine points are nearly as many as readings, so series are dealt out over tasks of bounded
+        size before there are points of every resolution.
         """
         period = F.col("time") < F.lit(run_at)
         if since:
             period &= F.col("time") >= F.lit(since)
+        taken = readings.where(period & F.col("metric").isNotNull()).select("host", "service", "time", "metric")
         width = F.col("precision_s") * 1_000_000
         start = from_epoch_micros(F.floor(epoch_micros("time") / width) * width)
-        points = (readings.where(period & F.col("metric").isNotNull())
-                  .select("host", "service", "time", "metric", F.inline(ev.retention_of(F.col("service"), self.policies)))
-                  .where(F.to_date("time") >= F.date_sub(F.lit(run_at.date()), (F.col("retention_s") / DAY).cast("int")))
-                  .groupBy("host", "service", *TIER, start.alias("bucket_start")).agg(F.avg("metric").alias("metric"), F.count(F.lit(1)).alias("n"))
-                  .withColumn("day", F.to_date("bucket_start")))
+        return (taken.repartition(taken.count() // TASK_READINGS + 1, "host", "service")
+                .select("host", "service", "time", "metric", F.inline(ev.retention_of(F.col("service"), self.policies)))
+                .where(F.to_date("time") >= F.date_sub(F.lit(run_at.date()), (F.col("retention_s") / DAY).cast("int")))
+                .groupBy("host", "service", *TIER, start.alias("bucket_start")).agg(F.avg("metric").alias("metric"), F.count(F.lit(1)).alias("n"))
+                .withColumn("day", F.to_date("bucket_start")))
+
+    def add(self, readings: DataFrame, since: dt.datetime | None, run_at: dt.datetime) -> None:
+        """Store the points of all readings from ``since`` (null: the beginning) to midnight ``run_at``.
+
+        The days are written anew, so adding the same readings again changes nothing.
+        """
+        points = self.points_of(readings, since, run_at)
         (points.hint("rebalance", *TIER, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*TIER, "day").parquet(f"{self.root}/points"))
         # Counted from what is stored now.

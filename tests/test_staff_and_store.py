@@ -116,3 +116,14 @@ def test_the_store_frees_space_and_reads_stay_the_same(spark, scratch):
     much_later = nights[-1] + dt.timedelta(days=30)
     later.delete_expired(much_later)
     assert len(later.expired(much_later)) == 6 and days("default", 600) == 3 and later.points(much_later).count() == 0
+
+
+def test_points_are_made_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(metric_store, "TASK_READINGS", 100)
+    night = dt.datetime(2026, 3, 3)
+    # Readings made up for this test: 50 hosts, one reading a minute.
+    readings = spark.range(800).selectExpr("concat('h', id % 50) AS host", "concat('load/', id % 3) AS service",
+                                           "TIMESTAMP_NTZ'2026-03-02 10:00:00' + make_dt_interval(0, 0, id, 0) AS time", "CAST(id AS DOUBLE) AS metric")
+    points = metric_store.MetricStore(spark, f"{tmp_path}/store").points_of(readings, None, night)
+    assert points.rdd.getNumPartitions() == 9
+    assert points.where("precision_s = 1").count() == 800
