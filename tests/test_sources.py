@@ -32,6 +32,16 @@ def test_compact_single_file(spark, scratch, sf_dir):
     assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 1
 
 
+def test_single_file_is_written_without_a_shuffle_of_all_rows(spark, scratch, capsys):
+    df = spark.range(1000).withColumn("text", F.concat(F.lit(" station "), F.col("id") % 7)).repartition(5)
+    one = files.gathered(df, os.path.join(scratch, "gathered"))
+    capsys.readouterr()
+    one.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert one.rdd.getNumPartitions() == 1
+    assert sorted(one.collect()) == sorted(df.collect())
+
+
 def test_csv_without_header_is_text(spark, scratch, sf_dir):
     path = os.path.join(scratch, "noheader")
     spark.read.parquet(f"{sf_dir}/candy_counts.parquet").write.mode("overwrite").csv(path)
