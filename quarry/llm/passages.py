@@ -5,6 +5,7 @@
    seed for each length it reaches.  Each seed is matched with the first document that has it and with
    the last one before its own, so the number of matches grows with the text and not with the square of
    a seed's frequency, and a passage is found whole where the first documents have only parts of it.
+   Not found is a passage that only documents between those two have whole.
 2. The matches of a document with one earlier document are chained: the best chain rises in
    both texts, and every step costs something for the words it skips.  A Fenwick tree over
    the earlier document's positions finds the best predecessor of each match.
