metric_store_upkeep: one pass counts the readings of all nights

Symptom: Each night read the whole table of readings twice, once only to count how many tasks its points need.
Evidence: On 3.6 million readings and seven nights, 63.6 million rows read, 29 Parquet scans, 36 exchanges and 62 CPU seconds.
Fix: The readings of all nights are counted in one pass before the first night, and each night is told its number.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1127 -> 829 s, shuffle 6.09 -> 6.09 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 3.89 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4306 -> 3614 s, shuffle 33.24 -> 33.24 GB, spill 0.00 -> 0.00 GB, read 38.62 -> 23.31 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1040 -> 966 s, shuffle 5.50 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 6.42 -> 3.88 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -32,6 +32,18 @@ POINT_SCHEMA = ("host string, service string, bucket_start timestamp_ntz, metric
 COUNT_SCHEMA = "policy string, precision_s bigint, day date, points bigint, readings bigint, run_at timestamp_ntz"
 
 
+def taken(since: dt.datetime | None, run_at: dt.datetime) -> Column:
+    """Whether a reading has a value and lies between ``since`` (null: the beginning) and midnight ``run_at``."""
+    before = F.col("metric").isNotNull() & (F.col("time") < F.lit(run_at))
+    return before & (F.col("time") >= F.lit(since)) if since else before
+
+
+def readings_per_night(readings: DataFrame, nights: Sequence[dt.datetime]) -> list[int]:
+    """How many readings each of ``nights`` (in order) takes in, from one pass over all readings."""
+    periods = zip([None, *nights], nights, strict=False)
+    return list(readings.agg(*[F.count_if(taken(*period)) for period in periods]).first()) if nights else []
+
+
 class MetricStore:
     """Points under ``root/points`` and, for the reports, how many each night added under ``root/counts``."""
 
@@ -57,30 +69,29 @@ class MetricStore:
         held = F.col("day") >= F.date_sub(F.lit(as_of.date()), F.col("keep_days"))
         return self._read("points", POINT_SCHEMA).join(self._tiers(), TIER).where(held).drop("keep_days")
 
-    def points_of(self, readings: DataFrame, since: dt.datetime | None, run_at: dt.datetime) -> DataFrame:
+    def points_of(self, readings: DataFrame, since: dt.datetime | None, run_at: dt.datetime, n: int | None = None) -> DataFrame:
         """The points of all readings from ``since`` to midnight ``run_at`` that are kept at that time.
 
         Fine points are nearly as many as readings, so series are dealt out over tasks of bounded
-        size before there are points of every resolution.
+        size before there are points of every resolution.  ``n`` is the number of these readings;
+        without it they are read once more, to count them.
         """
-        period = F.col("time") < F.lit(run_at)
-        if since:
-            period &= F.col("time") >= F.lit(since)
-        taken = readings.where(period & F.col("metric").isNotNull()).select("host", "service", "time", "metric")
+        new = readings.where(taken(since, run_at)).select("host", "service", "time", "metric")
         width = F.col("precision_s") * 1_000_000
         start = from_epoch_micros(F.floor(epoch_micros("time") / width) * width)
-        return (taken.repartition(taken.count() // TASK_READINGS + 1, "host", "service")
+        return (new.repartition((new.count() if n is None else n) // TASK_READINGS + 1, "host", "service")
                 .select("host", "service", "time", "metric", F.inline(ev.retention_of(F.col("service"), self.policies)))
                 .where(F.to_date("time") >= F.date_sub(F.lit(run_at.date()), (F.col("retention_s") / DAY).cast("int")))
                 .groupBy("host", "service", *TIER, start.alias("bucket_start")).agg(F.avg("metric").alias("metric"), F.count(F.lit(1)).alias("n"))
                 .withColumn("day", F.to_date("bucket_start")))
 
-    def add(self, readings: DataFrame, since: dt.datetime | None, run_at: dt.datetime) -> None:
+    def add(self, readings: DataFrame, since: dt.datetime | None, run_at: dt.datetime, n: int | None = None) -> None:
         """Store the points of all readings from ``since`` (null: the beginning) to midnight ``run_at``.
 
         The days are written anew, so adding the same readings again changes nothing.
+        ``n`` is their number, where it is known (see :meth:`points_of`).
         """
-        points = self.points_of(readings, since, run_at)
+        points = self.points_of(readings, since, run_at, n)
         (points.hint("rebalance", *TIER, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*TIER, "day").parquet(f"{self.root}/points"))
         # Counted from what is stored now.
@@ -134,8 +145,8 @@ def metric_store_upkeep(spark: SparkSession, data_dir: str, nights: Sequence[dt.
     """Run the upkeep for each of ``nights`` on a new store, and report what it held after each."""
     store = MetricStore(spark, store_dir or work_dir(spark, "metric_store"))
     readings = events(spark, data_dir)
-    for since, run_at in zip([None, *nights], nights, strict=False):
-        store.add(readings, since, run_at)
+    for since, run_at, n in zip([None, *nights], nights, readings_per_night(readings, nights), strict=False):
+        store.add(readings, since, run_at, n)
         store.delete_expired(run_at)
     return store.report(nights)
 

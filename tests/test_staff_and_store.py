@@ -127,3 +127,20 @@ def test_points_are_made_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
     points = metric_store.MetricStore(spark, f"{tmp_path}/store").points_of(readings, None, night)
     assert points.rdd.getNumPartitions() == 9
     assert points.where("precision_s = 1").count() == 800
+
+
+def test_one_pass_counts_the_readings_of_all_nights(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(metric_store, "TASK_READINGS", 2)
+    # Readings made up for this test: some without a time or a value, one exactly at midnight, one repeated, one after the last night.
+    rows = [(T0, "h", "load", 1.0), (T0, "h", "load", 1.0), (T0, None, None, 2.0), (T0, "h", "load", None), (None, "h", "load", 1.0),
+            (T0 + dt.timedelta(days=1), "h", "load", 3.0), (T0 + dt.timedelta(days=3), "h", "load", 4.0)]
+    readings = spark.createDataFrame(rows, "time timestamp_ntz, host string, service string, metric double")
+    nights = [T0 + dt.timedelta(days=n) for n in (1, 2, 3)]
+    assert metric_store.readings_per_night(readings, nights) == [3, 1, 0]
+    assert metric_store.readings_per_night(readings, []) == []
+    store = metric_store.MetricStore(spark, f"{tmp_path}/store")
+    spark.sparkContext.setJobGroup("points", "points of a night")
+    points = store.points_of(readings, None, nights[0], 3)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("points")      # nothing is read to size the tasks
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert points.rdd.getNumPartitions() == store.points_of(readings, None, nights[0]).rdd.getNumPartitions() == 2
