metric_events_json_load: each line is read and parsed in one pass

Symptom: All lines were read and parsed twice, once to report unparsable lines and once more for the rows.
Evidence: On 3.6 million lines, two scans of the text with 33 and 45 task seconds; 87 CPU seconds in all.
Fix: The parsed rows are written to Parquet once, each unparsable line beside its row of nulls; the report and the result read that copy.
Effect: at 1 GB of input CPU 1036 -> 679 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.24 -> 7.49 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5355 -> 3508 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 79.48 -> 44.96 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 885 -> 692 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.23 -> 7.48 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -55,18 +55,20 @@ _COLLECTD = "coalesce(list_contains(tags, 'collectd'), false)"
 def read_events_json(spark: SparkSession, path: str, report_dir: str | None = None) -> DataFrame:
     """Events from JSON lines under the declared schema.  A line that does not
     parse gives a row of nulls; such lines are also written, as they are, to
-    ``report_dir``.  Lines are read as text and parsed with ``from_json``, so the
-    report and the rows follow the same rules without caching the input; the text is
-    read once for each."""
+    ``report_dir``.  Lines are read as text and parsed with ``from_json`` once, into a
+    Parquet copy that gives both the report and the rows."""
     corrupt = "_corrupt_record"
     parsed = spark.read.text(path).select("value", F.from_json(
         "value", f"{EVENT_SCHEMA}, {corrupt} string", {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt}).alias("r"))
     # As the only element of a list, an object must be all there is on its line.
     alone = F.size(F.from_json(F.concat(F.lit("["), "value", F.lit("]")), "array<string>")) == 1
     bad = F.col("r").isNull() | F.col(f"r.{corrupt}").isNotNull() | (F.trim("value") == "") | ~F.coalesce(alone, F.lit(False))
-    files.write(parsed.filter(bad).select("value"), report_dir or work_dir(spark, "unparsed_events"), "text")
     # A line that breaks off half-way gives no values at all.
-    return parsed.select(F.when(~bad, F.col("r")).alias("r")).select("r.*").drop(corrupt)
+    rows = parsed.select("value", F.when(~bad, F.col("r")).alias("r")).select(
+        "r.*", F.when(F.col("r").isNull(), F.col("value")).alias("unparsed")).drop(corrupt)
+    loaded = files.stored(rows, work_dir(spark, "loaded_events"))
+    files.write(loaded.filter(F.col("unparsed").isNotNull()).select("unparsed"), report_dir or work_dir(spark, "unparsed_events"), "text")
+    return loaded.drop("unparsed")
 
 
 # ---------------------------------------------------------------- stateless

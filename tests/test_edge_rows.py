@@ -97,6 +97,17 @@ def test_text_after_a_json_object_makes_the_line_bad(spark, scratch):
     assert sorted(r.value for r in spark.read.text(f"{scratch}/trailing_report").collect()) == sorted(set(lines) - {lines[3]})
 
 
+def test_event_lines_are_parsed_once(spark, scratch):
+    # Lines made up for this test: repeated, with a null and with a missing value, and none at all.
+    for name, lines in (("good", ['{"host":"a","tags":[null,"x"]}', '{"host":"a","tags":[null,"x"]}', '{"host":null}', "{}"]), ("none", [])):
+        spark.createDataFrame([(line,) for line in lines], "value string").write.text(f"{scratch}/{name}_lines")
+        rows = monitoring.read_events_json(spark, f"{scratch}/{name}_lines", f"{scratch}/{name}_report")
+        assert not any(f"{name}_lines" in file for file in rows.inputFiles())
+        assert sorted((r.host or "", r.tags or []) for r in rows.collect()) == ([("", []), ("", []), ("a", [None, "x"]), ("a", [None, "x"])] if lines else [])
+        assert rows.columns == events.EVENT_COLUMNS
+        assert spark.read.text(f"{scratch}/{name}_report").count() == 0
+
+
 def _fire_calls(spark, folder, rows):
     names = ["call_number", "unit_id", "incident_number", "call_type", "call_date", "watch_date", "received_dttm",
              "call_final_disposition", "address", "city", "zipcode", "battalion", "station_area", "priority", "als_unit",
