service_incidents: events are shuffled once, and only bucket edges again

Symptom: Every moment of every series, healthy or not, went through several shuffles, and the table was read twice.
Evidence: On 3.6 million events, seven exchanges wrote 619 MB; 7.3 million rows read, 62 CPU seconds, 159 MB in the largest task.
Fix: Events are dealt out once by series and time bucket and joined to incidents there; only the first and last piece of a bucket are shuffled again, by series. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1337 -> 650 s, shuffle 7.37 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.26 GB, longest task 48 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 6283 -> 2931 s, shuffle 46.00 -> 12.63 GB, spill 4.31 -> 0.00 GB, read 3.17 -> 1.59 GB, longest task 50 -> 15 s, peak JVM execution memory of a task 638 -> 386 MB; with hot keys, at 1 GB of input CPU 1230 -> 705 s, shuffle 6.71 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.26 GB, longest task 36 -> 20 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -113,33 +113,42 @@ BAD_STATES = ["warning", "critical", "failure", "expired"]
 HEALTHY_STATES = ["ok", "okay"]
 
 
+def _joined(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join the pieces (see :func:`incidents`) that lie between two healthy moments of the same ``keys``.
+
+    A healthy moment that directly follows another one ends nothing and is left out."""
+    in_order = Window.partitionBy(*keys).orderBy("time")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return (pieces.withColumn("_since", F.max("ended_at").over(earlier)).withColumn("_last", F.lag("ended_at").over(in_order))
+            .filter((F.col("bad_moments") > 0) | F.col("_last").isNull()).groupBy(*keys, "_since")
+            .agg(F.min("time").alias("time"), F.max("ended_at").alias("ended_at"), F.sum("bad_moments").alias("bad_moments"),
+                 *[F.max(name).alias(name) for name in BAD_STATES]))
+
+
 def incidents(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """One row per incident of a series: from its first bad moment to the next healthy one.
 
     A moment is a time at which the series has events; it is bad when any of them is.
-    All moments after one healthy moment, up to and including the next, form a group: its
-    bad moments are one incident and its healthy moment is the recovery.  The healthy moment
-    before comes from the moment's own time bucket or is carried over from earlier
-    buckets, so no window holds a whole series."""
+    A piece is a run of bad moments with the healthy moment that ends it, or only one of the two.
+    Moments are joined to pieces within time buckets, from one shuffle of the events.  Only
+    the first and last piece of a bucket can go on in another one, so only these are joined again
+    over the series, and no window holds a whole series.
+
+    The bad states of a piece are columns with the state's name or null.  Spark groups text
+    columns by sorting, in the order that the windows need, and keeps no hash maps for them."""
     state = F.lower("state")
-    bad = state.isin(BAD_STATES)
-    moments = (events.filter(state.isin(BAD_STATES + HEALTHY_STATES)).groupBy(*SERIES, "time")
-               .agg(F.max(bad).alias("_bad"), F.collect_set(F.when(bad, state)).alias("_states"))
-               .withColumn("_b", bucket_index("time", bucket_seconds))
-               .withColumn("_healthy", F.when(~F.col("_bad"), F.col("time"))))
-    in_bucket = Window.partitionBy(*SERIES, "_b").orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = Window.partitionBy(*SERIES).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (moments.groupBy(*SERIES, "_b").agg(F.max("_healthy").alias("_healthy"))
-               .select(*SERIES, "_b", F.max("_healthy").over(earlier).alias("_before")))
-    since = F.coalesce(F.max("_healthy").over(in_bucket), "_before")
-    return (moments.join(carried, [*SERIES, "_b"]).withColumn("_since", since)
-            .groupBy(*SERIES, "_since")
-            .agg(F.min(F.when(F.col("_bad"), F.col("time"))).alias("started_at"), F.max("_healthy").alias("ended_at"),
-                 F.count_if("_bad").alias("bad_moments"), F.collect_set("_states").alias("_states"))
-            .filter(F.col("started_at").isNotNull())
-            .select(*SERIES, "started_at", "ended_at",
-                    ((epoch_micros("ended_at") - epoch_micros("started_at")) / F.lit(1_000_000)).alias("duration_s"),
-                    "bad_moments", F.array_sort(F.array_distinct(F.flatten("_states"))).alias("states")))
+    moments = (events.filter(state.isin(BAD_STATES + HEALTHY_STATES)).dropna(subset=[*SERIES, "time"])
+               .select(*SERIES, bucket_index("time", bucket_seconds).alias("_b"), "time", state.alias("_state"))
+               .repartition(*SERIES, "_b").groupBy(*SERIES, "_b", "time")
+               .agg(*[F.max(F.when(F.col("_state") == name, name)).alias(name) for name in BAD_STATES]))
+    bad = F.coalesce(*BAD_STATES).isNotNull()
+    pieces = _joined(moments.withColumn("ended_at", F.when(~bad, F.col("time"))).withColumn("bad_moments", bad.cast("bigint")), [*SERIES, "_b"])
+    inside = F.col("_since").isNotNull() & F.col("ended_at").isNotNull()
+    whole = pieces.filter(inside).drop("_b").unionByName(_joined(pieces.filter(~inside), SERIES))
+    return (whole.filter(F.col("bad_moments") > 0)
+            .select(*SERIES, F.col("time").alias("started_at"), "ended_at",
+                    ((epoch_micros("ended_at") - epoch_micros("time")) / F.lit(1_000_000)).alias("duration_s"),
+                    "bad_moments", F.array_compact(F.array(*sorted(BAD_STATES))).alias("states")))
 
 
 def state_changes(events: DataFrame, initial: str = "ok",

@@ -1,6 +1,8 @@
 """Expected values written by hand for rows that once came out wrong.  All rows are made up."""
 
 import datetime as dt
+import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -59,6 +61,39 @@ def test_incidents_cross_time_buckets(spark):
                        (day + dt.timedelta(seconds=5000), None, None, 1, ["expired"])]
 
 
+def test_incidents_equal_a_walk_through_each_series(spark, scratch):
+    pick = random.Random(4)
+    day = dt.datetime(2026, 3, 2)
+    # Events made up for this test: several at one time, missing keys, times and states, and every row twice.
+    rows = 2 * [(pick.choice([None, *[day + dt.timedelta(seconds=pick.randrange(0, 4000)) for _ in range(20)]]), pick.choice(["a", "b", None]),
+                 pick.choice(["s", "t", None]), pick.choice(["ok", "OKAY", "ok", "Warning", "critical", "EXPIRED", None, "other"])) for _ in range(900)]
+    bad_states, moments, want = {"warning", "critical", "failure", "expired"}, {}, []
+    for time, host, service, state in rows:
+        if None not in (time, host, service, state) and state != "other":
+            moments.setdefault((host, service), {}).setdefault(time, set()).update({state.lower()} & bad_states)
+    for series, found in moments.items():
+        current = None
+        for time, bad in sorted(found.items()):
+            if bad and current is None:
+                current = [*series, time, None, 0, set()]
+                want.append(current)
+            if bad:
+                current[4] += 1
+                current[5] |= bad
+            elif current:
+                current[3], current = time, None
+    spark.createDataFrame(rows, "time timestamp_ntz, host string, service string, state string").write.parquet(f"{scratch}/incident_events")
+    table = spark.read.parquet(f"{scratch}/incident_events")
+    for seconds in (10, 600, 86400):
+        got = events.incidents(table, seconds)
+        assert sorted((r.host, r.service, r.started_at, r.ended_at or dt.datetime.max, r.bad_moments, r.states) for r in got.collect()) == sorted(
+            (host, service, start, end or dt.datetime.max, n, sorted(states)) for host, service, start, end, n, states in want)
+        # The events are read and dealt out once; only the edges of buckets are shuffled again.
+        plan = got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert plan.count("FileScan") == 1 and len(re.findall(r"[+:]- Exchange hashpartitioning", plan)) == 2
+    assert events.incidents(table.filter("state = 'none'")).count() == 0
+
+
 def test_many_alerts_end_in_one_message(spark):
     hour = dt.datetime(2026, 3, 2, 10)
     alerts = [("change", hour + dt.timedelta(minutes=i), "h", f"s{i}", None if i == 6 else "failure", 1.0, None) for i in range(7)]
